@@ -75,8 +75,12 @@ def number_lines(text: DataFrame) -> DataFrame:
     lines = text.withColumn("_id", F.monotonically_increasing_id())
     placed = join_lookup(lines, measure(_describe_splits(lines)), ["file", "split_start"])
     place = F.col("_id") - F.col("first_id")
-    line_no = F.when((place >= 0) & (place < F.col("line_count")), place + F.col("first_line"))
-    line_no = line_no.otherwise(F.raise_error("The CSV files were split differently on rereading"))
+    is_header = (F.col("split_start") == 0) & (place == 0)
+    line_no = (
+        F.when(is_header, 1)
+        .when((place >= 0) & (place < F.col("line_count")), place + F.col("first_line"))
+        .otherwise(F.raise_error("The CSV files were split differently on rereading"))
+    )
     return placed.select(
         "file", "file_id", line_no.cast("int").alias("line_no"), "line_text", "layout"
     )
