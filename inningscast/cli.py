@@ -151,9 +151,8 @@ def _clean(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Fit, compare and save the four models."""
-    rules = _rules(spark, arguments)
-    split = temporal_split(spark.read.parquet(arguments.deliveries), rules)
-    return train_and_compare(split, rules, arguments.output)
+    deliveries, rules = spark.read.parquet(arguments.deliveries), _rules(spark, arguments)
+    return train_and_compare(temporal_split(deliveries, rules), rules, arguments.output)
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

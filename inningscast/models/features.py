@@ -8,8 +8,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inningscast.functions.logic import all_of
 from inningscast.functions.numbers import is_finite
-from inningscast.operators.cleaning import all_of, between_allowed_teams
+from inningscast.operators.cleaning import between_allowed_teams
 from inningscast.operators.encoding import indicators
 from inningscast.rules import STATE_COLUMNS, TEAM_COLUMNS
 
@@ -38,6 +39,11 @@ class FeatureSpace:
         flags = [f"{column}_{team}" for column in self.team_columns for team in self.teams]
         return [*flags, *self.numbers]
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The columns that the features are made from."""
+        return [*self.team_columns, *self.numbers]
+
     def accepts(self) -> Column:
         """Whether a row can be encoded: its teams are known and its numbers are finite."""
         known = between_allowed_teams(self.teams, self.team_columns)
@@ -47,8 +53,8 @@ class FeatureSpace:
     def team_codes(self) -> list[Column]:
         """The place of each team column's value among ``teams``; null for any other value."""
         teams = F.lit(list(self.teams)).cast("array<string>")
-        places = (F.array_position(teams, F.col(column)) for column in self.team_columns)
-        return [(F.nullifzero(place) - 1).cast("int") for place in places]
+        codes = F.map_from_arrays(teams, F.lit(list(range(len(self.teams)))).cast("array<int>"))
+        return [codes[F.col(column)] for column in self.team_columns]
 
     def columns(self) -> dict[str, Column]:
         """Every feature as a column of its own, by name."""

@@ -20,7 +20,7 @@ def centred(gram: np.ndarray) -> np.ndarray:
 def solve(gram: np.ndarray) -> np.ndarray:
     """The best fit with a free intercept and, among equally good ones, the smallest slopes.
 
-    The rank is judged on columns scaled to equal size, so one huge column cannot hide the others.
+    The rank is decided on columns scaled to equal size, so one huge column cannot hide the others.
     The directions that the data leave open are then removed in the original units.
     """
     spread = centred(gram)

@@ -50,11 +50,11 @@ def _hold_out(
         own: Moments.pooled((parts[other] for other in parts if learns_from(other, own)), space)
         for own in parts
     }
-    models = {own: LinearModel.from_moments(sums) for own, sums in fitted_on.items() if sums.row_count}
-    sizes = [(own, sums.row_count) for own, sums in fitted_on.items()]
+    sizes = {own: sums.row_count for own, sums in fitted_on.items()}
+    models = {own: LinearModel.from_moments(fitted_on[own]) for own in parts if sizes[own]}
     return (
         regression_metrics(predict_by_key(rows, key, models), [key])
-        .join(F.broadcast(local_table(rows.sparkSession, sizes, f"{key} int, fit_rows bigint")), key)
+        .join(local_table(rows.sparkSession, sizes.items(), f"{key} int, fit_rows bigint"), key)
         .select(key, "fit_rows", "row_count", "mae", "rmse")
     )
 

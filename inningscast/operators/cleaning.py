@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inningscast.functions.dates import parse_day, up_to_season
+from inningscast.functions.logic import all_of
 from inningscast.functions.numbers import is_finite
 from inningscast.operators.columns import require_columns
 from inningscast.rules import (
@@ -35,11 +34,6 @@ class Split(NamedTuple):
     test: DataFrame
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Whether every one of ``conditions`` holds."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def between_allowed_teams(teams: Sequence[str], columns: Sequence[str] = TEAM_COLUMNS) -> Column:
     """Whether both sides are on the allow-list, by exact text."""
     return all_of(F.col(name).isin(*teams) for name in columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from inningscast.functions.names import named
+from inningscast.sources.schemas import ROW_KEYS
 
 
 class MissingColumnsError(ValueError):
@@ -33,13 +34,19 @@ def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*map(named, names))
 
 
+def row_key(rows: DataFrame) -> list[str]:
+    """The columns that tell deliveries apart; all columns if the table has no known key."""
+    present = rows.columns
+    return next((list(key) for key in ROW_KEYS if set(key) <= set(present)), present)
+
+
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the numeric columns, in table order."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, with later filters kept above the expressions that compute them.
+    """The same rows, with all columns computed before any later step sees them.
 
     Spark pushes a filter under a projection by copying the projection's expressions into it, once
     for every use. For parsed text that multiplies the work. Filters do not pass a generator.

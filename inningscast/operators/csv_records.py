@@ -11,7 +11,8 @@ from inningscast.functions.csv_text import (
     typed_value,
     unescape,
 )
-from inningscast.operators.cleaning import all_of, in_scope, parse_dates
+from inningscast.functions.logic import all_of
+from inningscast.operators.cleaning import in_scope, parse_dates
 from inningscast.operators.columns import computed_once
 from inningscast.operators.joins import join_lookup, measure
 from inningscast.rules import Rules
@@ -50,7 +51,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         ),
     )
     fields = {name: F.col(f"{name}_field") for name in DELIVERY_COLUMNS}
-    typed = picked.withColumns(
+    # In one piece, splitting and typing would generate a method too long for the JVM to compile.
+    typed = computed_once(picked).withColumns(
         {name: typed_value(fields[name], sql_type) for name, sql_type in DELIVERY_TYPES.items()}
     )
     has_numbers = all_of(

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from inningscast.functions.logic import all_of, any_of
 from inningscast.functions.names import named
 from inningscast.workspace import cut_lineage
 
 BROADCAST_SETTING = "spark.inningscast.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _FIELD_BYTES = 8
 
+# A search by key gives the scan at most this many ranges, each of at most 2**_RANGE_BITS keys.
+_MAX_RANGES = 64
+_RANGE_BITS = 12
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -31,6 +36,10 @@ class Measured:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.byte_count <= int(limit)
 
+    def select(self, *columns: str) -> Measured:
+        """Some of the columns. The size of the whole still bounds theirs."""
+        return replace(self, rows=self.rows.select(*columns))
+
     def for_join(self) -> DataFrame:
         """The rows, marked for a broadcast join if they are small, else for a sort-merge join.
 
@@ -62,6 +71,22 @@ def join_lookup(
     return rows.join(lookup.for_join(), list(keys), how)
 
 
+def rows_with_keys(rows: DataFrame, wanted: Measured) -> DataFrame:
+    """The rows of a large table that match a row of ``wanted`` in all its integer columns.
+
+    Besides the join, the scan is given ranges that hold the wanted keys. If the table is stored in
+    key order, it can then skip nearly everything else.
+    """
+    keys = wanted.rows.columns
+    bounds = [F.array(F.min(key), F.max(key)).alias(key) for key in keys]
+    neighbours = wanted.rows.groupBy(F.shiftright(keys[0], _RANGE_BITS))
+    ranges = neighbours.agg(*bounds).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = wanted.rows.agg(*bounds).collect()
+    near = any_of(all_of(F.col(key).between(*entry[key]) for key in keys) for entry in ranges)
+    return join_lookup(rows.where(near), wanted, keys, "left_semi").select(*rows.columns)
+
+
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     """The size of a scalar, an array of numbers, or a struct of these."""
     if isinstance(data_type, StringType):

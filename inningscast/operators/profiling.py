@@ -12,7 +12,7 @@ from inningscast.operators.columns import numeric_columns
 from inningscast.operators.sequences import number_rows
 from inningscast.sources.tables import local_table
 
-# 2**14 buckets give a standard error below 1% for 8 KiB per sketch.
+# 2**14 buckets give a standard error below 1% for 16 KiB per sketch.
 SKETCH_BITS = 14
 
 _VALUE_SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
@@ -142,18 +142,19 @@ def level_growth(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFr
     One scan builds a HyperLogLog sketch per period and column. The running figure merges those
     sketches and does not return to the rows.
     """
+    # A sketch would pass over empty text, but counts its hash.
+    hashed = rows.withColumns(
+        {name: F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in columns}
+    )
 
     def sketched(name: str) -> Column:
-        value = named(name)
-        # The sketch would pass over empty text, but counts its hash.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch"),
+            F.count(named(name)).alias("value_count"),
+            F.hll_sketch_agg(named(name), SKETCH_BITS).alias("sketch"),
         )
 
-    sketches = rows.groupBy(period).agg(F.array(*map(sketched, columns)).alias("sketches"))
+    sketches = hashed.groupBy(period).agg(F.array(*map(sketched, columns)).alias("sketches"))
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("column_name").orderBy(period))
     return sketches.select(period, F.inline("sketches")).select(
         period,

@@ -55,7 +55,7 @@ def team_continuity(deliveries: DataFrame, register: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("season", season_of(F.col("match_date")))
         .unpivot(["mid", "season"], list(TEAM_COLUMNS), "role", "team")
-        .dropna(subset=["season", "team"])
+        .dropna(subset=["season"])
     )
 
     def innings_as(role: str) -> Column:
@@ -70,7 +70,8 @@ def team_continuity(deliveries: DataFrame, register: DataFrame) -> DataFrame:
         )
     )
     all_seasons = teams.select(F.explode("played").alias("season")).agg(F.count_distinct("season"))
-    return teams.join(register, "team", "left").select(
+    named_teams = teams.where(F.col("team").isNotNull())
+    return named_teams.join(register, "team", "left").select(
         "team",
         F.array_min("played").alias("first_season"),
         F.array_max("played").alias("last_season"),

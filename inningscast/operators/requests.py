@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inningscast.functions.json_text import has_member, member_value, object_members, parse_marked
-from inningscast.operators.cleaning import all_of
+from inningscast.functions.logic import all_of
 from inningscast.operators.joins import join_lookup, measure
 from inningscast.rules import REQUEST_DEFAULTS, REQUEST_TO_DELIVERY
 
@@ -20,7 +20,7 @@ def as_innings_states(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS
 
     A column that the table lacks takes its default. A null stays null.
     """
-    absent = {name: F.lit(value) for name, value in defaults.items() if name not in requests.columns}
+    absent = {name: F.lit(defaults[name]) for name in defaults if name not in requests.columns}
     return requests.withColumns(absent).withColumnsRenamed(REQUEST_TO_DELIVERY)
 
 

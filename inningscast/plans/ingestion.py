@@ -68,7 +68,7 @@ class Archive:
             return self._merge(number_lines(read_text(spark, csv_folder, line_ending)))
 
     def merge_lines(self, lines: DataFrame) -> DataFrame:
-        """Like :meth:`merge_folder`, for exports kept as rows of ``(file_id, line_no, line_text)``."""
+        """Like :meth:`merge_folder`, for a table of ``(file_id, line_no, line_text)``."""
         return self._merge(with_layouts(lines).withColumn("file", F.lit(None).cast("string")))
 
     def _merge(self, lines: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ _FEED_DELIVERIES = Screen(
 )
 
 
-def clean_archive(deliveries: DataFrame, rules: Rules, output: str, strict: bool = False) -> Screened:
+def clean_archive(
+    deliveries: DataFrame, rules: Rules, output: str, strict: bool = False
+) -> Screened:
     """Store the deliveries in scope, without the unused columns and with parsed dates.
 
     Rows in scope whose date is missing or bad go to the quarantine with their ``date_text``, or,

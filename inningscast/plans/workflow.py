@@ -48,6 +48,6 @@ def run_from_csv(
     cleaned = cleaned_rows(deliveries, rules).select(*KEPT_COLUMNS)
     write_table(correlation_grid(cleaned), f"{output}/correlations")
 
-    train_and_compare(temporal_split(deliveries, rules), rules, output, ("file_id", "line_no"))
+    train_and_compare(temporal_split(deliveries, rules), rules, output)
     linear = load_models(spark, f"{output}/models", ["linear"])["linear"]
     return answer_requests(requests, linear, rules, f"{output}/forecasts")

@@ -1,11 +1,14 @@
 """How good the linear model is, and where."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningscast.functions.overs import over_number
 from inningscast.models import validation
 from inningscast.operators import diagnostics
+from inningscast.operators.cleaning import temporal_split
 from inningscast.operators.metrics import regression_metrics
 from inningscast.queries.inputs import Inputs
 from inningscast.rules import TEAM_COLUMNS
@@ -78,3 +81,24 @@ def match_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_venue_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a small model for each venue, and see where it beats one model for all venues."""
     return validation.compare_local_models(Inputs(spark, data_dir).usable, "venue")
+
+
+def per_over_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a small model for each over, and see what one model for the whole innings gives away.
+
+    A wicket costs more runs early than late, which a single set of slopes cannot express.
+    """
+    rows = Inputs(spark, data_dir).usable.withColumn("over_no", over_number(F.col("overs")))
+    return validation.compare_local_models(rows, "over_no")
+
+
+def warmup_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the linear model on the first overs of test innings, which it never learned from.
+
+    Requests from those overs are scored like any other, so this tells how far to trust them.
+    """
+    inputs, overs = Inputs(spark, data_dir), F.col("overs")
+    all_overs = temporal_split(inputs.deliveries, replace(inputs.rules, warmup_overs=0.0)).test
+    early = all_overs.where(overs < inputs.rules.warmup_overs)
+    predicted = inputs.linear_model.transform(early).withColumn("over_no", over_number(overs))
+    return regression_metrics(predicted, ["over_no"])

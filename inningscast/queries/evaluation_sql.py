@@ -96,3 +96,10 @@ SELECT fold, (SELECT count(*) FROM folded) - count(*) AS fit_rows, count(*) AS v
 FROM (SELECT fold, total - ({PREDICTION}) AS miss FROM folded LEFT JOIN models ON model = fold)
 GROUP BY fold
 """
+
+WARMUP_FORECAST_ERRORS = f"""{LINEAR_MODEL}
+SELECT floor(overs)::BIGINT AS over_no, {METRICS}
+FROM (SELECT overs, total, total - ({PREDICTION}) AS miss FROM flagged, models
+      WHERE side = 'test' AND has_teams AND overs >= 0 AND overs < 5)
+WHERE miss IS NOT NULL GROUP BY over_no
+"""

@@ -24,10 +24,12 @@ WITH described AS (
            (count(*) OVER ())::INT AS column_count
     FROM (DESCRIBE deliveries)
 ),
-known AS (SELECT * REPLACE (if(isnan(overs), NULL, if(overs = 0, 0, overs)) AS overs) FROM deliveries),
+known AS (
+    SELECT * REPLACE (if(isnan(overs), NULL, if(overs = 0, 0, overs)) AS overs) FROM deliveries
+),
 cells AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM known) ON * INTO NAME column_name VALUE v)
-SELECT column_name, ordinal, data_type, (SELECT count(*) FROM deliveries) AS row_count, column_count,
-       (SELECT count(*) FROM deliveries) - count(v) AS missing_count,
+SELECT column_name, ordinal, data_type, (SELECT count(*) FROM deliveries) AS row_count,
+       column_count, (SELECT count(*) FROM deliveries) - count(v) AS missing_count,
        count(DISTINCT v) AS distinct_count
 FROM described LEFT JOIN cells USING (column_name)
 GROUP BY column_name, ordinal, data_type, column_count
@@ -38,7 +40,8 @@ PREVIEW_ROWS = "SELECT * FROM deliveries ORDER BY row_id LIMIT 5"
 DISTINCT_TEAMS = f"""{ARCHIVE}
 SELECT stage, (row_number() OVER (PARTITION BY stage ORDER BY min(row_id)) - 1)::INT AS ordinal,
        bat_team, min(row_id) AS first_row_id, count(*) AS row_count
-FROM (SELECT 'raw' AS stage, * FROM flagged UNION ALL SELECT 'filtered', * FROM flagged WHERE has_teams)
+FROM (SELECT 'raw' AS stage, * FROM flagged
+      UNION ALL SELECT 'filtered', * FROM flagged WHERE has_teams)
 GROUP BY stage, bat_team
 """
 

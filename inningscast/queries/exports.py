@@ -11,6 +11,7 @@ from inningscast.plans.workflow import run_from_csv
 from inningscast.queries.inputs import Inputs
 from inningscast.sources.csv_files import LINE_ENDING, restore_files
 from inningscast.sources.schemas import DELIVERY_COLUMNS
+from inningscast.sources.tables import on_all_cores
 from inningscast.streaming.exports import ExportLoader
 from inningscast.workspace import new_folder
 
@@ -27,7 +28,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each export, so that differences show before anything is loaded."""
-    return infer_types(Inputs(spark, data_dir).read("delivery_lines"))
+    return infer_types(on_all_cores(Inputs(spark, data_dir).read("delivery_lines")))
 
 
 def merge_csv_into_archive(
@@ -36,7 +37,7 @@ def merge_csv_into_archive(
     """Add the exports' new innings to the archive, replace reissued ones, and report on each."""
     inputs = Inputs(spark, data_dir)
     archive = Archive(output or new_folder(spark, "archive"), inputs.deliveries)
-    return archive.merge_lines(inputs.read("delivery_lines"))
+    return archive.merge_lines(on_all_cores(inputs.read("delivery_lines")))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,13 @@ from inningscast.rules import (
     TEAM_COLUMNS,
     Rules,
 )
+from inningscast.sources.schemas import DELIVERY_TYPES
 from inningscast.sources.sinks import write_table
 from inningscast.workspace import new_folder
 
+# The model table shows this many indicators for each role even if fewer teams are allowed.
+LEAGUE_SIZE = 8
+
 
 def clean_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
@@ -36,13 +40,13 @@ def prepare_model_table(spark: SparkSession, data_dir: str, output: str | None =
     """Store the encoded training and test sets, and show them with a column for each feature."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "model-table")
     sets = write_model_table(inputs.deliveries, inputs.rules, output)
-    team_numbers = range(len(inputs.rules.teams))
-    flags = [f"{role}_{number}" for role in ("bat", "bowl") for number in team_numbers]
+    team_count = len(inputs.rules.teams)
+    slots = {name: F.col("features")[slot] for slot, name in enumerate(_short_names(team_count))}
     features = [
-        f"{'double' if name == 'overs' else 'int'}(features[{slot}]) AS {name}"
-        for slot, name in enumerate([*flags, *STATE_COLUMNS])
+        slots.get(name, F.lit(0)).cast(DELIVERY_TYPES.get(name, "int")).alias(name)
+        for name in _short_names(max(team_count, LEAGUE_SIZE))
     ]
-    return sets.selectExpr("row_id", "side", "match_date", *features, LABEL)
+    return sets.select("row_id", "side", "match_date", *features, LABEL)
 
 
 def missing_values_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +128,12 @@ def build_deliveries_from_feed(
     return build_deliveries(inputs.read("ball_events"), inputs.read("fixtures"), output).accepted
 
 
+def _short_names(team_count: int) -> list[str]:
+    """The features in order, with teams by their number in place of their name."""
+    flags = [f"{role}_{number}" for role in ("bat", "bowl") for number in range(team_count)]
+    return [*flags, *STATE_COLUMNS]
+
+
 def _training_seasons(deliveries: DataFrame) -> DataFrame:
     """All dated rows up to the cutoff, whatever their teams or overs."""
     early = up_to_season(F.col("match_date"), Rules.last_training_season)

@@ -48,7 +48,9 @@ MISSING_VALUES_FILL_MEAN = f"""{ARCHIVE}
 SELECT row_id, {_MEAN_FILLS}, total, {_GAPS} AS missing_count FROM flagged
 """
 
-MISSING_VALUES_FILL_TYPICAL = f"{ARCHIVE} SELECT row_id, {_MODE_FILLS}, {_MEDIAN_FILLS} FROM flagged"
+MISSING_VALUES_FILL_TYPICAL = f"""{ARCHIVE}
+SELECT row_id, {_MODE_FILLS}, {_MEDIAN_FILLS} FROM flagged
+"""
 
 ONE_HOT_LEARNED = """
 WITH levels AS (

@@ -5,6 +5,8 @@ Given the same ``output`` again, each resumes there and takes in only files that
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inningscast.queries.inputs import Inputs
@@ -59,8 +61,8 @@ def stream_live_forecast(
     """Keep the forecast range of every innings of the feed up to date."""
     inputs = Inputs(spark, data_dir)
     job = LiveForecaster(spark, output or new_folder(spark, "live-forecaster"))
-    events, fixtures = inputs.stream("ball_events"), inputs.read("fixtures")
-    job.start(events, fixtures, inputs.linear_model, inputs.rules).awaitTermination()
+    events, read_fixtures = inputs.stream("ball_events"), partial(inputs.read, "fixtures")
+    job.start(events, read_fixtures, inputs.linear_model, inputs.rules).awaitTermination()
     return job.forecasts()
 
 

@@ -17,7 +17,9 @@ states AS (
     FROM ball_totals WINDOW innings AS (PARTITION BY mid) QUALIFY seq = max(seq) OVER innings
 )"""
 
-STREAM_SCORE_REQUESTS = f"{LINEAR_MODEL}, {ANSWERS} SELECT request_id, score, low, high FROM answers"
+STREAM_SCORE_REQUESTS = f"""{LINEAR_MODEL}, {ANSWERS}
+SELECT request_id, score, low, high FROM answers
+"""
 
 STREAM_BALL_UPSERT = f"""
 WITH {BALLS} SELECT mid, seq, event_id, overs, batsman, bowler, ball_runs, ball_wicket FROM balls

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -42,6 +42,15 @@ class Tables:
         return Rules(allowed_teams(self.read("teams")))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table with fewer splits than there are cores, before costly work on each row.
+
+    A large table has splits enough, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes files in batches of bounded size, however old they are.
 

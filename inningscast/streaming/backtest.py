@@ -1,5 +1,7 @@
 """Tracking the accuracy of forecasts as the results of their matches come in."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,19 +10,21 @@ from inningscast.models.linear import LinearModel
 from inningscast.models.scoring import with_forecast
 from inningscast.operators.requests import as_innings_states
 from inningscast.rules import Rules
-from inningscast.sources.commits import Commits
 from inningscast.streaming.runtime import StreamJob, first_arrivals
 
-# The requests on one match are spread over this many join keys. The number is part of the stored
-# state, so it cannot change for a job that has already run.
-SALTS = 64
-
 _SUMS = ("pairs", "error_sum", "in_band")
 _DAY_SCHEMA = "request_day date, pairs bigint, error_sum double, in_band bigint"
 
 
+@dataclass(frozen=True)
 class DailyBacktest(StreamJob):
-    """Pairs each valid request with its match's result, whichever comes first, and sums by day."""
+    """Pairs each valid request with its match's result, whichever comes first, and sums by day.
+
+    The requests on one match are spread over ``salts`` join keys, and its result is copied to each.
+    That number is part of the stored state, so it must not change once the job has run.
+    """
+
+    salts: int = 32
 
     def start(
         self, requests: DataFrame, results: DataFrame, model: LinearModel, rules: Rules
@@ -31,14 +35,14 @@ class DailyBacktest(StreamJob):
         forecasts = scored.select(
             "request_id",
             "mid",
-            F.pmod(F.hash("request_id"), F.lit(SALTS)).alias("salt"),
+            F.pmod(F.hash("request_id"), F.lit(self.salts)).alias("salt"),
             F.to_date("requested_at").alias("request_day"),
             "prediction",
             "low",
             "high",
         )
         finals = first_arrivals(results.select("mid", "final_runs").dropna(), "mid")
-        salted = finals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = finals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         pairs = first_arrivals(forecasts, "request_id").join(salted, ["mid", "salt"])
         shares = pairs.selectExpr(
             "request_day",
@@ -50,19 +54,15 @@ class DailyBacktest(StreamJob):
 
     def accuracy(self) -> DataFrame:
         """For each day of requests: its settled forecasts, their mean error and the hits."""
-        return self._days.read_latest(_DAY_SCHEMA).selectExpr(
-            "request_day", "pairs", "error_sum / pairs AS mae", "in_band"
-        )
+        days = self._commits("days").read_latest(_DAY_SCHEMA)
+        return days.selectExpr("request_day", "pairs", "error_sum / pairs AS mae", "in_band")
 
     def _add(self, pairs: DataFrame, batch_id: int) -> None:
         """Write the next version of the daily sums: the one before it plus this batch."""
-        before = self._days.read(_DAY_SCHEMA, [batch_id - 1] if batch_id else [])
+        versions = self._commits("days")
+        before = versions.read(_DAY_SCHEMA, [batch_id - 1] if batch_id else [])
         sums = [F.sum(name).alias(name) for name in _SUMS]
         days = pairs.unionByName(before).groupBy("request_day").agg(*sums)
-        if not self._days.write(batch_id, days):
+        if not versions.write(batch_id, days):
             # The batch is being replayed. Its join still has to run, or its state is not saved.
             pairs.write.format("noop").mode("append").save()
-
-    @property
-    def _days(self) -> Commits:
-        return Commits(self.spark, f"{self.folder}/days")

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from inningscast.operators.cleaning import KEPT_COLUMNS, in_scope
 from inningscast.operators.csv_records import OK, QUARANTINE_COLUMNS, check_dates, parse_records
 from inningscast.rules import Rules
-from inningscast.sources.commits import Commits
 from inningscast.sources.csv_files import number_lines, stream_text
 from inningscast.sources.sinks import OUTCOME, Screen, Screened
 from inningscast.streaming.runtime import StreamJob
@@ -25,22 +24,21 @@ _SCHEMA = (
 class ExportLoader(StreamJob):
     """Appends the cleaned rows of each new export to a table that is partitioned by season."""
 
-    def start(self, csv_folder: str, rules: Rules, line_ending: str | None = None) -> StreamingQuery:
+    def start(
+        self, csv_folder: str, rules: Rules, line_ending: str | None = None
+    ) -> StreamingQuery:
         """Start or resume watching ``csv_folder``. No file is loaded twice."""
 
         def load(text: DataFrame, batch_id: int) -> None:
             records = check_dates(parse_records(number_lines(text)), rules)
             is_ok = F.col("status") == OK
-            kept = records.where(in_scope(rules) | ~is_ok).withColumn("season", F.year("match_date"))
-            self._commits.write(batch_id, _SCREEN.route(kept, is_ok), [OUTCOME, "season"])
+            kept = records.where(in_scope(rules) | ~is_ok)
+            routed = _SCREEN.route(kept.withColumn("season", F.year("match_date")), is_ok)
+            self._commits("deliveries").write(batch_id, routed, [OUTCOME, "season"])
 
         text = stream_text(self.spark, csv_folder, line_ending)
         return self._launch(text.writeStream.foreachBatch(load))
 
     def deliveries(self) -> Screened:
         """The cleaned rows so far, and the lines that were malformed or had an unusable date."""
-        return _SCREEN.split(self._commits.read(_SCHEMA))
-
-    @property
-    def _commits(self) -> Commits:
-        return Commits(self.spark, f"{self.folder}/deliveries")
+        return _SCREEN.split(self._commits("deliveries").read(_SCHEMA))

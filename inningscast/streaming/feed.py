@@ -6,16 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from inningscast.models.linear import LinearModel
 from inningscast.models.scoring import with_forecast
 from inningscast.operators.cleaning import past_warmup
 from inningscast.operators.feed import BALL_COLUMNS, BALL_KEY, block_states, innings_states
-from inningscast.operators.joins import Measured, measure
+from inningscast.operators.joins import Measured, measure, rows_with_keys
 from inningscast.operators.sequences import BLOCK, block_of
 from inningscast.rules import TEAM_COLUMNS, Rules
-from inningscast.sources.commits import Commits
 from inningscast.streaming.runtime import StreamJob
 from inningscast.streaming.upserts import UpsertTable
 
@@ -37,89 +36,97 @@ _FORECAST_SCHEMA = (
 )
 
 
-class BallTable(StreamJob):
+class _FeedJob(StreamJob):
+    """The steps that the jobs on the feed apply to each batch of events."""
+
+    def _follow(self, events: DataFrame, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        return self._launch(events.select(*BALL_COLUMNS).writeStream.foreachBatch(step))
+
+    def _store_balls(self, events: DataFrame, batch_id: int) -> None:
+        """Insert the new balls and replace the corrected ones."""
+        self._balls.upsert(events.withColumn(BLOCK, block_of("seq")), batch_id)
+
+    def _advance(self, events: DataFrame, batch_id: int) -> tuple[Measured, DataFrame]:
+        """Store a batch; return the ``mid`` of each innings that it touches, and their new states.
+
+        A correction replaces a ball, so an innings cannot simply be added to. But only the blocks
+        that the batch touches are summarised again, however long the feed or an innings has run.
+        """
+        self._store_balls(events, batch_id)
+        touched = measure(events.select("mid", block_of("seq").alias(BLOCK)).distinct())
+        blocks = UpsertTable(self._commits("blocks"), _BLOCK_SCHEMA, ["mid", BLOCK])
+        blocks.upsert(block_states(self._balls.lookup(touched, batch_id)), batch_id)
+        innings = touched.select("mid")
+        return innings, innings_states(blocks.lookup(innings, batch_id))
+
+    @property
+    def _balls(self) -> UpsertTable:
+        return UpsertTable(self._commits("balls"), _BALL_SCHEMA, BALL_KEY, version="event_id")
+
+
+class BallTable(_FeedJob):
     """Keeps the current version of every ball, whatever order its events arrive in."""
 
     def start(self, events: DataFrame) -> StreamingQuery:
         """Start or resume following the stream ``events``."""
-        return self._launch(events.select(*BALL_COLUMNS).writeStream.foreachBatch(self.apply))
-
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Insert the new balls of one batch and replace the corrected ones."""
-        self.table.upsert(events.withColumn(BLOCK, block_of("seq")), batch_id)
+        return self._follow(events, self._store_balls)
 
     def balls(self) -> DataFrame:
         """One row per ball."""
-        return self.table.read().select(*BALL_COLUMNS)
-
-    @property
-    def table(self) -> UpsertTable:
-        """The stored balls, each with the block of the innings that it lies in."""
-        commits = Commits(self.spark, f"{self.folder}/balls")
-        return UpsertTable(commits, _BALL_SCHEMA, BALL_KEY, version="event_id")
+        return self._balls.read().select(*BALL_COLUMNS)
 
 
-class Scoreboard(StreamJob):
+class Scoreboard(_FeedJob):
     """Publishes the state of an innings whenever the feed touches it."""
 
     def start(self, events: DataFrame) -> StreamingQuery:
         """Start or resume following the stream ``events``."""
-        return self._launch(_on_innings_change(self, events, self._table.upsert))
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            _, states = self._advance(batch, batch_id)
+            self._states.upsert(states, batch_id)
+
+        return self._follow(events, publish)
 
     def states(self) -> DataFrame:
         """One row per innings."""
-        return self._table.read()
+        return self._states.read()
 
     @property
-    def _table(self) -> UpsertTable:
-        return UpsertTable(Commits(self.spark, f"{self.folder}/states"), _STATE_SCHEMA, ["mid"])
+    def _states(self) -> UpsertTable:
+        return UpsertTable(self._commits("states"), _STATE_SCHEMA, ["mid"])
 
 
-class LiveForecaster(StreamJob):
+class LiveForecaster(_FeedJob):
     """Renews the forecast of an innings whenever the feed touches it."""
 
     def start(
-        self, events: DataFrame, fixtures: DataFrame, model: LinearModel, rules: Rules
+        self,
+        events: DataFrame,
+        read_fixtures: Callable[[], DataFrame],
+        model: LinearModel,
+        rules: Rules,
     ) -> StreamingQuery:
-        """Start or resume following the stream ``events``; ``fixtures`` names the teams."""
+        """Start or resume following the stream ``events``.
+
+        ``read_fixtures`` is called for every batch, so matches can be listed while the job runs.
+        """
 
-        def publish(states: DataFrame, batch_id: int) -> None:
-            matched = states.join(fixtures.select("mid", *TEAM_COLUMNS), "mid", "left")
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            innings, states = self._advance(batch, batch_id)
+            teams = rows_with_keys(read_fixtures().select("mid", *TEAM_COLUMNS), innings)
+            forecasts = with_forecast(states.join(teams, "mid", "left"), model, rules)
             # A correction can take an innings back into the warm-up. Storing that it has no
             # forecast then withdraws the one from before.
             has_forecast = F.col("valid") & past_warmup(rules.warmup_overs)
-            forecasts = with_forecast(matched, model, rules).withColumn("has_forecast", has_forecast)
-            self._table.upsert(forecasts, batch_id)
+            self._forecasts.upsert(forecasts.withColumn("has_forecast", has_forecast), batch_id)
 
-        return self._launch(_on_innings_change(self, events, publish))
+        return self._follow(events, publish)
 
     def forecasts(self) -> DataFrame:
         """One row per innings between allowed teams that is past the warm-up."""
-        return self._table.read().where("has_forecast").drop("has_forecast")
+        return self._forecasts.read().where("has_forecast").drop("has_forecast")
 
     @property
-    def _table(self) -> UpsertTable:
-        commits = Commits(self.spark, f"{self.folder}/forecasts")
-        return UpsertTable(commits, _FORECAST_SCHEMA, ["mid"])
-
-
-def _on_innings_change(
-    job: StreamJob, events: DataFrame, publish: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """For each batch, call ``publish`` with the new states of the innings that it touches.
-
-    A correction replaces a ball, so an innings cannot simply be added to. Only the blocks that a
-    batch touches are summarised again, though, so the work does not grow with the feed's history,
-    nor with the length of an innings.
-    """
-    balls = BallTable(job.spark, job.folder)
-    blocks = UpsertTable(Commits(job.spark, f"{job.folder}/blocks"), _BLOCK_SCHEMA, ["mid", BLOCK])
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        balls.apply(batch, batch_id)
-        touched = measure(batch.select("mid", block_of("seq").alias(BLOCK)).distinct())
-        blocks.upsert(block_states(balls.table.lookup(touched, batch_id)), batch_id)
-        innings = Measured(touched.rows.select("mid"), touched.row_count, touched.byte_count)
-        publish(innings_states(blocks.lookup(innings, batch_id)), batch_id)
-
-    return events.select(*BALL_COLUMNS).writeStream.foreachBatch(advance)
+    def _forecasts(self) -> UpsertTable:
+        return UpsertTable(self._commits("forecasts"), _FORECAST_SCHEMA, ["mid"])

@@ -8,7 +8,6 @@ from inningscast.models.linear import INTERCEPT, LinearModel
 from inningscast.models.moments import Moments, product_sums
 from inningscast.operators.cleaning import usable_rows
 from inningscast.rules import Rules
-from inningscast.sources.commits import Commits
 from inningscast.sources.tables import local_table
 from inningscast.streaming.runtime import StreamJob
 
@@ -32,14 +31,14 @@ class ModelRefresher(StreamJob):
                 terms = LinearModel.from_moments(moments).terms
                 entries = [(*term, moments.row_count) for term in terms.items()]
                 table = local_table(self.spark, entries, _TERM_SCHEMA)
-                self._versions.write(batch_id, table.coalesce(1))
+                self._commits("models").write(batch_id, table.coalesce(1))
 
         sums = product_sums(usable_rows(deliveries, rules), space)
         return self._launch(sums.writeStream.outputMode("complete").foreachBatch(publish))
 
     def coefficients(self) -> DataFrame:
         """The terms of the newest model; none before the first usable delivery."""
-        return self._versions.read_latest(_TERM_SCHEMA)
+        return self._commits("models").read_latest(_TERM_SCHEMA)
 
     def model(self, rules: Rules) -> LinearModel:
         """The newest model, ready for scoring. ``rules`` are those that the job runs with."""
@@ -48,7 +47,3 @@ class ModelRefresher(StreamJob):
             raise NoTrainingRowsError
         space = FeatureSpace(rules.teams)
         return LinearModel(space, tuple(terms[name] for name in (INTERCEPT, *space.names)))
-
-    @property
-    def _versions(self) -> Commits:
-        return Commits(self.spark, f"{self.folder}/models")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from inningscast.session import default_settings
+from inningscast.sources.commits import Commits
 
 # State that is never evicted must not live on the heap.
 STATE_SETTINGS = {
@@ -31,6 +32,9 @@ class StreamJob:
     folder: str
     interval: str | None = field(default=None, kw_only=True)
 
+    def _commits(self, name: str) -> Commits:
+        return Commits(self.spark, f"{self.folder}/{name}")
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)

@@ -11,7 +11,11 @@ from inningscast.rules import Rules
 from inningscast.sources.sinks import OUTCOME, Screen, Screened
 from inningscast.streaming.runtime import StreamJob, first_arrivals
 
-_BAND_SCHEMA = "score bigint, low bigint, high bigint"
+_FORECAST_SCHEMA = "request_id bigint, score bigint, low bigint, high bigint"
+_ANSWER_SCHEMA = (
+    "message_id bigint, score bigint, low bigint, high bigint, payload string, reason string, "
+    f"{OUTCOME} string"
+)
 _MESSAGE_SCREEN = Screen(
     accepted=("message_id", "score", "low", "high"),
     quarantined=("message_id", "payload", "reason"),
@@ -29,7 +33,7 @@ class RequestScorer(StreamJob):
 
     def forecasts(self) -> DataFrame:
         """All forecasts so far."""
-        return self.spark.read.schema(f"request_id bigint, {_BAND_SCHEMA}").parquet(self._path)
+        return self.spark.read.schema(_FORECAST_SCHEMA).parquet(self._path)
 
     @property
     def _path(self) -> str:
@@ -49,8 +53,7 @@ class MessageScorer(StreamJob):
 
     def answers(self) -> Screened:
         """All forecasts and refusals so far."""
-        schema = f"message_id bigint, {_BAND_SCHEMA}, payload string, reason string, {OUTCOME} string"
-        return _MESSAGE_SCREEN.split(self.spark.read.schema(schema).parquet(self._path))
+        return _MESSAGE_SCREEN.split(self.spark.read.schema(_ANSWER_SCHEMA).parquet(self._path))
 
     @property
     def _path(self) -> str:

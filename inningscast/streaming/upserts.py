@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inningscast.operators.cleaning import all_of
 from inningscast.operators.feed import latest_versions
-from inningscast.operators.joins import Measured, join_lookup
+from inningscast.operators.joins import Measured, rows_with_keys
 from inningscast.sources.commits import Commits
 
 BATCH = "batch_id"
@@ -21,10 +18,6 @@ BATCH = "batch_id"
 # Every 8th commit takes in the 7 before it, every 64th the 63 before it, and so on.
 MERGE_FACTOR = 8
 
-# A lookup tells the scan at most this many ranges of keys, each of at most 2**RANGE_BITS keys.
-MAX_RANGES = 64
-RANGE_BITS = 12
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -75,8 +68,7 @@ class UpsertTable:
         live = live_commits(batch_id)
         rows = self._stored(live)
         if wanted is not None:
-            near = rows.where(_key_ranges(wanted.rows))
-            rows = join_lookup(near, wanted, wanted.rows.columns, "left_semi").select(*rows.columns)
+            rows = rows_with_keys(rows, wanted)
         if len(live) > 1:
             rows = latest_versions(rows, self.keys, self.version)
         return rows.drop(BATCH)
@@ -94,14 +86,3 @@ def live_commits(batch_id: int) -> list[int]:
         live.append(remaining - 1)
         remaining -= span
     return live
-
-
-def _key_ranges(wanted: DataFrame) -> Column:
-    """A condition that all wanted keys meet, and by which a Parquet scan skips most others."""
-    names = wanted.columns
-    bounds = [F.array(F.min(name), F.max(name)).alias(name) for name in names]
-    ranges = wanted.groupBy(F.shiftright(names[0], RANGE_BITS)).agg(*bounds).take(MAX_RANGES + 1)
-    if len(ranges) > MAX_RANGES:
-        ranges = wanted.agg(*bounds).collect()
-    boxes = (all_of(F.col(name).between(*entry[name]) for name in names) for entry in ranges)
-    return reduce(operator.or_, boxes, F.lit(False))

@@ -24,7 +24,7 @@ ALLOWED = [
     "Ｗide Letters",
     "\U0001f3cf Bats",
 ]
-OTHER_TEAMS = ["Guests", "ashvarn comets", "Ashvarn Comets ", "Île Corsairs", ""]
+OTHER_TEAMS = ["Guests", "ashvarn comets", "Ashvarn Comets ", "I\u0302le Corsairs", ""]
 BAD_DATES = ["2015-02-30", "18/04/2008", "2012-05", "2012-05-01 ", "0000-01-01", "", "２０１２-5-1"]
 ODD_OVERS = [math.nan, math.inf, -math.inf, -1.0, -0.0, 4.95, 5.0, 20.0, 7.9, 50.0]
 LARGEST_INT = 2**31 - 1

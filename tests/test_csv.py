@@ -67,7 +67,7 @@ def test_lines_keep_their_numbers_across_parts_and_splits(spark, awkward_dir, tm
 def test_ordinary_files_load_whatever_their_ending_or_compression(spark, tmp_path):
     folder = tmp_path / "drop 9"
     folder.mkdir()
-    (folder / "export-3.csv").write_text(f"﻿{HEADER}\r\n{line(1)}\r\n\r\nbroken\r\n")
+    (folder / "export-3.csv").write_text(f"\ufeff{HEADER}\r\n{line(1)}\r\n\r\nbroken\r\n")
     (folder / "export 12.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line(2)}".encode()))
     (folder / "all matches.csv").write_text(f"{HEADER}\n{line(3)}\n")
     (folder / "empty-4.csv").write_text("")
@@ -148,7 +148,8 @@ def test_merge_replaces_innings_whole(spark, data_dir):
 
 
 def test_a_stopped_merge_changes_nothing_and_a_repeated_one_is_harmless(spark, tmp_path):
-    initial = frame(spark, "deliveries", [{"mid": 1, "runs": 1}, {"mid": 2, "runs": 2}, {"runs": 3}])
+    rows = [{"mid": 1, "runs": 1}, {"mid": 2, "runs": 2}, {"runs": 3}]
+    initial = frame(spark, "deliveries", rows)
     (tmp_path / "csv").mkdir()
     lines = [HEADER, line(2, 20), line(2, 20), line(4, 40), line("NA"), "broken"]
     (tmp_path / "csv" / "1.csv").write_text("\n".join(lines))
@@ -164,7 +165,8 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_is_harmless(spark, t
         merged = [(1, 1), (2, 20), (2, 20), (4, 40), (None, 3)]
         assert_same_rows(archive.deliveries().select("mid", "runs"), merged)
     assert archive.deliveries().columns == list(DELIVERY_COLUMNS)
-    assert_same_rows(archive.quarantine().select("line_no", "status"), [(5, "no_mid"), (6, "bad_shape")])
+    refused = archive.quarantine().select("line_no", "status")
+    assert_same_rows(refused, [(5, "no_mid"), (6, "bad_shape")])
 
 
 def test_the_whole_workflow_from_csv_files(spark, awkward_dir, tmp_path):
@@ -174,9 +176,10 @@ def test_the_whole_workflow_from_csv_files(spark, awkward_dir, tmp_path):
     coefficients = brute_force.least_squares(brute_force.design(train, teams), train.total)
     requests = read_records(awkward_dir, "forecast_requests")
     valid = brute_force.valid_requests(requests, teams)
-    scores = brute_force.predict(coefficients, brute_force.design(valid, teams)).astype(int).tolist()
+    scores = map(int, brute_force.predict(coefficients, brute_force.design(valid, teams)))
     expected = dict.fromkeys((row["request_id"] for row in requests), (None, None, None))
-    expected |= {key: (score, score - 10, score + 5) for key, score in zip(valid.request_id, scores)}
+    for key, score in zip(valid.request_id, scores):
+        expected[key] = score, score - 10, score + 5
 
     forecasts = exports.full_run_from_csv(spark, awkward_dir, str(tmp_path / "run"))
 

@@ -16,7 +16,8 @@ def is_near_quantile(values, estimate, share, slack):
 def test_run_quartiles(spark, data_dir):
     rows = pd.DataFrame(read_records(data_dir, "deliveries")).dropna(subset=["venue", "runs"])
     rows = rows[(rows.overs >= 0) & (rows.overs < 20)]
-    groups = {key: runs.to_numpy() for key, runs in rows.runs.groupby([rows.venue, rows.overs // 1])}
+    grouped = rows.runs.groupby([rows.venue, rows.overs // 1])
+    groups = {key: runs.to_numpy() for key, runs in grouped}
     estimates = exploration.approx_runs_quartiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
     for venue, over_no, row_count, *quartiles in estimates:

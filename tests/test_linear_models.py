@@ -39,7 +39,8 @@ def test_the_solver_finds_the_smallest_slopes_of_underdetermined_fits(values):
     rows = np.column_stack([np.ones(len(x)), x, y])
     solved, expected = gram.solve(rows.T @ rows), least_squares(x, y)
     assert solved == pytest.approx(expected, rel=1e-6, abs=1e-6)
-    assert gram.rmse(rows.T @ rows, solved) == pytest.approx(rmse(y, predict(expected, x)), abs=1e-4)
+    error = rmse(y, predict(expected, x))
+    assert gram.rmse(rows.T @ rows, solved) == pytest.approx(error, abs=1e-4)
 
 
 def test_one_absurd_value_does_not_hide_the_other_features():
@@ -74,7 +75,8 @@ def test_fitting_to_no_rows_fails_clearly(spark, awkward_dir, fit):
 def test_a_single_fold_has_no_model_to_measure(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     one_match = inputs.split.train.where("mid = -7")
-    assert_same_rows(cross_validate(one_match, inputs.space), [(3, 0, one_match.count(), None, None)])
+    folds = cross_validate(one_match, inputs.space)
+    assert_same_rows(folds, [(3, 0, one_match.count(), None, None)])
 
 
 def test_feature_sets_are_compared(spark, data_dir):
@@ -104,14 +106,19 @@ def test_feature_sets_are_compared(spark, data_dir):
     assert_same_rows(training.linear_leaderboard(spark, data_dir), expected)
 
 
-def test_each_venue_gets_its_own_model(spark, data_dir):
-    _, train, test = brute_force.split(data_dir)
+@pytest.mark.parametrize(
+    ("query", "group"),
+    [(evaluation.per_venue_models, "venue"), (evaluation.per_over_models, "over_no")],
+)
+def test_each_group_gets_its_own_model(spark, data_dir, query, group):
+    _, *sides = brute_force.split(data_dir)
+    train, test = (rows.assign(over_no=rows.overs.astype(int)) for rows in sides)
     shared, expected = least_squares(design(train, []), train.total), []
-    for venue, fitted in train.groupby("venue"):
-        tested, own = test[test.venue == venue], least_squares(design(fitted, []), fitted.total)
+    for key, fitted in train.groupby(group):
+        tested, own = test[test[group] == key], least_squares(design(fitted, []), fitted.total)
         errors = [rmse(tested.total, predict(model, design(tested, []))) for model in (own, shared)]
-        expected.append((venue, len(fitted), len(tested), *errors))
-    assert_same_rows(evaluation.per_venue_models(spark, data_dir), expected)
+        expected.append((key, len(fitted), len(tested), *errors))
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_boosting_is_traced(spark, awkward_dir):
@@ -161,7 +168,7 @@ def test_a_first_fit_with_too_high_a_loss_is_kept_alone(spark):
 def test_backfitting_converges_to_the_ridge_solution(spark, awkward_dir):
     teams, train, test = brute_force.split(awkward_dir)
     rows = pd.concat([train, test])
-    names = [rows[name] == value for name in CONTEXT_COLUMNS for value in train[name].dropna().unique()]
+    names = [rows[role] == name for role in CONTEXT_COLUMNS for name in set(train[role].dropna())]
     x = np.column_stack([np.ones(len(rows)), design(rows, teams), *names])
     penalties = np.sqrt(PENALTY) * np.eye(x.shape[1])[-len(names) :]
     stacked = np.vstack([x[: len(train)], penalties]), np.append(train.total, np.zeros(len(names)))
@@ -182,3 +189,15 @@ def test_context_lowers_the_training_error_and_carries_over(spark, sample_dir):
     assert len(predicted) == len(train) + len(test)
     assert errors["train"] < rmse(train.total, plain)
     assert errors["test"] < 0.7 * rmse(test.total, train.total.mean())
+
+
+def test_each_reported_effect_balances_the_residuals_of_its_name(spark, awkward_dir):
+    _, train, _ = brute_force.split(awkward_dir)
+    predicted = training.context_model(spark, awkward_dir).toPandas().set_index("row_id")
+    residuals = train.total - train.row_id.map(predicted.prediction)
+    expected = [
+        (role, name, residual / PENALTY)
+        for role in CONTEXT_COLUMNS
+        for name, residual in residuals.groupby(train[role]).sum().items()
+    ]
+    assert_same_rows(training.context_effects(spark, awkward_dir), expected, tolerance=0.01)

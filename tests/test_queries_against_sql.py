@@ -1,5 +1,7 @@
 """Each query whose result can be stated in SQL gives what DuckDB computes."""
 
+import re
+
 import pytest
 
 from inningscast.queries import (
@@ -11,7 +13,7 @@ from inningscast.queries import (
     training_sql,
 )
 from inningscast.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 
 QUERIES = all_queries()
 SQL = {
@@ -30,8 +32,10 @@ SQL = {
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+def test_query_matches_its_sql_without_cross_joins_or_row_udfs(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, SQL[name])
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", executed_plan(result))
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -33,17 +33,19 @@ def bound_calls(folder):
 
 
 def test_calls_bind_as_a_standard_json_parser_reads_them(spark, data_dir):
-    expected = [(key, status, *call.values()) for key, (status, call) in bound_calls(data_dir).items()]
+    calls = bound_calls(data_dir)
+    expected = [(key, status, *call.values()) for key, (status, call) in calls.items()]
     assert_same_rows(forecasts.bind_request_defaults(spark, data_dir), expected)
 
 
 def test_randomly_damaged_calls_bind_as_a_standard_json_parser_reads_them(spark):
     rng, payloads = random.Random(3), []
+    edits = ["", *'{}[]",:\\ \n\0\f-.eE01~\ufeff']
     for _ in range(20_000):
         text = list('{"runs": 12, "overs":7.5,"batting_team":"a\\"b"}')
         for _ in range(rng.randint(1, 2)):
             place = rng.randint(0, len(text))
-            text[place : place + rng.randint(0, 1)] = rng.choice(["", *'{}[]",:\\ \n\0\f-.eE01~﻿'])
+            text[place : place + rng.randint(0, 1)] = rng.choice(edits)
         payloads.append("".join(text))
     messages = [{"message_id": key, "payload": text} for key, text in enumerate(payloads)]
     bound = bind_calls(frame(spark, "request_messages", messages)).drop("message_id", "sent_at")
@@ -85,7 +87,8 @@ def test_scores_are_cut_toward_zero_before_the_range_is_added(spark):
 
 
 @pytest.mark.parametrize(
-    "change", [{"batting_team": "Guests"}, {"bowling_team": None}, {"runs": None}, {"overs": math.nan}]
+    "change",
+    [{"batting_team": "Guests"}, {"bowling_team": None}, {"runs": None}, {"overs": math.nan}],
 )
 def test_an_invalid_request_gets_no_score_and_stops_a_strict_run(spark, change):
     asked = requests(spark, {}, change)
@@ -98,7 +101,8 @@ def test_an_invalid_request_gets_no_score_and_stops_a_strict_run(spark, change):
 
 
 def test_a_strict_run_scores_valid_requests(spark):
-    assert forecast_requests(requests(spark, {}, {}), PREDICTS_OVERS, RULES, strict=True).count() == 2
+    asked = requests(spark, {}, {})
+    assert forecast_requests(asked, PREDICTS_OVERS, RULES, strict=True).count() == 2
 
 
 def test_absent_columns_take_their_defaults(spark):

@@ -77,19 +77,22 @@ def test_no_export_is_lost_or_loaded_twice(spark, tmp_path):
             stop_before_acknowledging(output, outputs_finished=bool(number))
 
     stored = loader.deliveries()
-    assert_same_rows(stored.accepted.select("file_id", "line_no", "season"), [(0, 2, 2016), (1, 2, 2017)])
-    assert_same_rows(stored.quarantined.groupBy("status").count(), [("bad_shape", 3), ("bad_date", 1)])
+    loaded = stored.accepted.select("file_id", "line_no", "season")
+    assert_same_rows(loaded, [(0, 2, 2016), (1, 2, 2017)])
+    refused = stored.quarantined.groupBy("status").count()
+    assert_same_rows(refused, [("bad_shape", 3), ("bad_date", 1)])
     assert list(output.glob("deliveries/*/outcome=accepted/season=2017"))
 
 
 def test_a_running_forecaster_follows_corrections(spark, tmp_path):
     rules = Rules(("A",))
-    twice_the_runs = LinearModel(FeatureSpace(rules.teams), (0.0, 0.0, 0.0, 0.0, 2.0, 0.0, 0.0, 0.0))
+    space = FeatureSpace(rules.teams)
+    twice_the_runs = LinearModel(space, (0.0, *(2.0 * (name == "runs") for name in space.names)))
     fixtures = frame(spark, "fixtures", [{"mid": 1, "bat_team": "A", "bowl_team": "A"}])
     job = LiveForecaster(spark, str(tmp_path / "job"), interval="100 milliseconds")
     (tmp_path / "ball_events.parquet").mkdir()
     events = Tables(spark, str(tmp_path)).stream("ball_events")
-    query = job.start(events, fixtures, twice_the_runs, rules)
+    query = job.start(events, lambda: fixtures, twice_the_runs, rules)
 
     def scores_after(**event):
         arrival = frame(spark, "ball_events", [{"mid": 1, "seq": 1} | event])
@@ -113,7 +116,7 @@ def test_the_refreshed_model_can_score(spark, awkward_dir, tmp_path):
 
 
 def test_readers_open_few_commits_however_long_a_stream_runs():
-    assert [live_commits(batch_id) for batch_id in (-1, 0, 2, 7, 8)] == [[], [0], [2, 1, 0], [7], [8, 7]]
+    assert list(map(live_commits, (-1, 0, 2, 7, 8))) == [[], [0], [2, 1, 0], [7], [8, 7]]
     assert live_commits(64 + 2 * 8 + 1) == [81, 80, 79, 71, 63]
     assert len(live_commits(8**6 - 2)) == 6 * 7
 

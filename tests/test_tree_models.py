@@ -30,7 +30,8 @@ def inputs(spark, awkward_dir):
 def tree_predictions(awkward_dir):
     """What a plainly grown tree predicts for every usable row."""
     teams, train, test = brute_force.split(awkward_dir)
-    tree, rows = regression_tree(design(train, teams), train.total.to_numpy()), pd.concat([train, test])
+    tree = regression_tree(design(train, teams), train.total.to_numpy())
+    rows = pd.concat([train, test])
     return list(zip(rows.row_id, map(tree, design(rows, teams))))
 
 
@@ -98,7 +99,9 @@ def test_the_forest_does_not_depend_on_the_order_of_its_input(inputs):
         fit_forest(rows, inputs.space, tree_count=5)
         for rows in (inputs.split.train, inputs.split.train.repartition(3, "runs"))
     ]
-    one, other = (forest.transform(inputs.usable).select("row_id", "prediction") for forest in forests)
+    one, other = (
+        forest.transform(inputs.usable).select("row_id", "prediction") for forest in forests
+    )
     assert_same_rows(one, other.collect())
 
 
