@@ -12,9 +12,14 @@ _EPSILON = np.finfo(float).eps
 
 
 def centred(gram: np.ndarray) -> np.ndarray:
-    """The summed products of the deviations of features and label from their means."""
-    count = gram[..., :1, :1]
-    return (count * gram[..., 1:, 1:] - gram[..., 1:, :1] * gram[..., :1, 1:]) / count
+    """The summed products of the deviations of features and label from their means.
+
+    Those of a constant column are exactly 0.
+    """
+    count, products = gram[..., :1, :1], gram[..., 1:, 1:]
+    spread = (count * products - gram[..., 1:, :1] * gram[..., :1, 1:]) / count
+    varies = np.linalg.diagonal(spread) > NOISE * np.linalg.diagonal(products)
+    return spread * varies[..., :, None] * varies[..., None, :]
 
 
 def solve(gram: np.ndarray) -> np.ndarray:
@@ -23,8 +28,10 @@ def solve(gram: np.ndarray) -> np.ndarray:
     The rank is decided on columns scaled to equal size, so one huge column cannot hide the others.
     The directions that the data leave open are then removed in the original units.
     """
+    if not np.isfinite(gram).all():
+        raise OverflowError("A training value is too large to square, or is not a number")
     spread = centred(gram)
-    size = np.sqrt(np.diagonal(gram, axis1=-2, axis2=-1)[..., 1:-1, None])
+    size = np.sqrt(np.linalg.diagonal(gram)[..., 1:-1, None])
     size = np.where(size > 0, size, 1.0)
     strengths, directions = np.linalg.eigh(spread[..., :-1, :-1] / size / size.mT)
     known = strengths[..., None, :] > NOISE

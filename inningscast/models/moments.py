@@ -107,11 +107,8 @@ class Moments:
         if self.row_count < 2:
             return dict.fromkeys(self.space.names)
         spread = gram.centred(self.matrix)
-        squares = np.diagonal(spread)
-        varies = squares > gram.NOISE * np.diagonal(self.matrix)[1:]
+        scales = np.sqrt(np.diagonal(spread) * spread[-1, -1])
         return {
-            name: float(np.clip(spread[slot, -1] / np.sqrt(squares[slot] * squares[-1]), -1, 1))
-            if varies[slot] and varies[-1]
-            else None
-            for slot, name in enumerate(self.space.names)
+            name: float(np.clip(product / scale, -1, 1)) if scale else None
+            for name, product, scale in zip(self.space.names, spread[-1], scales)
         }

@@ -131,7 +131,7 @@ SELECT over_no, feature, count(v::DOUBLE + total) AS pair_count, nullif(corr(v,
 FROM (SELECT floor(overs)::INT AS over_no, total,
              unnest(['runs', 'wickets', 'runs_last_5', 'wickets_last_5']) AS feature,
              unnest([runs, wickets, runs_last_5, wickets_last_5]) AS v
-      FROM flagged WHERE has_teams AND overs >= 0 AND overs < 20)
+      FROM flagged WHERE has_teams AND isfinite(overs) AND overs >= 0 AND overs < 20)
 GROUP BY ALL
 """
 

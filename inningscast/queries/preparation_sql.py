@@ -83,7 +83,9 @@ RUN_RATE_AND_PROGRESS = """
 SELECT row_id, 6 * (tenths // 10) + tenths % 10 AS balls,
        6 * runs::DOUBLE / nullif(balls, 0) AS run_rate, balls / 120 AS progress,
        120 - balls AS balls_left
-FROM (SELECT *, round(if(overs BETWEEN 0 AND 20, overs, NULL) * 10)::INT AS tenths FROM deliveries)
+FROM (SELECT *, round(if(isfinite(overs) AND overs BETWEEN 0 AND 20, overs, NULL) * 10)::INT
+                AS tenths
+      FROM deliveries)
 """
 
 RUNNING_TOTALS = f"WITH {BALLS} SELECT mid, seq, runs, wickets FROM ball_totals"

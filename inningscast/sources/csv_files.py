@@ -18,11 +18,11 @@ from inningscast.functions.csv_text import header_layout
 from inningscast.functions.names import named
 from inningscast.operators.columns import require_columns
 from inningscast.operators.joins import join_lookup, measure
-from inningscast.session import default_settings
+from inningscast.session import default_settings, rows_per_task
 from inningscast.sources.schemas import CSV_HEADER
 from inningscast.sources.tables import file_stream
 
-LINES_PER_PART = 500_000
+MAX_PART_LINES = 500_000
 LINE_ENDING = "\r\n"
 
 
@@ -86,12 +86,15 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write a table of ``(file_id, line_no, line_text)`` out as the files that it archives.
 
     Long files are written in parts, by many tasks. A line that the table lacks is left blank, so
     that all others keep their numbers. Lines end in ``LINE_ENDING``.
     """
+    if lines_per_part is None:
+        # Parts are hashed to tasks, and several to a task even out the load.
+        lines_per_part = rows_per_task(lines.sparkSession, lines.count() // 4, MAX_PART_LINES)
     line_no = F.col("line_no").cast("bigint")
     headers = lines.where(line_no == 1).select("file_id", F.col("line_text").alias("header"))
     offset = F.floor((line_no - 2) / lines_per_part) * lines_per_part

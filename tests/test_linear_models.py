@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from inningscast.models.boosting import boost, fit_adaboost
 from inningscast.models.context import PENALTY, fit_context
@@ -201,3 +202,15 @@ def test_each_reported_effect_balances_the_residuals_of_its_name(spark, awkward_
         for name, residual in residuals.groupby(train[role]).sum().items()
     ]
     assert_same_rows(training.context_effects(spark, awkward_dir), expected, tolerance=0.01)
+
+
+def test_a_constant_total_is_predicted_exactly(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    model = fit_linear(inputs.split.train.withColumn("total", F.lit(150)), inputs.space)
+    assert model.coefficients == (150, *[0] * 21)
+
+
+def test_a_value_too_large_to_square_fails_clearly(spark):
+    rows = spark.createDataFrame([(1e300, 1), (1.0, 2)], "runs double, total int")
+    with pytest.raises(OverflowError, match="too large"):
+        fit_linear(rows, RUNS_ONLY)
