@@ -7,9 +7,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from inningscast.models.features import NoTrainingRowsError
+from inningscast.models.forest import FOREST_DEPTH
 from inningscast.models.store import load_models
 from inningscast.operators.cleaning import temporal_split
 from inningscast.operators.columns import MissingColumnsError
@@ -21,12 +23,21 @@ from inningscast.queries.catalog import all_queries
 from inningscast.rules import Rules
 from inningscast.session import build_session
 from inningscast.sources.csv_files import scan_csv
-from inningscast.sources.sinks import write_table
+from inningscast.sources.sinks import Screened, write_table
 from inningscast.sources.tables import allowed_teams
 from inningscast.streaming.exports import ExportLoader
 
+logger = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# Spark's error conditions that come from the arguments or the data, and need no stack trace.
+_USER_ERRORS = {
+    "PATH_ALREADY_EXISTS": "{outputPath} exists already. Results go to a new folder.",
+    "PATH_NOT_FOUND": "{path} does not exist.",
+    "USER_RAISED_EXCEPTION": "{errorMessage}",
+}
+
 _PATHS = {
     "csv": "a CSV export, or a folder of them",
     "deliveries": "a Parquet table of deliveries",
@@ -48,6 +59,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(build_session(), arguments).show(arguments.show, truncate=40)
     except (MissingColumnsError, NoTrainingRowsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    except PySparkException as error:
+        if error.getCondition() not in _USER_ERRORS:
+            raise
+        message = _USER_ERRORS[error.getCondition()].format_map(error.getMessageParameters())
+        parser.exit(1, f"{parser.prog}: {message}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -73,7 +89,14 @@ def build_parser() -> argparse.ArgumentParser:
     clean = _add_rules(add("clean", _clean, "deliveries", "output"))
     clean.add_argument("--strict", action="store_true", help="fail on an unusable date")
 
-    _add_rules(add("train", _train, "deliveries", "output"))
+    train = _add_rules(add("train", _train, "deliveries", "output"))
+    train.add_argument(
+        "--forest-depth",
+        type=int,
+        default=FOREST_DEPTH,
+        metavar="LEVELS",
+        help="the depth of the forest's trees (default: %(default)s)",
+    )
 
     score = add("score", _score, "models", "requests", "output")
     score.add_argument("--strict", action="store_true", help="fail on an invalid request")
@@ -119,6 +142,11 @@ def _requests(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
+def _accepted(result: Screened) -> DataFrame:
+    logger.info("%d rows are in the quarantine", result.quarantined.count())
+    return result.accepted
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Go all the way from CSV exports to compared models and forecasts."""
     requests = _requests(spark, arguments.requests)
@@ -127,7 +155,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a typed table, and quarantine the malformed lines."""
-    return ingest_csv(spark, arguments.csv, arguments.output).accepted
+    return _accepted(ingest_csv(spark, arguments.csv, arguments.output))
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -140,19 +168,20 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Add the exports that are new since the last time to a cleaned table."""
     loader = ExportLoader(spark, arguments.output, interval=arguments.interval)
     loader.start(arguments.csv, _rules(spark, arguments)).awaitTermination()
-    return loader.deliveries().accepted
+    return _accepted(loader.deliveries())
 
 
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Clean a table of deliveries."""
     deliveries, rules = spark.read.parquet(arguments.deliveries), _rules(spark, arguments)
-    return clean_archive(deliveries, rules, arguments.output, arguments.strict).accepted
+    return _accepted(clean_archive(deliveries, rules, arguments.output, arguments.strict))
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Fit, compare and save the four models."""
     deliveries, rules = spark.read.parquet(arguments.deliveries), _rules(spark, arguments)
-    return train_and_compare(temporal_split(deliveries, rules), rules, arguments.output)
+    split = temporal_split(deliveries, rules)
+    return train_and_compare(split, rules, arguments.output, arguments.forest_depth)
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

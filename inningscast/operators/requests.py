@@ -1,5 +1,6 @@
 """Forecast requests: binding raw calls, and checking requests against what the models know."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from inningscast.functions.logic import all_of
 from inningscast.operators.joins import join_lookup, measure
 from inningscast.rules import REQUEST_DEFAULTS, REQUEST_TO_DELIVERY
 
+logger = logging.getLogger(__name__)
+
 OK = "ok"
 
 Defaults = Mapping[str, str | float | int]
@@ -18,10 +21,20 @@ Defaults = Mapping[str, str | float | int]
 def as_innings_states(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> DataFrame:
     """Name the arguments of requests as the models know them.
 
-    A column that the table lacks takes its default. A null stays null.
+    A column that the table lacks takes its default, with a warning. A null stays null, and text
+    in place of a number becomes null.
     """
-    absent = {name: F.lit(defaults[name]) for name in defaults if name not in requests.columns}
-    return requests.withColumns(absent).withColumnsRenamed(REQUEST_TO_DELIVERY)
+    given = {name.lower() for name in requests.columns}
+    absent = {name: default for name, default in defaults.items() if name not in given}
+    if absent:
+        logger.warning("The requests lack some columns, which take their defaults: %s", absent)
+
+    def argument(name: str) -> Column:
+        value = F.lit(absent[name]) if name in absent else F.col(name)
+        return value.try_cast("string" if isinstance(defaults[name], str) else "double")
+
+    complete = requests.withColumns({name: argument(name) for name in defaults})
+    return complete.withColumnsRenamed(REQUEST_TO_DELIVERY)
 
 
 def bind_calls(messages: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> DataFrame:

@@ -15,6 +15,7 @@ from inningscast.operators.cleaning import (
     stage_audit,
     temporal_split,
 )
+from inningscast.operators.columns import require_columns
 from inningscast.operators.correlation import correlation_grid
 from inningscast.plans.forecasting import answer_requests, train_and_compare
 from inningscast.plans.ingestion import ingest_csv
@@ -38,6 +39,7 @@ def run_from_csv(
     - ``models`` and ``comparison``: the four fitted models and their test errors;
     - ``forecasts``: the linear model's range for each request. This table is returned.
     """
+    require_columns(requests, ["request_id"])
     spark = requests.sparkSession
     deliveries = ingest_csv(spark, csv_folder, f"{output}/deliveries", line_ending).accepted
     write_table(deliveries.where(in_scope(rules) & ~has_real_date()), f"{output}/unusable_dates")

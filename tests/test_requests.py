@@ -105,10 +105,17 @@ def test_a_strict_run_scores_valid_requests(spark):
     assert forecast_requests(asked, PREDICTS_OVERS, RULES, strict=True).count() == 2
 
 
-def test_absent_columns_take_their_defaults(spark):
+def test_arguments_are_found_in_any_case_and_may_be_text(spark):
+    asked = spark.createDataFrame([(1, "9.2"), (2, "soon")], "request_id int, Overs string")
+    forecast = forecast_requests(asked, PREDICTS_OVERS, RULES).select("valid", "score")
+    assert_same_rows(forecast, [(True, 9), (False, None)])
+
+
+def test_absent_columns_take_their_defaults(spark, caplog):
     encoded = encode_requests(spark.range(1).toDF("request_id"), SPACE).accepted
     values = [row.feature_value for row in encoded.orderBy("slot").collect()]
     assert values == [1, 0, 0, 1, 5.1, 50, 0, 50, 0]
+    assert "take their defaults" in caplog.text
 
 
 def test_requests_that_cannot_be_encoded_are_reported(spark):
