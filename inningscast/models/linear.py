@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inningscast.frames import local_table
 from inningscast.models.features import FeatureSpace, NoTrainingRowsError
 from inningscast.models.kernels import gram
 from inningscast.models.moments import Moments
-from inningscast.sources.tables import local_table
 
 INTERCEPT = "intercept"
 

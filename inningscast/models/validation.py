@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inningscast.frames import local_table
 from inningscast.models.features import FeatureSpace
 from inningscast.models.kernels import gram
 from inningscast.models.linear import LinearModel, predict_by_key
 from inningscast.models.moments import Moments, product_sums
 from inningscast.operators.metrics import regression_metrics
 from inningscast.rules import TEST, TRAIN
-from inningscast.sources.tables import local_table
 from inningscast.workspace import cut_lineage
 
 FOLDS = 5

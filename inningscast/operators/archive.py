@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inningscast.operators.joins import join_lookup, measure
-from inningscast.sources.schemas import DELIVERY_COLUMNS
 
 
 def replace_innings(archive: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Put the rows of each incoming innings, from the newest file that has it, in the archive.
+    """Put each incoming innings in the archive, in place of all its archived rows.
 
-    All archived rows of those innings go. ``file_id`` tells where a row came from and is null on
-    rows that stayed. Unless the list of incoming innings is too large to broadcast, the archive is
-    only filtered, never shuffled.
+    An innings comes from its latest ``merge_no`` and, in that, from its highest ``file_id``. Unless
+    the list of incoming innings is too large to broadcast, the archive is filtered, not shuffled.
     """
-    newest = measure(incoming.groupBy("mid").agg(F.max("file_id").alias("file_id")))
-    stays = join_lookup(archive.select(*DELIVERY_COLUMNS), newest, ["mid"], "left_anti")
-    comes = join_lookup(incoming, newest, ["mid", "file_id"], "left_semi")
-    return stays.unionByName(comes.select(*DELIVERY_COLUMNS, "file_id"), allowMissingColumns=True)
+    issue = F.max(F.struct("merge_no", "file_id")).alias("issue")
+    issues = incoming.select("mid", "merge_no", "file_id").distinct()
+    newest = measure(issues.groupBy("mid").agg(issue).select("mid", "issue.*"))
+    stays = join_lookup(archive, newest.select("mid"), ["mid"], "left_anti")
+    comes = join_lookup(incoming, newest, newest.rows.columns, "left_semi")
+    return stays.unionByName(comes, allowMissingColumns=True)
 
 
-def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
+def merge_report(before: DataFrame, after: DataFrame, merge_no: int) -> DataFrame:
     """For each innings after a merge: whether it was kept, replaced or inserted, and check sums."""
     innings = after.groupBy("mid").agg(
-        F.max("file_id").alias("file_id"),
+        F.max(F.when(F.col("merge_no") == merge_no, F.col("file_id"))).alias("file_id"),
         F.count("*").alias("row_count"),
         F.sum("runs").alias("runs_sum"),
         F.max("total").alias("max_total"),

@@ -22,7 +22,7 @@ from inningscast.rules import (
     UNUSED_COLUMNS,
     Rules,
 )
-from inningscast.sources.schemas import DELIVERY_COLUMNS
+from inningscast.schemas import DELIVERY_COLUMNS
 
 KEPT_COLUMNS = tuple(name for name in DELIVERY_COLUMNS if name not in UNUSED_COLUMNS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from inningscast.functions.names import named
-from inningscast.sources.schemas import ROW_KEYS
+from inningscast.schemas import ROW_KEYS
 
 
 class MissingColumnsError(ValueError):

@@ -15,10 +15,9 @@ from inningscast.functions.logic import all_of
 from inningscast.operators.cleaning import in_scope, parse_dates
 from inningscast.operators.columns import computed_once
 from inningscast.operators.joins import join_lookup, measure
-from inningscast.rules import Rules
-from inningscast.sources.schemas import CSV_HEADER, DELIVERY_COLUMNS, DELIVERY_TYPES
+from inningscast.rules import OK, Rules
+from inningscast.schemas import CSV_HEADER, DELIVERY_COLUMNS, DELIVERY_TYPES
 
-OK = "ok"
 QUARANTINE_COLUMNS = ("file", "file_id", "line_no", "line_text", "status")
 
 # The types that inference can give, from the narrowest to the widest.

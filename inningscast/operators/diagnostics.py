@@ -11,8 +11,12 @@ from inningscast.functions.numbers import bin_start, truncate
 from inningscast.functions.overs import balls_bowled, balls_left, over_number
 from inningscast.operators.metrics import error, metrics_by_model, regression_metrics
 from inningscast.operators.profiling import by_each_dimension
-from inningscast.operators.quantiles import between_quantiles, covering_quantile, cumulate
-from inningscast.operators.scores import QUANTILE_ACCURACY
+from inningscast.operators.quantiles import (
+    between_quantiles,
+    covering_quantile,
+    cumulate,
+    estimated_quantiles,
+)
 from inningscast.operators.sequences import summarise_series
 from inningscast.rules import LABEL, RECENT_BALLS, TEST, TRAIN, Rules
 
@@ -51,14 +55,10 @@ def error_quantiles(
     predicted: DataFrame, by: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
     """Estimated quantiles of the absolute error, one column for each entry of ``shares``."""
-    estimates = F.percentile_approx("miss", list(shares.values()), QUANTILE_ACCURACY)
     return (
         predicted.select(*by, F.abs(error()).alias("miss"))
         .groupBy(*by)
-        .agg(
-            F.count("*").alias("row_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(shares)),
-        )
+        .agg(F.count("*").alias("row_count"), *estimated_quantiles("miss", shares))
     )
 
 

@@ -1,7 +1,5 @@
 """From the scorers' ball-by-ball feed to the state of an innings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from inningscast.functions.numbers import finite_or_null
 from inningscast.functions.overs import balls_bowled, balls_left, progress, run_rate
 from inningscast.operators.joins import join_lookup, measure
 from inningscast.operators.sequences import BLOCK, array_sum, block_of, latest_rows, sequence_totals
+from inningscast.operators.versions import latest_versions
 from inningscast.rules import OVERS_PER_INNINGS, RECENT_BALLS
 
 BALL_KEY = ("mid", "seq")
@@ -17,16 +16,6 @@ FIXTURE_COLUMNS = ("match_date", "venue", "bat_team", "bowl_team")
 _SCORED = ["ball_runs", "ball_wicket"]
 
 
-def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Keep the row with the highest ``version`` for each key. Equal versions must be copies.
-
-    As an aggregation, this drops repeats and outdated versions before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in others))
-    return latest.select(*rows.columns)
-
-
 def current_balls(events: DataFrame) -> DataFrame:
     """One row per ball, as its last correction left it."""
     return latest_versions(events.select(*BALL_COLUMNS), BALL_KEY, "event_id")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
+from inningscast.frames import local_table
 from inningscast.functions.names import named
 from inningscast.functions.numbers import bin_start, finite_or_null
 from inningscast.operators.columns import numeric_columns
 from inningscast.operators.sequences import number_rows
-from inningscast.sources.tables import local_table
 
 # 2**14 buckets give a standard error below 1% for 16 KiB per sketch.
 SKETCH_BITS = 14

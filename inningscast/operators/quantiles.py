@@ -1,10 +1,10 @@
-"""Exact quantiles of integers, read off their frequency tables.
+"""Quantiles: estimated by sketches, or read exactly off the frequency tables of integers.
 
 Counting equal values first shrinks a group of any size before the shuffle, and no task ever holds
 a group's rows, as the buffer of Spark's exact ``percentile`` would.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from inningscast.operators.sequences import sequence_totals
 from inningscast.workspace import cut_lineage
 
+# Estimated quantiles are off by at most one part in this many of the group's rows.
+QUANTILE_ACCURACY = 1000
+
+
+def estimated_quantiles(column: str, shares: Mapping[str, float]) -> list[Column]:
+    """One named aggregate for each of ``shares``, all from the same sketch of bounded size."""
+    estimates = F.percentile_approx(column, list(shares.values()), QUANTILE_ACCURACY)
+    return [estimates[index].alias(name) for index, name in enumerate(shares)]
+
 
 def cumulate(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare a table of ``(*keys, value, frequency)`` for the aggregates of this module.
+    """Prepare a table of ``(*keys, value, frequency)`` for the exact aggregates below.
 
     This adds ``at_or_below``, the rows of the group up to each value, and ``group_size``.
     """

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from inningscast.functions.json_text import has_member, member_value, object_members, parse_marked
 from inningscast.functions.logic import all_of
 from inningscast.operators.joins import join_lookup, measure
-from inningscast.rules import REQUEST_DEFAULTS, REQUEST_TO_DELIVERY
+from inningscast.rules import OK, REQUEST_DEFAULTS, REQUEST_TO_DELIVERY
 
 logger = logging.getLogger(__name__)
 
-OK = "ok"
-
 Defaults = Mapping[str, str | float | int]
 
 

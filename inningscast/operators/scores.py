@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from inningscast.functions.dates import season_of
 from inningscast.functions.overs import over_number, within_innings
-from inningscast.operators.feed import latest_versions
 from inningscast.operators.profiling import by_each_dimension
-from inningscast.operators.quantiles import cumulate, interpolated_quantile
+from inningscast.operators.quantiles import cumulate, estimated_quantiles, interpolated_quantile
+from inningscast.operators.versions import latest_versions
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# Estimated quantiles are off by at most one part in this many of the group's rows.
-QUANTILE_ACCURACY = 1000
-
 
 def innings_outcomes(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per innings: ``total`` and ``columns`` from its last archived row that has a total.
@@ -110,12 +107,8 @@ def par_scores(usable: DataFrame) -> DataFrame:
 def estimated_run_quartiles(deliveries: DataFrame) -> DataFrame:
     """Quartiles of the score at each venue and over, from sketches of bounded size."""
     known = F.col("venue").isNotNull() & F.col("runs").isNotNull()
-    estimates = F.percentile_approx("runs", list(QUARTILES.values()), QUANTILE_ACCURACY)
     return (
         deliveries.where(known & within_innings(F.col("overs")))
         .groupBy("venue", over_number(F.col("overs")).cast("int").alias("over_no"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUARTILES)),
-        )
+        .agg(F.count("*").alias("row_count"), *estimated_quantiles("runs", QUARTILES))
     )

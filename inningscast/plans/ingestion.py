@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningscast.operators.archive import merge_report, replace_innings
-from inningscast.operators.csv_records import (
-    OK,
-    QUARANTINE_COLUMNS,
-    parse_records,
-    with_layouts,
-)
+from inningscast.operators.columns import select_columns
+from inningscast.operators.csv_records import QUARANTINE_COLUMNS, parse_records, with_layouts
+from inningscast.rules import OK
+from inningscast.schemas import DELIVERY_COLUMNS, DELIVERY_SCHEMA
 from inningscast.sources.commits import Commits
 from inningscast.sources.csv_files import number_lines, read_text, steady_splits
-from inningscast.sources.schemas import DELIVERY_COLUMNS, DELIVERY_SCHEMA
 from inningscast.sources.sinks import OUTCOME, Screen, Screened
 
 _RECORDS = Screen(("file_id", "line_no", *DELIVERY_COLUMNS), QUARANTINE_COLUMNS)
-_RECORD_SCHEMA = (
-    f"file_id bigint, line_no int, {DELIVERY_SCHEMA}, file string, line_text string, "
-    f"status string, {OUTCOME} string"
+
+_INTAKE = Screen((*DELIVERY_COLUMNS, "merge_no", "file_id"), QUARANTINE_COLUMNS)
+_ARCHIVE_SCHEMA = f"{DELIVERY_SCHEMA}, merge_no int, file_id bigint"
+_INTAKE_SCHEMA = (
+    f"{_ARCHIVE_SCHEMA}, file string, line_no int, line_text string, status string, "
+    f"{OUTCOME} string"
 )
-_ARCHIVE_SCHEMA = f"{DELIVERY_SCHEMA}, file_id bigint"
 
 
 def ingest_csv(
@@ -39,47 +38,58 @@ def ingest_csv(
 
 
 class Archive:
-    """A versioned table of deliveries that CSV exports add innings to and reissue innings of.
+    """A table of deliveries that CSV exports add innings to and reissue innings of.
 
-    A merge writes the next version beside the current one, and readers move to it only when it is
-    complete. One that stops half-way changes nothing and can be run again.
+    A merge takes effect in one step, when its parsed lines are committed under ``intake``. Readers
+    apply those to the last full copy of the table under ``snapshots``. So a merge that stops at any
+    point has happened whole or not at all, and running it again does no harm.
     """
 
-    def __init__(self, folder: str, initial: DataFrame) -> None:
-        """Open the archive in ``folder``, which holds ``initial`` until its first merge."""
-        self._initial = initial
-        self._versions = Commits(initial.sparkSession, f"{folder}/versions")
-        self._intake = Commits(initial.sparkSession, f"{folder}/intake")
+    def __init__(self, folder: str, initial: DataFrame, snapshot_every: int = 10) -> None:
+        """Open the archive in ``folder``, which holds ``initial`` until its first merge.
+
+        That merge writes a full copy, and then one in ``snapshot_every`` does. The others write
+        only what came in.
+        """
+        self._spark = initial.sparkSession
+        self._initial = select_columns(initial, DELIVERY_COLUMNS)
+        self._snapshot_every = snapshot_every
+        self._snapshots = Commits(self._spark, f"{folder}/snapshots")
+        self._intake = Commits(self._spark, f"{folder}/intake")
 
     def deliveries(self) -> DataFrame:
-        """The rows of the current version."""
-        merged = self._versions.latest() is not None
-        rows = self._versions.read_latest(_ARCHIVE_SCHEMA) if merged else self._initial
-        return rows.select(*DELIVERY_COLUMNS)
+        """The rows after all merges so far."""
+        return self._current().select(*DELIVERY_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The lines that the last merge set aside: malformed ones and those without a ``mid``."""
-        return self._last_intake().quarantined
+        return _INTAKE.split(self._intake.read_latest(_INTAKE_SCHEMA)).quarantined
 
     def merge_folder(self, csv_folder: str, line_ending: str | None = None) -> DataFrame:
         """Merge the exports under ``csv_folder``, and report what became of each innings."""
-        spark = self._initial.sparkSession
-        with steady_splits(spark):
-            return self._merge(number_lines(read_text(spark, csv_folder, line_ending)))
+        with steady_splits(self._spark):
+            return self._merge(number_lines(read_text(self._spark, csv_folder, line_ending)))
 
     def merge_lines(self, lines: DataFrame) -> DataFrame:
         """Like :meth:`merge_folder`, for a table of ``(file_id, line_no, line_text)``."""
         return self._merge(with_layouts(lines).withColumn("file", F.lit(None).cast("string")))
 
     def _merge(self, lines: DataFrame) -> DataFrame:
+        before, merge_no = self._current(), self._intake.next_number()
         is_ok = F.col("status") == OK
         status = F.when(is_ok & F.col("mid").isNull(), "no_mid").otherwise(F.col("status"))
-        records = parse_records(lines).withColumn("status", status)
-        self._intake.append(_RECORDS.route(records, is_ok), [OUTCOME])
-
-        before = self.deliveries()
-        self._versions.append(replace_innings(before, self._last_intake().accepted))
-        return merge_report(before, self._versions.read_latest(_ARCHIVE_SCHEMA))
-
-    def _last_intake(self) -> Screened:
-        return _RECORDS.split(self._intake.read_latest(_RECORD_SCHEMA))
+        records = parse_records(lines).withColumns({"status": status, "merge_no": F.lit(merge_no)})
+        self._intake.write(merge_no, _INTAKE.route(records, is_ok), [OUTCOME])
+
+        last_snapshot = self._snapshots.latest()
+        if last_snapshot is None or merge_no - last_snapshot >= self._snapshot_every:
+            self._snapshots.write(merge_no, self._current())
+        return merge_report(before, self._current(), merge_no)
+
+    def _current(self) -> DataFrame:
+        pending = range(self._snapshots.next_number(), self._intake.next_number())
+        stored = self._snapshots.read_latest(_ARCHIVE_SCHEMA) if pending.start else self._initial
+        if not pending:
+            return stored
+        incoming = _INTAKE.split(self._intake.read(_INTAKE_SCHEMA, pending)).accepted
+        return replace_innings(stored, incoming)

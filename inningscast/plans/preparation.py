@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inningscast.frames import local_table
 from inningscast.models.features import FeatureSpace
 from inningscast.operators.cleaning import KEPT_COLUMNS, in_scope, parse_dates, usable_rows
 from inningscast.operators.columns import drop_columns, require_columns
@@ -19,7 +20,6 @@ from inningscast.operators.feed import (
 )
 from inningscast.rules import LABEL, TEST, TRAIN, UNUSED_COLUMNS, Rules
 from inningscast.sources.sinks import Screen, Screened, write_table
-from inningscast.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 

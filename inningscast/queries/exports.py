@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inningscast.operators.csv_records import OK, infer_types
+from inningscast.frames import on_all_cores
+from inningscast.operators.csv_records import infer_types
 from inningscast.plans.ingestion import Archive, ingest_csv
 from inningscast.plans.workflow import run_from_csv
 from inningscast.queries.inputs import Inputs
+from inningscast.rules import OK
+from inningscast.schemas import DELIVERY_COLUMNS
 from inningscast.sources.csv_files import LINE_ENDING, restore_files
-from inningscast.sources.schemas import DELIVERY_COLUMNS
-from inningscast.sources.tables import on_all_cores
 from inningscast.streaming.exports import ExportLoader
 from inningscast.workspace import new_folder
 

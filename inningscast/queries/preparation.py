@@ -20,7 +20,7 @@ from inningscast.rules import (
     TEAM_COLUMNS,
     Rules,
 )
-from inningscast.sources.schemas import DELIVERY_TYPES
+from inningscast.schemas import DELIVERY_TYPES
 from inningscast.sources.sinks import write_table
 from inningscast.workspace import new_folder
 

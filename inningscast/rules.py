@@ -20,6 +20,9 @@ LABEL = "total"
 TRAIN = "train"
 TEST = "test"
 
+# The status of a CSV line or a forecast call with no fault.
+OK = "ok"
+
 # The arguments of a forecast call, each with the value it takes when the caller omits it.
 REQUEST_DEFAULTS = {
     "batting_team": "Ashvarn Comets",

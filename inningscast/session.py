@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,8 +12,6 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MIN_TASK_ROWS = 10_000
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -49,12 +46,6 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(key)
 
 
-def rows_per_task(spark: SparkSession, row_count: int, most: int) -> int:
-    """A task size that gives every core work, is worth starting a task for, and fits ``most``."""
-    share = math.ceil(row_count / spark.sparkContext.defaultParallelism)
-    return min(max(share, MIN_TASK_ROWS), most)
-
-
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent jobs at once, so that one uses the cores that another leaves idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:

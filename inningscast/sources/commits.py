@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inningscast.sources.tables import local_table
+from inningscast.frames import local_table
 
 _MARKER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)_[0-9a-f]+)/_SUCCESS")
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -38,6 +38,10 @@ class Commits:
         """The highest finished number, if there is one."""
         return max(self.paths(), default=None)
 
+    def next_number(self) -> int:
+        """The number after the highest finished one; 0 at first."""
+        return max(self.paths(), default=-1) + 1
+
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Store ``rows`` under ``number`` unless that is finished; tell whether they were."""
         if self.paths([number]):
@@ -46,10 +50,6 @@ class Commits:
         writer.parquet(f"{self.folder}/commit={number}_{uuid.uuid4().hex}")
         return True
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store ``rows`` under the next free number."""
-        self.write(max(self.paths(), default=-1) + 1, rows, partition_by)
-
     def read(self, schema: str, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of the commits ``numbers``, which must be finished, or of all finished ones."""
         paths = self.paths(numbers)

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from inningscast.frames import rows_per_task
 from inningscast.functions.csv_text import header_layout
 from inningscast.functions.names import named
 from inningscast.operators.columns import require_columns
 from inningscast.operators.joins import join_lookup, measure
-from inningscast.session import default_settings, rows_per_task
-from inningscast.sources.schemas import CSV_HEADER
+from inningscast.schemas import CSV_HEADER
+from inningscast.session import default_settings
 from inningscast.sources.tables import file_stream
 
 MAX_PART_LINES = 500_000

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from inningscast.rules import MAX_TEAMS, Rules
-from inningscast.sources.schemas import TABLE_SCHEMAS
+from inningscast.schemas import TABLE_SCHEMAS
 
 # A stream works off a backlog in batches of this many input bytes per core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -42,15 +38,6 @@ class Tables:
         return Rules(allowed_teams(self.read("teams")))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table with fewer splits than there are cores, before costly work on each row.
-
-    A large table has splits enough, and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes files in batches of bounded size, however old they are.
 
@@ -68,10 +55,3 @@ def allowed_teams(register: DataFrame) -> tuple[str, ...]:
     if len(rows) > MAX_TEAMS:
         raise ValueError(f"The register allows more than {MAX_TEAMS} teams")
     return tuple(row.team for row in rows)
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few values, such as coefficients, into a table that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inningscast.operators.cleaning import KEPT_COLUMNS, in_scope
-from inningscast.operators.csv_records import OK, QUARANTINE_COLUMNS, check_dates, parse_records
-from inningscast.rules import Rules
+from inningscast.operators.csv_records import QUARANTINE_COLUMNS, check_dates, parse_records
+from inningscast.rules import OK, Rules
 from inningscast.sources.csv_files import number_lines, stream_text
 from inningscast.sources.sinks import OUTCOME, Screen, Screened
 from inningscast.streaming.runtime import StreamJob

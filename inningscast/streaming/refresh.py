@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from inningscast.frames import local_table
 from inningscast.models.features import FeatureSpace, NoTrainingRowsError
 from inningscast.models.linear import INTERCEPT, LinearModel
 from inningscast.models.moments import Moments, product_sums
 from inningscast.operators.cleaning import usable_rows
 from inningscast.rules import Rules
-from inningscast.sources.tables import local_table
 from inningscast.streaming.runtime import StreamJob
 
 _TERM_SCHEMA = "term string, coefficient double, rows_seen bigint"

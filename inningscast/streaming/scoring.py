@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inningscast.models.linear import LinearModel
 from inningscast.models.scoring import with_forecast
-from inningscast.operators.requests import OK, as_innings_states, bind_calls
-from inningscast.rules import Rules
+from inningscast.operators.requests import as_innings_states, bind_calls
+from inningscast.rules import OK, Rules
 from inningscast.sources.sinks import OUTCOME, Screen, Screened
 from inningscast.streaming.runtime import StreamJob, first_arrivals
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inningscast.operators.feed import latest_versions
 from inningscast.operators.joins import Measured, rows_with_keys
+from inningscast.operators.versions import latest_versions
 from inningscast.sources.commits import Commits
 
 BATCH = "batch_id"
@@ -51,8 +51,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        latest = self.commits.latest()
-        return self._current(-1 if latest is None else latest)
+        return self._current(self.commits.next_number() - 1)
 
     def lookup(self, wanted: Measured, batch_id: int) -> DataFrame:
         """The rows, as of ``batch_id``, whose leading key columns match a row of ``wanted``."""

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 
 from inningscast.rules import REQUEST_DEFAULTS
-from inningscast.sources.schemas import CSV_HEADER, DELIVERY_COLUMNS
+from inningscast.schemas import CSV_HEADER, DELIVERY_COLUMNS
 from tests.support import arrow_table
 
 ALLOWED = [

@@ -16,7 +16,7 @@ from inningscast.rules import (
     STATE_COLUMNS,
     TEAM_COLUMNS,
 )
-from inningscast.sources.schemas import CSV_HEADER, DELIVERY_TYPES
+from inningscast.schemas import CSV_HEADER, DELIVERY_TYPES
 from tests.support import read_records
 
 

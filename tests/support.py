@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from inningscast.sources.schemas import TABLE_SCHEMAS
+from inningscast.schemas import TABLE_SCHEMAS
 
 
 @contextmanager

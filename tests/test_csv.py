@@ -12,6 +12,7 @@ from inningscast.operators.cleaning import KEPT_COLUMNS
 from inningscast.operators.columns import MissingColumnsError
 from inningscast.plans.ingestion import Archive, ingest_csv
 from inningscast.queries import exports
+from inningscast.schemas import CSV_HEADER, DELIVERY_COLUMNS
 from inningscast.sources.csv_files import (
     LINE_ENDING,
     number_lines,
@@ -19,7 +20,6 @@ from inningscast.sources.csv_files import (
     restore_files,
     scan_csv,
 )
-from inningscast.sources.schemas import CSV_HEADER, DELIVERY_COLUMNS
 from inningscast.sources.tables import Tables
 from tests import brute_force
 from tests.support import assert_same_rows, frame, read_records, settings
@@ -147,28 +147,48 @@ def test_merge_replaces_innings_whole(spark, data_dir):
     assert_same_rows(exports.merge_csv_into_archive(spark, data_dir), expected)
 
 
-def test_a_stopped_merge_changes_nothing_and_a_repeated_one_is_harmless(spark, tmp_path):
+def small_archive(spark, folder):
     rows = [{"mid": 1, "runs": 1}, {"mid": 2, "runs": 2}, {"runs": 3}]
-    initial = frame(spark, "deliveries", rows)
-    (tmp_path / "csv").mkdir()
-    lines = [HEADER, line(2, 20), line(2, 20), line(4, 40), line("NA"), "broken"]
-    (tmp_path / "csv" / "1.csv").write_text("\n".join(lines))
-    archive = Archive(str(tmp_path / "archive"), initial)
+    return Archive(str(folder / "archive"), frame(spark, "deliveries", rows), snapshot_every=3)
 
-    archive.merge_folder(str(tmp_path / "csv"))
-    [marker] = tmp_path.glob("archive/versions/*/_SUCCESS")
-    marker.unlink()
-    assert_same_rows(archive.deliveries().select("mid", "runs"), [(1, 1), (2, 2), (None, 3)])
+
+def export(path, *lines):
+    path.write_text("\n".join([HEADER, *lines]))
+    return str(path)
+
+
+@pytest.mark.parametrize("unfinished", ["*", "snapshots"])
+def test_a_stopped_merge_is_whole_or_absent_and_can_be_repeated(spark, tmp_path, unfinished):
+    archive = small_archive(spark, tmp_path)
+    path = export(tmp_path / "1.csv", line(2, 20), line(2, 20), line(4, 40), line("NA"), "broken")
+    before, merged = [(1, 1), (2, 2), (None, 3)], [(1, 1), (2, 20), (2, 20), (4, 40), (None, 3)]
+
+    archive.merge_folder(path)
+    for marker in tmp_path.glob(f"archive/{unfinished}/*/_SUCCESS"):
+        marker.unlink()
+    after_the_stop = merged if unfinished == "snapshots" else before
+    assert_same_rows(archive.deliveries().select("mid", "runs"), after_the_stop)
 
     for _ in range(2):
-        archive.merge_folder(str(tmp_path / "csv"))
-        merged = [(1, 1), (2, 20), (2, 20), (4, 40), (None, 3)]
+        archive.merge_folder(path)
         assert_same_rows(archive.deliveries().select("mid", "runs"), merged)
     assert archive.deliveries().columns == list(DELIVERY_COLUMNS)
     refused = archive.quarantine().select("line_no", "status")
     assert_same_rows(refused, [(5, "no_mid"), (6, "bad_shape")])
 
 
+def test_most_merges_write_only_what_came_in(spark, tmp_path):
+    archive = small_archive(spark, tmp_path)
+    for merge_no in range(4):
+        file_id, new_mid = 9 - merge_no, 10 + merge_no
+        path = export(tmp_path / f"{file_id}.csv", line(2, merge_no), line(new_mid))
+        report = archive.merge_folder(path).select("mid", "action", "file_id", "runs_sum")
+        changed = [(2, "replaced", file_id, merge_no), (new_mid, "inserted", file_id, 50)]
+        kept = [(1, 1), (None, 3), *((mid, 50) for mid in range(10, new_mid))]
+        assert_same_rows(report, changed + [(mid, "kept", None, runs) for mid, runs in kept])
+    assert len(list(tmp_path.glob("archive/snapshots/*"))) == 2
+
+
 def test_the_whole_workflow_from_csv_files(spark, awkward_dir, tmp_path):
     teams, records = brute_force.allowed_teams(awkward_dir), brute_force.csv_records(awkward_dir)
     rows = brute_force.usable(records, teams)

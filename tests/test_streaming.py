@@ -12,8 +12,8 @@ from inningscast.models.linear import LinearModel, fit_linear
 from inningscast.operators.joins import measure
 from inningscast.queries import streams
 from inningscast.queries.inputs import Inputs
+from inningscast.schemas import CSV_HEADER
 from inningscast.sources.commits import Commits
-from inningscast.sources.schemas import CSV_HEADER
 from inningscast.sources.tables import Tables
 from inningscast.streaming.exports import ExportLoader
 from inningscast.streaming.feed import LiveForecaster

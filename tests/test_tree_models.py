@@ -62,6 +62,12 @@ def test_a_crowded_node_that_is_not_split_becomes_a_leaf(spark, max_depth, node_
     assert_same_rows(tree.transform(rows).select("total", "prediction").distinct(), expected)
 
 
+def test_values_closer_than_the_bins_of_the_crown_are_parted_in_the_branches(spark):
+    rows = spark.range(2000).selectExpr("5 + id / 10000 AS overs", "id AS total")
+    tree = fit_tree(rows, FeatureSpace((), (), ("overs",)), task_rows=600)
+    assert tree.transform(rows).where("prediction != total").isEmpty()
+
+
 def test_tuning_measures_the_tree_of_each_depth(spark, awkward_dir):
     teams, train, _ = brute_force.split(awkward_dir)
     sides = train[train.season < 2016], train[train.season == 2016]
