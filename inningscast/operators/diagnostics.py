@@ -137,16 +137,8 @@ def forecast_swings(predicted: DataFrame) -> DataFrame:
         predicted.where(F.col("mid").isNotNull()),
         keys=["mid"],
         order=["overs", "row_id"],
-        value=F.col("prediction"),
-        step=lambda before, now: F.abs(now - before),
+        values=["prediction"],
+        step=lambda before, now: F.abs(now["prediction"] - before["prediction"]),
         combine=F.max,
     )
-    return series.withColumnsRenamed(
-        {
-            "first": "first_prediction",
-            "last": "last_prediction",
-            "least": "min_prediction",
-            "greatest": "max_prediction",
-            "steps": "largest_step",
-        }
-    )
+    return series.withColumnRenamed("steps", "largest_step")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inningscast.functions.dates import parse_day, season_of
 from inningscast.functions.numbers import is_finite
 from inningscast.operators.cleaning import in_scope, is_complete, side_of
-from inningscast.operators.sequences import summarise_series
+from inningscast.operators.sequences import Values, summarise_series
 from inningscast.rules import TEAM_COLUMNS, Rules
 from inningscast.workspace import cut_lineage
 
@@ -106,14 +106,14 @@ def innings_consistency(deliveries: DataFrame) -> DataFrame:
 def _falls(rows: DataFrame) -> DataFrame:
     """How often the runs or the wickets of each innings go down from one ball to the next."""
 
-    def fell(before: Column, now: Column) -> Column:
+    def fell(before: Values, now: Values) -> Column:
         return ((now["runs"] < before["runs"]) | (now["wickets"] < before["wickets"])).cast("int")
 
     series = summarise_series(
         rows.where(is_finite(F.col("overs"))).dropna(subset=["runs", "wickets"]),
         keys=["mid"],
         order=["overs", "runs", "wickets", "row_id"],
-        value=F.struct("runs", "wickets"),
+        values=["runs", "wickets"],
         step=fell,
         combine=F.sum,
     )

@@ -18,6 +18,8 @@ from inningscast.workspace import cut_lineage
 BLOCK = "block"
 BLOCK_SIZE = 4096
 
+Values = Mapping[str, Column]
+
 
 def block_of(position: str) -> Column:
     """The block of a position. Positions are unique in a group, which bounds a block's rows."""
@@ -138,54 +140,56 @@ def summarise_series(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: Column,
-    step: Callable[[Column, Column], Column],
+    values: Sequence[str],
+    step: Callable[[Values, Values], Column],
     combine: Callable[[Column], Column],
 ) -> DataFrame:
-    """Describe the series that ``value`` forms in each group, when sorted by ``order``.
+    """Describe the series that non-null ``values`` form in each group, when sorted by ``order``.
 
-    The result has ``row_count``, the ``first``, ``last``, ``least`` and ``greatest`` value, and
-    ``steps``: the aggregate ``combine``, such as ``sum`` or ``max``, of ``step(previous, current)``
-    over all pairs of neighbours. ``steps`` is null for a group of one row.
+    The result has ``row_count``; ``first_<value>``, ``last_<value>``, ``min_<value>`` and
+    ``max_<value>``; and ``steps``, the aggregate ``combine``, such as ``sum`` or ``max``, of
+    ``step(previous, current)`` over all neighbours. ``step`` must be null if ``previous`` is.
 
     ``order`` must be unique in a group. Range partitioning then cuts even the largest group into
     even slices, and only the steps across the cuts are left for the final merge.
     """
     sliced = (
-        rows.select(*keys, *order, value.alias("value"))
+        rows.select(*dict.fromkeys([*keys, *order, *values]))
         .repartitionByRange(*keys, *order)
         .withColumn("slice", F.spark_partition_id())
     )
-
-    def step_from(previous: Column, current: Column) -> Column:
-        return F.when(previous.isNotNull(), step(previous, current))
-
     in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    inside = step(
+        {name: F.lag(name).over(in_slice) for name in values},
+        {name: F.col(name) for name in values},
+    )
     slices = (
-        sliced.withColumn("previous", F.lag("value").over(in_slice))
-        .withColumn("place", F.row_number().over(in_slice))
+        sliced.withColumns({"step": inside, "place": F.row_number().over(in_slice)})
         .groupBy(*keys, "slice")
         .agg(
             F.count("*").alias("row_count"),
-            F.min_by("value", "place").alias("first"),
-            F.max_by("value", "place").alias("last"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            combine(step_from(F.col("previous"), F.col("value"))).alias("steps"),
+            *(F.min_by(name, "place").alias(f"first_{name}") for name in values),
+            *(F.max_by(name, "place").alias(f"last_{name}") for name in values),
+            *(F.min(name).alias(f"min_{name}") for name in values),
+            *(F.max(name).alias(f"max_{name}") for name in values),
+            combine(F.col("step")).alias("inside"),
         )
     )
     in_group = Window.partitionBy(*keys).orderBy("slice")
-    inside_and_across = F.array("steps", step_from(F.col("previous"), F.col("first")))
+    across = step(
+        {name: F.lag(f"last_{name}").over(in_group) for name in values},
+        {name: F.col(f"first_{name}") for name in values},
+    )
     return (
-        slices.withColumn("previous", F.lag("last").over(in_group))
-        .select("*", F.posexplode(inside_and_across).alias("across", "step"))
+        slices.withColumn("across", across)
+        .select("*", F.posexplode(F.array("inside", "across")).alias("copy", "step"))
         .groupBy(*keys)
         .agg(
-            F.sum(F.when(F.col("across") == 0, F.col("row_count"))).alias("row_count"),
-            F.min_by("first", "slice").alias("first"),
-            F.max_by("last", "slice").alias("last"),
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
+            F.sum(F.when(F.col("copy") == 0, F.col("row_count"))).alias("row_count"),
+            *(F.min_by(f"first_{name}", "slice").alias(f"first_{name}") for name in values),
+            *(F.max_by(f"last_{name}", "slice").alias(f"last_{name}") for name in values),
+            *(F.min(f"min_{name}").alias(f"min_{name}") for name in values),
+            *(F.max(f"max_{name}").alias(f"max_{name}") for name in values),
             combine(F.col("step")).alias("steps"),
         )
     )

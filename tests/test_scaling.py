@@ -43,7 +43,9 @@ def test_totals_along_a_huge_group_equal_those_of_one_window(spark, stride):
 @pytest.mark.usefixtures("all_partitions")
 def test_steps_across_the_slices_of_a_huge_group_count(spark):
     rows = spark.range(9000).selectExpr("if(id < 8990, -1, id) AS key", "id", "hash(id) % 99 AS n")
-    series = summarise_series(rows, ["key"], ["id"], F.col("n"), lambda a, b: F.abs(b - a), F.sum)
+    series = summarise_series(
+        rows, ["key"], ["id"], ["n"], lambda before, now: F.abs(now["n"] - before["n"]), F.sum
+    )
     step = F.abs(F.col("n") - F.lag("n").over(Window.partitionBy("key").orderBy("id")))
     ends = F.min_by("n", "id"), F.max_by("n", "id"), F.min("n"), F.max("n")
     plain = rows.withColumn("step", step).groupBy("key").agg(F.count("*"), *ends, F.sum("step"))

@@ -18,7 +18,7 @@ from inningscast.queries import forecasts, training
 from inningscast.queries.inputs import Inputs
 from tests import brute_force
 from tests.brute_force import design, least_squares, predict, regression_tree, rmse
-from tests.support import assert_same_rows, read_records
+from tests.support import assert_same_rows, executed_plan, read_records
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,7 @@ def test_a_tree_too_large_to_broadcast_predicts_the_same(inputs, tree_prediction
     tree = fit_tree(inputs.split.train, inputs.space, task_rows=500)
     predicted = tree.with_leaves(inputs.usable, task_rows=100)
     assert_same_rows(predicted.select("row_id", "leaf_value"), tree_predictions)
+    assert "NestedLoop" not in executed_plan(predicted)
 
 
 @pytest.mark.parametrize(("max_depth", "node_count"), [(0, 1), (1, 3), (30, 3)])
@@ -62,6 +63,12 @@ def test_a_crowded_node_that_is_not_split_becomes_a_leaf(spark, max_depth, node_
     assert_same_rows(tree.transform(rows).select("total", "prediction").distinct(), expected)
 
 
+def test_a_lopsided_crown_is_followed_to_its_end(spark):
+    rows = spark.range(18).selectExpr("id AS runs", "int(pow(3, id)) AS total")
+    tree = fit_tree(rows, FeatureSpace((), (), ("runs",)), task_rows=2)
+    assert tree.transform(rows).where("prediction != total").isEmpty()
+
+
 def test_values_closer_than_the_bins_of_the_crown_are_parted_in_the_branches(spark):
     rows = spark.range(2000).selectExpr("5 + id / 10000 AS overs", "id AS total")
     tree = fit_tree(rows, FeatureSpace((), (), ("overs",)), task_rows=600)
