@@ -104,6 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list below")
     query.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
+    query.add_argument("--output", metavar="PATH", help="where a job writes, and a stream resumes")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
@@ -193,5 +194,9 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a named report or job on a folder of tables."""
-    result = all_queries()[arguments.name](spark, arguments.data)
+    query = all_queries()[arguments.name]
+    options = {"output": arguments.output} if arguments.output else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.name} takes no --output; use --save to store its result")
+    result = query(spark, arguments.data, **options)
     return write_table(result, arguments.save) if arguments.save else result

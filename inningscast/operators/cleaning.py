@@ -104,39 +104,31 @@ def temporal_split(deliveries: DataFrame, rules: Rules) -> Split:
 def stage_audit(deliveries: DataFrame, rules: Rules) -> DataFrame:
     """The shape of the table after each preparation stage, all counted in one scan."""
     require_columns(deliveries, DELIVERY_COLUMNS)
-    # How many of the successive filters a row passes; the last of them is the season cutoff.
-    filters = [
-        between_allowed_teams(rules.teams),
-        past_warmup(rules.warmup_overs),
-        has_real_date(),
-        is_complete(),
-        up_to_season(F.col("match_date"), rules.last_training_season),
-    ]
-    passed = F.lit(len(filters))
-    for earlier, condition in reversed(list(enumerate(filters))):
-        passed = F.when(condition, passed).otherwise(earlier)
-
-    kept = len(KEPT_COLUMNS)
+    early = up_to_season(F.col("match_date"), rules.last_training_season)
+    reached = (
+        deliveries.withColumns({"loaded": F.lit(True), "pruned": F.lit(True)})
+        .withColumn("teams", between_allowed_teams(rules.teams))
+        .withColumn("warmup", F.col("teams") & past_warmup(rules.warmup_overs))
+        .withColumn("dated", F.col("warmup") & has_real_date())
+        .withColumn("complete", F.col("dated") & is_complete())
+        .withColumn("encoded", F.col("complete"))
+        .withColumns({TRAIN: F.col("encoded") & early, TEST: F.col("encoded") & ~early})
+    )
     features = len(TEAM_COLUMNS) * len(rules.teams) + len(STATE_COLUMNS)
-    stages = [
-        ("loaded", "passed >= 0", len(DELIVERY_COLUMNS)),
-        ("pruned", "passed >= 0", kept),
-        ("teams", "passed >= 1", kept),
-        ("warmup", "passed >= 2", kept),
-        ("dated", "passed >= 3", kept),
-        ("complete", "passed >= 4", kept),
-        ("encoded", "passed >= 4", features + len(["match_date", LABEL])),
-        (TRAIN, "passed = 5", features),
-        (TEST, "passed = 4", features),
-    ]
+    widths = {
+        "loaded": len(DELIVERY_COLUMNS),
+        **dict.fromkeys(["pruned", "teams", "warmup", "dated", "complete"], len(KEPT_COLUMNS)),
+        "encoded": features + len(["match_date", LABEL]),
+        TRAIN: features,
+        TEST: features,
+    }
     shapes = [
         F.struct(
             F.lit(stage).alias("stage"),
             F.lit(number).alias("stage_no"),
-            F.count_if(F.expr(reached)).alias("row_count"),
+            F.count_if(stage).alias("row_count"),
             F.lit(width).alias("column_count"),
         )
-        for number, (stage, reached, width) in enumerate(stages, start=1)
+        for number, (stage, width) in enumerate(widths.items(), start=1)
     ]
-    counted = deliveries.select(passed.alias("passed")).agg(F.array(*shapes).alias("shapes"))
-    return counted.select(F.inline("shapes"))
+    return reached.agg(F.array(*shapes).alias("shapes")).select(F.inline("shapes"))

@@ -111,6 +111,8 @@ def learned_bands(predicted: DataFrame, coverage: Fraction = Fraction(4, 5)) ->
 def worst_innings(predicted: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` innings with the highest mean absolute error, numbered by ``place``."""
     miss = F.abs(error())
+    # Rounding keeps the order of summation from deciding between innings with equal errors.
+    worst_first = -F.round("mae", 10)
     worst = (
         predicted.where(F.col("mid").isNotNull())
         .groupBy("mid")
@@ -119,10 +121,10 @@ def worst_innings(predicted: DataFrame, count: int = 20) -> DataFrame:
             F.avg(miss).alias("mae"),
             F.max(miss).alias("max_error"),
         )
-        .orderBy(F.desc("mae"), "mid")
+        .orderBy(worst_first, "mid")
         .limit(count)
     )
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("mae")).alias("key"), *worst.columns)))
+    ranked = F.sort_array(F.collect_list(F.struct(worst_first.alias("key"), *worst.columns)))
     return (
         worst.agg(ranked.alias("ranked"))
         .select(F.posexplode("ranked").alias("index", "innings"))

@@ -14,6 +14,7 @@ from inningscast.operators.sequences import number_rows
 
 # 2**14 buckets give a standard error below 1% for 16 KiB per sketch.
 SKETCH_BITS = 14
+_MERGE_LANES = 256
 
 _VALUE_SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
 
@@ -154,9 +155,18 @@ def level_growth(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFr
             F.hll_sketch_agg(named(name), SKETCH_BITS).alias("sketch"),
         )
 
-    sketches = hashed.groupBy(period).agg(F.array(*map(sketched, columns)).alias("sketches"))
+    # Every task makes sketches. They are merged in lanes first, so that no one task merges all.
+    lane = F.spark_partition_id() % _MERGE_LANES
+    sketches = (
+        hashed.withColumn("_lane", lane)
+        .groupBy(period, "_lane")
+        .agg(F.array(*map(sketched, columns)).alias("sketches"))
+        .select(period, F.inline("sketches"))
+        .groupBy(period, "column_name")
+        .agg(F.sum("value_count").alias("value_count"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("column_name").orderBy(period))
-    return sketches.select(period, F.inline("sketches")).select(
+    return sketches.select(
         period,
         "column_name",
         "value_count",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from inningscast.functions.json_text import has_member, member_value, object_members, parse_marked
 from inningscast.functions.logic import all_of
+from inningscast.operators.columns import computed_once
 from inningscast.operators.joins import join_lookup, measure
 from inningscast.rules import OK, REQUEST_DEFAULTS, REQUEST_TO_DELIVERY
 
@@ -55,18 +56,14 @@ def bind_calls(messages: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> Da
         .when(all_of(F.col(name).isNotNull() for name in defaults), OK)
         .otherwise("bad_value")
     )
-    accepted = F.col("status") == OK
-    return (
+    checked = (
         messages.withColumn("parsed", parse_marked(F.col("payload")))
         .withColumn("members", object_members(F.col("parsed")))
         .withColumns(arguments)
         .withColumn("status", status)
-        .select(
-            *messages.columns,
-            "status",
-            *(F.when(accepted, F.col(name)).alias(name) for name in defaults),
-        )
     )
+    if_accepted = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in defaults]
+    return computed_once(checked.select(*messages.columns, "status", *if_accepted))
 
 
 def outside_training_range(

@@ -1,9 +1,9 @@
 """Folders of CSV exports.
 
-Every file starts with its own header. Its ``file_id`` is the last number in its name, and a
-higher one means a newer export. A large export may instead come in parts, as
-``file_id=7/line_offset=500000/<any name>``: each part repeats the header, and ``line_offset`` is
-added to the line numbers inside it.
+Every file starts with its own header. The digits in its name, such as a serial number or a date,
+make its ``file_id``. A higher one means a newer export, and files that share one count as a single
+export. A large export may also come as ``file_id=7/line_offset=500000/<any name>``: each such part
+repeats the header, and ``line_offset`` is added to the line numbers inside it.
 """
 
 from __future__ import annotations
@@ -164,14 +164,15 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
 
 def _file_id() -> Column:
     """A file's number. One without a number gets a negative id, older than any numbered file."""
+    stem = F.regexp_extract("file", r"/([^/.]*)[^/]*$", 1)
+    # The path is a URI, so the digits of an escape such as %20 are not part of the name.
+    digits = F.regexp_replace(stem, "%..|[^0-9]", "")
     return F.coalesce(
         _number_in_path(r"/file_id=(-?[0-9]+)/"),
-        _number_in_path(r"([0-9]+)[^0-9/]*$"),
+        digits.try_cast("bigint"),
         -1 - F.shiftrightunsigned(F.xxhash64("file"), 1),
     )
 
 
 def _number_in_path(pattern: str) -> Column:
-    """The number that ``pattern`` captures, not counting the digits of escapes such as ``%20``."""
-    path = F.regexp_replace("file", "%[0-9A-F]{2}", "_")
-    return F.regexp_extract(path, pattern, 1).try_cast("bigint")
+    return F.regexp_extract("file", pattern, 1).try_cast("bigint")

@@ -68,14 +68,15 @@ def test_ordinary_files_load_whatever_their_ending_or_compression(spark, tmp_pat
     folder = tmp_path / "drop 9"
     folder.mkdir()
     (folder / "export-3.csv").write_text(f"\ufeff{HEADER}\r\n{line(1)}\r\n\r\nbroken\r\n")
-    (folder / "export 12.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line(2)}".encode()))
+    compressed = gzip.compress(f"{HEADER}\n{line(2)}".encode())
+    (folder / "export 2019-04-01.csv.gz").write_bytes(compressed)
     (folder / "all matches.csv").write_text(f"{HEADER}\n{line(3)}\n")
     (folder / "empty-4.csv").write_text("")
 
     loaded = ingest_csv(spark, str(folder), str(tmp_path / "out"))
 
     file_of = dict(loaded.accepted.select("mid", "file_id").collect())
-    assert (file_of[1], file_of[2], file_of[3] < 0) == (3, 12, True)
+    assert (file_of[1], file_of[2], file_of[3] < 0) == (3, 20190401, True)
     [refused] = loaded.quarantined.collect()
     assert refused.file.endswith("export-3.csv")
     assert (refused.line_no, refused.line_text, refused.status) == (4, "broken", "bad_shape")

@@ -118,6 +118,14 @@ def test_a_query_runs_by_name(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 9
 
 
+def test_only_a_query_that_writes_takes_an_output_folder(spark, tiny_dir, tmp_path):
+    options = ["--data", tiny_dir, "--output", str(tmp_path)]
+    main(["query", "stream_ball_upsert", *options])
+    assert (tmp_path / "checkpoint").is_dir()
+    with pytest.raises(SystemExit, match="takes no --output"):
+        main(["query", "stage_audit", *options])
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

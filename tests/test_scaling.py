@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from inningscast.operators.csv_records import parse_records, with_layouts
 from inningscast.operators.joins import BROADCAST_SETTING, join_lookup, measure
+from inningscast.operators.requests import bind_calls
 from inningscast.operators.sequences import number_rows, sequence_totals, summarise_series
-from inningscast.queries import evaluation, forecasts
+from inningscast.queries import evaluation
 from inningscast.queries.inputs import Inputs
 from tests.support import assert_same_rows, executed_plan, settings
 
@@ -95,5 +97,11 @@ def test_linear_scoring_needs_neither_a_shuffle_nor_python(spark, tiny_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_a_payload_is_parsed_once(spark, tiny_dir):
-    assert executed_plan(forecasts.bind_request_defaults(spark, tiny_dir)).count("from_json") == 1
+def test_text_is_parsed_once_even_under_a_filter(spark, tiny_dir):
+    inputs = Inputs(spark, tiny_dir)
+    parsed = {
+        "from_json": bind_calls(inputs.read("request_messages")),
+        "regexp_extract_all": parse_records(with_layouts(inputs.read("delivery_lines"))),
+    }
+    for function, rows in parsed.items():
+        assert executed_plan(rows.where("status = 'ok'")).count(function) == 1

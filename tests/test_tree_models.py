@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from inningscast.models.boosting import fit_adaboost
+from inningscast.models.context import fit_context
 from inningscast.models.features import FeatureSpace
 from inningscast.models.forest import fit_forest
 from inningscast.models.scoring import predict_requests
@@ -156,6 +157,14 @@ def test_saved_models_predict_exactly_as_before(spark, inputs, tmp_path):
         load_models(spark, folder, ["lasso"])
 
 
+def test_a_saved_context_model_predicts_exactly_as_before(spark, inputs, tmp_path):
+    model = fit_context(inputs.split.train, inputs.space, max_sweeps=1)
+    save_models(spark, {"context": model}, str(tmp_path))
+    loaded = load_models(spark, str(tmp_path))["context"]
+    before = model.transform(inputs.split.test).collect()
+    assert_same_rows(loaded.transform(inputs.split.test), before, tolerance=0)
+
+
 def test_requests_are_scored_from_stored_models(spark, awkward_dir):
     teams, train, _ = brute_force.split(awkward_dir)
     x, y = design(train, teams), train.total.to_numpy()
