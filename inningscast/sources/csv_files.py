@@ -97,29 +97,28 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
         # Parts are hashed to tasks, and several to a task even out the load.
         lines_per_part = rows_per_task(lines.sparkSession, lines.count() // 4, MAX_PART_LINES)
     line_no = F.col("line_no").cast("bigint")
-    headers = lines.where(line_no == 1).select("file_id", F.col("line_text").alias("header"))
     offset = F.floor((line_no - 2) / lines_per_part) * lines_per_part
-    part = Window.partitionBy("file_id", "line_offset").orderBy("line_no")
-    previous = F.lag(line_no).over(part)
+    placed = lines.withColumn("line_offset", F.when(line_no == 1, 0).otherwise(offset))
+    part = ["file_id", "line_offset"]
 
-    def endings(count: Column) -> Column:
-        return F.repeat(F.lit(LINE_ENDING), count.cast("int"))
-
-    lead_in = (
-        F.when(line_no == 1, "")
-        .when(previous.isNotNull(), endings(line_no - previous - 1))
-        .otherwise(F.concat_ws("", "header", endings(line_no - F.col("line_offset") - 1)))
+    headers = measure(lines.where(line_no == 1).select("file_id", "line_text"))
+    openings = join_lookup(placed.select(*part).distinct(), headers, ["file_id"]).selectExpr(
+        *part, "1 AS place", "coalesce(line_text, '') AS line_text"
+    )
+    data = placed.where(line_no != 1).selectExpr(
+        *part, "int(line_no - line_offset) AS place", "line_text"
     )
-    whole_line = F.when(
+    previous = F.lag("place", default=0).over(Window.partitionBy(*part).orderBy("place"))
+    blanks = F.repeat(F.lit(LINE_ENDING), F.col("place") - previous - 1)
+    text = F.when(
         F.col("line_text").contains(LINE_ENDING), F.raise_error("A line holds a line ending")
     ).otherwise(F.col("line_text"))
     (
-        join_lookup(lines, measure(headers), ["file_id"])
-        .withColumn("line_offset", F.when(line_no == 1, 0).otherwise(offset))
-        .withColumn("value", F.concat(lead_in, whole_line))
-        .sortWithinPartitions("file_id", "line_offset", "line_no")
-        .select("file_id", "line_offset", "value")
-        .write.partitionBy("file_id", "line_offset")
+        openings.union(data)
+        .withColumn("value", F.concat(blanks, text))
+        .sortWithinPartitions(*part, "place")
+        .select(*part, "value")
+        .write.partitionBy(*part)
         .text(folder, lineSep=LINE_ENDING)
     )
 
