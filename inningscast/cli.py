@@ -23,7 +23,7 @@ from inningscast.queries.catalog import all_queries
 from inningscast.rules import Rules
 from inningscast.session import build_session
 from inningscast.sources.csv_files import scan_csv
-from inningscast.sources.sinks import Screened, write_table
+from inningscast.sources.sinks import Screened, read_accepted, write_table
 from inningscast.sources.tables import allowed_teams
 from inningscast.streaming.exports import ExportLoader
 
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("inningscast").setLevel(logging.INFO)
     try:
         arguments.command(build_session(), arguments).show(arguments.show, truncate=40)
-    except (MissingColumnsError, NoTrainingRowsError) as error:
+    except (MissingColumnsError, NoTrainingRowsError, OverflowError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     except PySparkException as error:
         if error.getCondition() not in _USER_ERRORS:
@@ -140,7 +140,10 @@ def _rules(spark: SparkSession, arguments: argparse.Namespace) -> Rules:
 
 
 def _requests(spark: SparkSession, path: str) -> DataFrame:
-    return scan_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path)
+    # As numbers, the ids 01 and 1 would be the same request.
+    return scan_csv(spark, path, infer_types=False)
 
 
 def _accepted(result: Screened) -> DataFrame:
@@ -161,7 +164,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Merge CSV exports into an archive that started out as the given deliveries."""
-    archive = Archive(arguments.archive, spark.read.parquet(arguments.deliveries))
+    archive = Archive(arguments.archive, read_accepted(spark, arguments.deliveries))
     return archive.merge_folder(arguments.csv)
 
 
@@ -174,13 +177,13 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Clean a table of deliveries."""
-    deliveries, rules = spark.read.parquet(arguments.deliveries), _rules(spark, arguments)
+    deliveries, rules = read_accepted(spark, arguments.deliveries), _rules(spark, arguments)
     return _accepted(clean_archive(deliveries, rules, arguments.output, arguments.strict))
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Fit, compare and save the four models."""
-    deliveries, rules = spark.read.parquet(arguments.deliveries), _rules(spark, arguments)
+    deliveries, rules = read_accepted(spark, arguments.deliveries), _rules(spark, arguments)
     split = temporal_split(deliveries, rules)
     return train_and_compare(split, rules, arguments.output, arguments.forest_depth)
 

@@ -1,5 +1,7 @@
 """Match days and seasons."""
 
+from datetime import MAXYEAR
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,4 +28,4 @@ def up_to_season(day: Column, season: int) -> Column:
     Text days start with a four-digit year and so sort by it. Unlike a test on ``year(day)``,
     this comparison lets a Parquet scan skip the other seasons.
     """
-    return day < f"{season + 1:04d}"
+    return day < f"{season + 1:04d}" if season < MAXYEAR else day.isNotNull()

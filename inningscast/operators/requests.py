@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inningscast.functions.json_text import has_member, member_value, object_members, parse_marked
 from inningscast.functions.logic import all_of
-from inningscast.operators.columns import computed_once
+from inningscast.operators.columns import computed_once, require_columns
 from inningscast.operators.joins import join_lookup, measure
 from inningscast.rules import OK, REQUEST_DEFAULTS, REQUEST_TO_DELIVERY
 
@@ -17,23 +17,27 @@ logger = logging.getLogger(__name__)
 Defaults = Mapping[str, str | float | int]
 
 
-def as_innings_states(requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> DataFrame:
-    """Name the arguments of requests as the models know them.
+def as_innings_states(
+    requests: DataFrame, defaults: Defaults = REQUEST_DEFAULTS, strict: bool = False
+) -> DataFrame:
+    """Name the arguments of requests as the models know them, unless they already are.
 
-    A column that the table lacks takes its default, with a warning. A null stays null, and text
-    in place of a number becomes null.
+    A column that the table lacks takes its default with a warning, or is an error if ``strict``. A
+    null stays null, and text in place of a number becomes null.
     """
-    given = {name.lower() for name in requests.columns}
-    absent = {name: default for name, default in defaults.items() if name not in given}
-    if absent:
-        logger.warning("The requests lack some columns, which take their defaults: %s", absent)
-
-    def argument(name: str) -> Column:
-        value = F.lit(absent[name]) if name in absent else F.col(name)
-        return value.try_cast("string" if isinstance(defaults[name], str) else "double")
-
-    complete = requests.withColumns({name: argument(name) for name in defaults})
-    return complete.withColumnsRenamed(REQUEST_TO_DELIVERY)
+    names = {argument: REQUEST_TO_DELIVERY.get(argument, argument) for argument in defaults}
+    states = requests.withColumnsRenamed(names)
+    if strict:
+        require_columns(states, names.values())
+
+    typed = {}
+    for argument, name in names.items():
+        value, default = F.col(name), defaults[argument]
+        if name not in states.columns:
+            logger.warning("The requests have no %s; it defaults to %r", argument, default)
+            value = F.lit(default)
+        typed[name] = value.try_cast("string" if isinstance(default, str) else "double")
+    return states.withColumns(typed)
 
 
 def bind_calls(messages: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> DataFrame:

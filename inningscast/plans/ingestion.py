@@ -68,7 +68,8 @@ class Archive:
     def merge_folder(self, csv_folder: str, line_ending: str | None = None) -> DataFrame:
         """Merge the exports under ``csv_folder``, and report what became of each innings."""
         with steady_splits(self._spark):
-            return self._merge(number_lines(read_text(self._spark, csv_folder, line_ending)))
+            text = read_text(self._spark, csv_folder, line_ending)
+            return self._merge(number_lines(text, must_be_ordered=True))
 
     def merge_lines(self, lines: DataFrame) -> DataFrame:
         """Like :meth:`merge_folder`, for a table of ``(file_id, line_no, line_text)``."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inningscast.frames import local_table
 
 _MARKER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)_[0-9a-f]+)/_SUCCESS")
+_WILDCARD = re.compile(r"[*?{}\[\]\\]")
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -27,6 +28,10 @@ class Commits:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        if _WILDCARD.search(self.folder):
+            raise ValueError(f"Spark would read {self.folder} as a pattern and not find its files")
+
     def paths(self, numbers: Collection[int] | None = None) -> dict[int, str]:
         """Locate the finished commits among ``numbers``, or all of them."""
         choice = "*" if numbers is None else "{" + ",".join(map(str, numbers)) + "}"

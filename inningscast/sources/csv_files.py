@@ -1,9 +1,9 @@
 """Folders of CSV exports.
 
-Every file starts with its own header. The digits in its name, such as a serial number or a date,
-make its ``file_id``. A higher one means a newer export, and files that share one count as a single
-export. A large export may also come as ``file_id=7/line_offset=500000/<any name>``: each such part
-repeats the header, and ``line_offset`` is added to the line numbers inside it.
+Every file starts with its own header. Its ``file_id`` is the date, or else the only number, in its
+name. A higher one means a newer export, and files that share one count as a single export. A large
+export may also come as ``file_id=7/line_offset=500000/<any name>``: each such part repeats the
+header, and ``line_offset`` is added to the line numbers inside it.
 """
 
 from __future__ import annotations
@@ -28,18 +28,18 @@ LINE_ENDING = "\r\n"
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, missing: str = "NA"
+    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = True
 ) -> DataFrame:
     """Load sound CSV files that share one header with Spark's own reader.
 
-    Types are inferred unless ``schema`` gives them. Its columns are found by name, so their order
-    in the files does not matter. A malformed line fails the job.
+    The columns of a ``schema`` are found by name, so their order in the files does not matter.
+    Without one, types are inferred or left as text. A malformed line fails the job.
     """
     reader = spark.read.options(
-        header=True, escape='"', nullValue=missing, mode="FAILFAST", enforceSchema=False
+        header=True, escape='"', nullValue="NA", mode="FAILFAST", enforceSchema=False
     )
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        return reader.csv(path, inferSchema=infer_types)
     text = reader.csv(path)
     fields = StructType.fromDDL(schema)
     require_columns(text, fields.names)
@@ -65,16 +65,17 @@ def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.files.minPartitionNum": cores})
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, must_be_ordered: bool = False) -> DataFrame:
     """Give raw lines their ``file_id``, their ``line_no`` and the ``layout`` of their header.
 
     Spark reads a large file in many splits and does not number its lines. So a first pass counts
     the lines of each split, and the second adds the lines of earlier splits to a line's place in
     its own. No task reads more than its splits. Call this, and use the result, inside
-    :func:`steady_splits`.
+    :func:`steady_splits`. If the files ``must_be_ordered``, a name without an id is an error.
     """
     lines = text.withColumn("_id", F.monotonically_increasing_id())
-    placed = join_lookup(lines, measure(_describe_splits(lines)), ["file", "split_start"])
+    splits = measure(_describe_splits(lines).withColumn("file_id", _file_id(must_be_ordered)))
+    placed = join_lookup(lines, splits, ["file", "split_start"])
     place = F.col("_id") - F.col("first_id")
     is_header = (F.col("split_start") == 0) & (place == 0)
     line_no = (
@@ -103,7 +104,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
 
     headers = measure(lines.where(line_no == 1).select("file_id", "line_text"))
     openings = join_lookup(placed.select(*part).distinct(), headers, ["file_id"]).selectExpr(
-        *part, "1 AS place", "coalesce(line_text, '') AS line_text"
+        *part, "1 AS place", "line_text"
     )
     data = placed.where(line_no != 1).selectExpr(
         *part, "int(line_no - line_offset) AS place", "line_text"
@@ -115,7 +116,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
     ).otherwise(F.col("line_text"))
     (
         openings.union(data)
-        .withColumn("value", F.concat(blanks, text))
+        .withColumn("value", F.concat_ws("", blanks, text))
         .sortWithinPartitions(*part, "place")
         .select(*part, "value")
         .write.partitionBy(*part)
@@ -132,7 +133,7 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: its size, the number of its first line and the facts of its file."""
+    """One row per split: its size, the number of its first line and the layout of its file."""
     # Aggregating text would make Spark sort all lines. Grouping by the few that could be a sound
     # header keeps this pass a hash aggregation.
     maybe_header = F.when(F.col("line_text").contains(max(CSV_HEADER, key=len)), F.col("line_text"))
@@ -156,20 +157,22 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         "first_id",
         "line_count",
         (line_offset + earlier_lines + 1).alias("first_line"),
-        _file_id().alias("file_id"),
         header_layout(F.col("header"), CSV_HEADER).alias("layout"),
     )
 
 
-def _file_id() -> Column:
-    """A file's number. One without a number gets a negative id, older than any numbered file."""
-    stem = F.regexp_extract("file", r"/([^/.]*)[^/]*$", 1)
-    # The path is a URI, so the digits of an escape such as %20 are not part of the name.
-    digits = F.regexp_replace(stem, "%..|[^0-9]", "")
+def _file_id(must_be_ordered: bool) -> Column:
+    """The id that a file's path states, or failing that a negative one made from the path."""
+    # The path is a URI. The digits of an escape such as %20, or of .bz2, are not part of the name.
+    name = F.regexp_replace("file", r"^.*/|%..|\.(bz2|lz4)$", "_")
+    day = F.regexp_extract(name, r"^\D*(\d{4}-\d\d?-\d\d?)\D*$", 1).try_cast("date")
+    complaint = F.format_string("%s needs one number or one date in its name", "file")
+    made_up = -1 - F.shiftrightunsigned(F.xxhash64("file"), 1)
     return F.coalesce(
         _number_in_path(r"/file_id=(-?[0-9]+)/"),
-        digits.try_cast("bigint"),
-        -1 - F.shiftrightunsigned(F.xxhash64("file"), 1),
+        F.year(day) * 10_000 + F.month(day) * 100 + F.day(day),
+        F.regexp_extract(name, r"^\D*(\d+)\D*$", 1).try_cast("bigint"),
+        F.raise_error(complaint) if must_be_ordered else made_up,
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTCOME = "outcome"
@@ -20,6 +20,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_accepted(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table, leaving out its quarantine if it was stored with one."""
+    rows = spark.read.parquet(path)
+    if OUTCOME not in rows.columns:
+        return rows
+    return rows.where(F.col(OUTCOME) == ACCEPTED).drop(OUTCOME)
+
+
 class Screened(NamedTuple):
     """The rows that a job let through, and those that it set aside."""
 

@@ -110,6 +110,7 @@ class LiveForecaster(_FeedJob):
         """Start or resume following the stream ``events``.
 
         ``read_fixtures`` is called for every batch, so matches can be listed while the job runs.
+        A new or changed fixture takes effect with the next event of its innings.
         """
 
         def publish(batch: DataFrame, batch_id: int) -> None:

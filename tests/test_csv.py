@@ -5,6 +5,7 @@ import itertools
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from inningscast.functions.csv_text import split_fields, unescape
@@ -178,6 +179,28 @@ def test_a_stopped_merge_is_whole_or_absent_and_can_be_repeated(spark, tmp_path,
     assert_same_rows(refused, [(5, "no_mid"), (6, "bad_shape")])
 
 
+@pytest.mark.parametrize(
+    ("older", "newer"), [("2017-5-10.csv", "2017-6-1.csv"), ("export.9.csv", "export.10.csv")]
+)
+def test_the_newer_export_wins(spark, tmp_path, older, newer):
+    (tmp_path / "csv").mkdir()
+    export(tmp_path / "csv" / older, line(2, 10))
+    export(tmp_path / "csv" / newer, line(2, 20))
+    report = small_archive(spark, tmp_path).merge_folder(str(tmp_path / "csv"))
+    assert report.where("mid = 2").first().runs_sum == 20
+
+
+@pytest.mark.parametrize("name", ["export.csv", "export_7_v2.csv"])
+def test_an_export_of_unclear_age_is_not_merged(spark, tmp_path, name):
+    with pytest.raises(SparkRuntimeException, match="one number or one date"):
+        small_archive(spark, tmp_path).merge_folder(export(tmp_path / name, line(2)))
+
+
+def test_a_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        small_archive(spark, tmp_path / "season[2017]")
+
+
 def test_most_merges_write_only_what_came_in(spark, tmp_path):
     archive = small_archive(spark, tmp_path)
     for merge_no in range(4):

@@ -14,6 +14,7 @@ from inningscast.plans.preparation import build_deliveries, clean_archive, write
 from inningscast.queries.catalog import all_queries
 from inningscast.rules import COUNT_COLUMNS
 from inningscast.sources.csv_files import restore_files
+from inningscast.sources.sinks import read_accepted
 from inningscast.sources.tables import Tables
 from inningscast.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
 from tests.support import assert_same_rows, frame
@@ -99,20 +100,25 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_the_commands_lead_from_csv_files_to_forecasts(spark, tiny_dir, tmp_path, capsys):
     restore_files(Tables(spark, tiny_dir).read("delivery_lines"), f"{tmp_path}/csv")
-    (tmp_path / "asked.csv").write_text("request_id,overs,runs\n1,9.2,79\n2,NA,50\n")
+    (tmp_path / "asked.csv").write_text("request_id,overs,runs\n1,9.2,79\n01,NA,50\n")
     register = f"--register {tiny_dir}/teams.parquet"
     for command in (
         f"ingest --csv {tmp_path}/csv --output {tmp_path}/raw",
-        f"clean --deliveries {tmp_path}/raw/outcome=accepted {register} --output {tmp_path}/clean",
-        f"train --deliveries {tmp_path}/clean/outcome=accepted {register} --output {tmp_path}",
+        f"clean --deliveries {tmp_path}/raw {register} --output {tmp_path}/clean",
+        f"train --deliveries {tmp_path}/clean {register} --output {tmp_path}",
         f"score --models {tmp_path}/models --requests {tmp_path}/asked.csv --output {tmp_path}/out",
     ):
         main(command.split())
     forecasts = spark.read.parquet(f"{tmp_path}/out")
-    assert_same_rows(forecasts.select("request_id", "valid"), [(1, True), (2, False)])
+    assert_same_rows(forecasts.select("request_id", "valid"), [("1", True), ("01", False)])
     assert forecasts.where("valid").first().band in capsys.readouterr().out
 
 
+def test_a_stored_quarantine_is_not_read_as_deliveries(spark, tmp_path):
+    clean_archive(deliveries(spark, {}, {"match_date": None}), RULES, str(tmp_path / "out"))
+    assert [row.row_id for row in read_accepted(spark, str(tmp_path / "out")).collect()] == [0]
+
+
 def test_a_query_runs_by_name(spark, tiny_dir, tmp_path):
     main(["query", "stage_audit", "--data", tiny_dir, "--save", str(tmp_path / "audit")])
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 9

@@ -62,6 +62,11 @@ def test_the_cutoff_is_the_end_of_the_year(spark, sql_type):
     assert [row[0] for row in days.select(early).collect()] == [True, True, False, False, None]
 
 
+def test_the_last_possible_season_takes_in_all_days(spark):
+    days = column(spark, "day string", ["2016-4-9", "9999-12-31"])
+    assert days.where(up_to_season(F.col("day"), 9999)).count() == 2
+
+
 def test_both_teams_must_be_allowed(spark):
     pairs = [("A", "B"), ("A", "A"), ("A", "C"), ("a", "B"), (None, "B")]
     rows = spark.createDataFrame(pairs, "bat_team string, bowl_team string")

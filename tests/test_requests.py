@@ -10,9 +10,10 @@ from inningscast import Rules
 from inningscast.models.features import FeatureSpace
 from inningscast.models.linear import LinearModel
 from inningscast.models.scoring import encode_requests, forecast_requests
+from inningscast.operators.columns import MissingColumnsError
 from inningscast.operators.requests import bind_calls
 from inningscast.queries import forecasts, streams
-from inningscast.rules import REQUEST_DEFAULTS
+from inningscast.rules import REQUEST_DEFAULTS, REQUEST_TO_DELIVERY
 from inningscast.streaming.scoring import MessageScorer
 from tests import brute_force
 from tests.support import assert_same_rows, frame, read_records
@@ -111,11 +112,28 @@ def test_arguments_are_found_in_any_case_and_may_be_text(spark):
     assert_same_rows(forecast, [(True, 9), (False, None)])
 
 
+def test_requests_may_use_the_names_of_the_deliveries(spark):
+    asked = requests(spark, {"overs": 9.2}).withColumnsRenamed(REQUEST_TO_DELIVERY)
+    assert forecast_requests(asked, PREDICTS_OVERS, RULES, strict=True).first().score == 9
+
+
+def test_a_strict_run_notices_a_misspelt_column(spark):
+    asked = requests(spark, {}).withColumnRenamed("overs", "over")
+    with pytest.raises(MissingColumnsError, match="overs"):
+        forecast_requests(asked, PREDICTS_OVERS, RULES, strict=True)
+
+
+def test_requests_without_an_id_are_not_taken_for_repeats(spark):
+    asked = requests(spark, {"request_id": None}, {"request_id": None, "overs": 9.2})
+    with pytest.raises(SparkRuntimeException, match="no request_id"):
+        forecast_requests(asked, PREDICTS_OVERS, RULES).collect()
+
+
 def test_absent_columns_take_their_defaults(spark, caplog):
     encoded = encode_requests(spark.range(1).toDF("request_id"), SPACE).accepted
     values = [row.feature_value for row in encoded.orderBy("slot").collect()]
     assert values == [1, 0, 0, 1, 5.1, 50, 0, 50, 0]
-    assert "take their defaults" in caplog.text
+    assert "no runs; it defaults to 50" in caplog.text
 
 
 def test_requests_that_cannot_be_encoded_are_reported(spark):
