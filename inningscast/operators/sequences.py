@@ -22,8 +22,11 @@ Values = Mapping[str, Column]
 
 
 def block_of(position: str) -> Column:
-    """The block of a position. Positions are unique in a group, which bounds a block's rows."""
-    return F.floor(F.col(position) / BLOCK_SIZE)
+    """The block of a position. Positions are unique in a group, which bounds a block's rows.
+
+    Block 0 reaches to both sides of zero, so it holds all of an ordinary group.
+    """
+    return F.floor(F.col(position) / BLOCK_SIZE + 0.5)
 
 
 def latest_rows(position: str, columns: Sequence[str], count: int) -> Column:
@@ -52,7 +55,7 @@ def sequence_totals(
     Each mapping goes from the name of a new column to the column that it sums.
 
     Args:
-        rows: The table. It is read twice unless a filter on ``position`` reaches its scan.
+        rows: The table. It is searched for long groups first, so it should be cheap to read.
         keys: The columns that name a group. Null is a value like any other.
         position: An integer column that orders a group and is unique in it. It may have gaps.
         running: Sums up to and including the row.
@@ -76,8 +79,9 @@ def sequence_totals(
         {name: F.col(name) - F.lag(name, span, 0).over(block) for name in trailing}
     )
 
-    outside_first_block = ~F.col(position).between(0, BLOCK_SIZE - 1)
-    long_keys = measure(rows.where(outside_first_block).select(*keys).distinct())
+    # Plain bounds, unlike a test on the block, let the scan skip the files of ordinary groups.
+    beyond_block_zero = ~F.col(position).between(-BLOCK_SIZE // 2, BLOCK_SIZE // 2 - 1)
+    long_keys = measure(rows.where(beyond_block_zero).select(*keys).distinct())
     if long_keys.row_count:
         long_groups = _join_null_safe(blocked, long_keys, keys, "left_semi")
         carries = measure(_carries(long_groups, keys, position, running, trailing, final, span))

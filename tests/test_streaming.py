@@ -61,6 +61,15 @@ def test_batch_borders_and_crashes_change_nothing(spark, awkward_dir, tmp_path,
     assert_same_rows(result, query(spark, awkward_dir).collect())
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_job_has_an_empty_result_before_any_input_arrives(spark, awkward_dir, tmp_path, name):
+    streamed = [f"{table}.parquet" for table in STREAMED_TABLES[name]]
+    shutil.copytree(awkward_dir, tmp_path / "tables", ignore=shutil.ignore_patterns(*streamed))
+    for table in streamed:
+        (tmp_path / "tables" / table).mkdir()
+    assert getattr(streams, name)(spark, str(tmp_path / "tables")).isEmpty()
+
+
 def test_no_export_is_lost_or_loaded_twice(spark, tmp_path):
     folder, output = tmp_path / "csv", tmp_path / "job"
     folder.mkdir()
@@ -76,6 +85,9 @@ def test_no_export_is_lost_or_loaded_twice(spark, tmp_path):
         if number < 2:
             stop_before_acknowledging(output, outputs_finished=bool(number))
 
+    (folder / "export-3.csv").write_text(",".join(CSV_HEADER))
+    loader.start(str(folder), Rules(("A", "B"))).awaitTermination()
+
     stored = loader.deliveries()
     loaded = stored.accepted.select("file_id", "line_no", "season")
     assert_same_rows(loaded, [(0, 2, 2016), (1, 2, 2017)])
