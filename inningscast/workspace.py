@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,20 +10,21 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_VARIABLE = "INNINGSCAST_LOCAL_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks all see one disk, may fall back on a temporary folder.
+    Only a local session, whose tasks all see one disk, may leave that unset. It then uses the
+    folder in ``$INNINGSCAST_LOCAL_DIR``, or else one inside its warehouse.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="inningscast-"))
-    return spark.sparkContext.getCheckpointDir()
+    return os.environ.get(LOCAL_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/work"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,11 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and continue from that copy."""
-    spark = rows.sparkSession
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Send checkpoints to the shared folder, unless they have a place already."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, and continue from that copy."""
+    allow_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 

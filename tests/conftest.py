@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from inningscast.operators.joins import BROADCAST_SETTING
-from inningscast.session import build_session
+from inningscast.session import build_session, override_settings
 from tests.awkward import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         }
@@ -29,13 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A folder with some hundreds of innings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
     """A folder with some dozens of innings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -55,5 +55,12 @@ def data_dir(request):
 @pytest.fixture
 def nothing_is_small(spark):
     """Make every lookup take the way meant for tables too large to broadcast."""
-    with settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with override_settings(spark, limits):
         yield
+
+
+def _samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -1,7 +1,6 @@
 """Comparing tables, and building small ones."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,22 +12,6 @@ from pyspark.sql.types import StructType
 from inningscast.schemas import TABLE_SCHEMAS
 
 
-@contextmanager
-def settings(spark, values):
-    """Override session settings inside the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def arrow_table(name, records):
     """Rows of the table ``name`` from dictionaries; what they leave out is null."""
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
@@ -39,6 +22,13 @@ def frame(spark, name, records):
     return spark.createDataFrame(arrow_table(name, records), TABLE_SCHEMAS[name])
 
 
+def write_tables(folder, **tables):
+    """Store lists of dictionaries as the tables of ``folder``, and return its name."""
+    for name, records in tables.items():
+        pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def read_records(folder, name):
     """The rows of a stored table, as dictionaries."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -76,6 +66,16 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_since(spark, mark=None):
+    """A mark for now, and the plans of all that the session has run since an earlier ``mark``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    newest = store.executionsList(max(store.executionsCount() - 1, 0), 1)
+    now = 0 if newest.isEmpty() else newest.head().executionId() + 1
+    executions = (store.execution(number) for number in range(now if mark is None else mark, now))
+    return now, [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+
+
 def _order(row):
     """Sort by the exact values first, so that rounding noise cannot pair up different rows."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]

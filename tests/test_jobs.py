@@ -16,7 +16,7 @@ from inningscast.rules import COUNT_COLUMNS
 from inningscast.sources.csv_files import restore_files
 from inningscast.sources.sinks import read_accepted
 from inningscast.sources.tables import Tables
-from inningscast.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
+from inningscast.workspace import CHECKPOINT_SETTING, LOCAL_VARIABLE, new_folder, shared_folder
 from tests.support import assert_same_rows, frame
 
 RULES = Rules(("B", "A"))
@@ -98,6 +98,18 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_folder(cluster, "models").startswith("hdfs:///shared/models-")
 
 
+def test_a_local_session_may_name_its_folder_in_the_environment(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    local = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/tables"}, sparkContext=context)
+    monkeypatch.delenv(LOCAL_VARIABLE, raising=False)
+    assert shared_folder(local) == "file:/tables/work"
+    monkeypatch.setenv(LOCAL_VARIABLE, "/scratch")
+    assert shared_folder(local) == "/scratch"
+    context.master = "local-cluster[2,1,1024]"
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        shared_folder(local)
+
+
 def test_the_commands_lead_from_csv_files_to_forecasts(spark, tiny_dir, tmp_path, capsys):
     restore_files(Tables(spark, tiny_dir).read("delivery_lines"), f"{tmp_path}/csv")
     (tmp_path / "asked.csv").write_text("request_id,overs,runs\n1,9.2,79\n01,NA,50\n")

@@ -13,7 +13,7 @@ from inningscast.queries import (
     training_sql,
 )
 from inningscast.queries.catalog import all_queries
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, plans_since
 
 QUERIES = all_queries()
 SQL = {
@@ -33,9 +33,10 @@ SQL = {
 
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql_without_cross_joins_or_row_udfs(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, SQL[name])
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", executed_plan(result))
+    mark, _ = plans_since(spark)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+    _, plans = plans_since(spark, mark)
+    assert plans and not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
 
 
 @pytest.mark.usefixtures("nothing_is_small")
