@@ -88,11 +88,12 @@ def rows_with_keys(rows: DataFrame, wanted: Measured) -> DataFrame:
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
-    """The size of a scalar, an array of numbers, or a struct of these."""
+    """The size of a scalar, an array of items of one size, or a struct of these."""
     if isinstance(data_type, StringType):
         return _FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, ArrayType):
-        return _FIELD_BYTES * (1 + F.coalesce(F.array_size(value), F.lit(0)))
+        item_bytes = _bytes(F.get(value, 0), data_type.elementType)
+        return _FIELD_BYTES + F.coalesce(F.array_size(value).cast("bigint"), F.lit(0)) * item_bytes
     if isinstance(data_type, StructType):
         return _FIELD_BYTES + sum(_bytes(value[part.name], part.dataType) for part in data_type)
     return _FIELD_BYTES

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from inningscast.operators.joins import Measured, measure
@@ -17,6 +17,7 @@ from inningscast.workspace import cut_lineage
 
 BLOCK = "block"
 BLOCK_SIZE = 4096
+SLICE_ROWS = 2**20
 
 Values = Mapping[str, Column]
 
@@ -140,6 +141,65 @@ def _join_null_safe(rows: DataFrame, lookup: Measured, keys: Sequence[str], how:
     return rows.join(other, matches, how).drop(*aliases.values())
 
 
+def with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Add ``slice``, which rises with ``order`` and cuts long groups to about ``slice_rows`` rows.
+
+    A first scan picks one row in ``slice_rows`` as a border, by its hash. Rows then find their
+    slice by binary search among the borders of their group, so nothing is shuffled for it.
+    """
+    place = F.struct(*order)
+    picked = rows.where(F.xxhash64(*keys, *order) % slice_rows == 0)
+    listed = picked.groupBy(*keys).agg(F.sort_array(F.collect_list(place)).alias("_borders"))
+    borders = measure(listed.where(F.size("_borders") > 1))
+    sliced = rows.withColumn("slice", F.lit(0))
+    if not borders.row_count:
+        return sliced
+    sliced = _join_null_safe(sliced, borders, keys, "left")
+    most = borders.rows.agg(F.max(F.size("_borders"))).first()[0]
+    for bit in reversed(range(most.bit_length())):
+        is_past = F.get("_borders", F.col("slice") + (2**bit - 1)) <= place
+        sliced = sliced.withColumn("slice", F.col("slice") + F.when(is_past, 2**bit).otherwise(0))
+    return sliced.drop("_borders")
+
+
+def running_sums(
+    table: Measured,
+    keys: Sequence[str],
+    position: str,
+    columns: Sequence[str],
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Add ``<column>_so_far`` and ``<column>_total`` along each group, and ``next_<position>``.
+
+    Unlike in :func:`sequence_totals`, the positions may be of any type and lie any distance apart.
+    They must be unique in a group, and the columns must not be null.
+    """
+    is_long, following = table.row_count > slice_rows, f"next_{position}"
+    rows = with_slices(table.rows, keys, [position], slice_rows) if is_long else table.rows
+
+    def along(window: WindowSpec) -> dict[str, Column]:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {f"{name}_so_far": F.sum(name).over(window) for name in columns}
+        sums |= {f"{name}_total": F.sum(name).over(whole) for name in columns}
+        return sums | {following: F.lead(position).over(window)}
+
+    if not is_long:
+        return rows.withColumns(along(Window.partitionBy(*keys).orderBy(position)))
+    totals = [F.sum(name).alias(name) for name in columns]
+    slices = rows.groupBy(*keys, "slice").agg(F.min(position).alias(position), *totals)
+    slices = slices.withColumns(along(Window.partitionBy(*keys).orderBy("slice")))
+    carries = measure(slices.select(*keys, "slice", F.struct("*").alias("_carry")))
+    inside = rows.withColumns(along(Window.partitionBy(*keys, "slice").orderBy(position)))
+    carry, amounts = F.col("_carry"), {following: F.coalesce(following, f"_carry.{following}")}
+    for name in columns:
+        for summed in (f"{name}_so_far", f"{name}_total"):
+            amounts[summed] = F.col(summed) + (carry[summed] - carry[name])
+    carried = _join_null_safe(inside, carries, [*keys, "slice"], "inner")
+    return carried.withColumns(amounts).drop("slice", "_carry")
+
+
 def summarise_series(
     rows: DataFrame,
     keys: Sequence[str],
@@ -147,6 +207,7 @@ def summarise_series(
     values: Sequence[str],
     step: Callable[[Values, Values], Column],
     combine: Callable[[Column], Column],
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Describe the series that non-null ``values`` form in each group, when sorted by ``order``.
 
@@ -154,14 +215,11 @@ def summarise_series(
     ``max_<value>``; and ``steps``, the aggregate ``combine``, such as ``sum`` or ``max``, of
     ``step(previous, current)`` over all neighbours. ``step`` must be null if ``previous`` is.
 
-    ``order`` must be unique in a group. Range partitioning then cuts even the largest group into
-    even slices, and only the steps across the cuts are left for the final merge.
+    ``order`` must be unique in a group. The rows are shuffled once, by slice, and only the steps
+    across the cuts are left for the final merge.
     """
-    sliced = (
-        rows.select(*dict.fromkeys([*keys, *order, *values]))
-        .repartitionByRange(*keys, *order)
-        .withColumn("slice", F.spark_partition_id())
-    )
+    needed = rows.select(*dict.fromkeys([*keys, *order, *values]))
+    sliced = with_slices(needed, keys, order, slice_rows)
     in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     inside = step(
         {name: F.lag(name).over(in_slice) for name in values},

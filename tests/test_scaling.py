@@ -1,5 +1,7 @@
 """The properties that let the jobs grow: hot keys are split, scans are pruned, nothing piles up."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,16 +9,23 @@ from pyspark.sql import functions as F
 from inningscast.operators.csv_records import parse_records, with_layouts
 from inningscast.operators.joins import BROADCAST_SETTING, join_lookup, measure
 from inningscast.operators.requests import bind_calls
-from inningscast.operators.sequences import number_rows, sequence_totals, summarise_series
+from inningscast.operators.sequences import (
+    number_rows,
+    running_sums,
+    sequence_totals,
+    summarise_series,
+    with_slices,
+)
 from inningscast.queries import evaluation
 from inningscast.queries.inputs import Inputs
-from tests.support import assert_same_rows, executed_plan, settings
+from inningscast.session import override_settings
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.fixture
 def all_partitions(spark):
     """Keep Spark from merging the partitions of small test tables into one."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with override_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -46,12 +55,22 @@ def test_totals_along_a_huge_group_equal_those_of_one_window(spark, stride):
 def test_steps_across_the_slices_of_a_huge_group_count(spark):
     rows = spark.range(9000).selectExpr("if(id < 8990, -1, id) AS key", "id", "hash(id) % 99 AS n")
     series = summarise_series(
-        rows, ["key"], ["id"], ["n"], lambda before, now: F.abs(now["n"] - before["n"]), F.sum
+        rows, ["key"], ["id"], ["n"], lambda before, now: F.abs(now["n"] - before["n"]), F.sum, 100
     )
     step = F.abs(F.col("n") - F.lag("n").over(Window.partitionBy("key").orderBy("id")))
     ends = F.min_by("n", "id"), F.max_by("n", "id"), F.min("n"), F.max("n")
     plain = rows.withColumn("step", step).groupBy("key").agg(F.count("*"), *ends, F.sum("step"))
     assert_same_rows(series, plain.collect())
+    assert with_slices(rows, ["key"], ["id"], 100).select("slice").distinct().count() > 50
+    shuffles = re.findall(r"Exchange \w+partitioning\((.*), \d+\)", executed_plan(series))
+    assert [re.sub(r"#\w+", "", keys) for keys in shuffles] == ["key", "key, slice"]
+
+
+def test_running_sums_over_slices_equal_those_of_one_window(spark):
+    columns = "nullif(id % 3, 0) AS key", "sqrt(id) AS x", "hash(id) AS n"
+    table = measure(spark.range(5000).selectExpr(*columns))
+    sliced, whole = (running_sums(table, ["key"], "x", ["n"], size) for size in (70, 5000))
+    assert_same_rows(sliced, whole.collect())
 
 
 @pytest.mark.usefixtures("all_partitions")
@@ -66,7 +85,7 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark):
     rows = spark.range(100)
     lookup = measure(rows.withColumn("text", F.repeat(F.lit("x"), 1000)))
     for limit, join in ((200_000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
-        with settings(spark, {BROADCAST_SETTING: limit}):
+        with override_settings(spark, {BROADCAST_SETTING: limit}):
             assert join in executed_plan(join_lookup(rows, lookup, ["id"]))
 
 
@@ -79,12 +98,12 @@ def test_a_hot_key_is_split_in_a_join_with_a_large_lookup(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, scaled_down):
+    with override_settings(spark, scaled_down):
         assert largest_share(join_lookup(rows, lookup, ["key"]), among="key = 0") < 0.2
 
 
 def test_the_split_and_the_cleaning_rules_reach_the_scan(spark, tiny_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+    with override_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plan = executed_plan(evaluation.band_coverage(spark, tiny_dir))
     pushed, columns = plan.split("PushedFilters:")[1].split("ReadSchema:")
     for condition in ("In(bat_team", "GreaterThanOrEqual(overs,5.0)", "(match_date,2017)"):
