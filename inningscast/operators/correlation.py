@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inningscast.functions.names import named
 from inningscast.functions.numbers import finite_or_null
 from inningscast.operators.columns import numeric_columns
 
+# Values are put in three classes of size, and scaled by a power of this so that their squares are
+# neither infinite nor zero. Ordinary values are in class 0, and stay as they are.
+_SCALE = 2.0**-560
+_TINY, _HUGE = 1e-130, 1e130
+
 
 def correlations(
     rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
@@ -17,47 +22,66 @@ def correlations(
     """One row ``(*by, x, y, pair_count, r)`` per pair; ``r`` is null if a column is constant.
 
     Separate aggregates for each pair would repeat every column's sums. Here the one scan groups
-    rows by which columns they lack, and each pair then adds up the groups that have both of its.
+    rows by which columns they lack or have of extreme size, and takes centred moments in each
+    group. Each pair then merges the few groups that have both of its columns.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    alias = {name: f"v{index}" for index, name in enumerate(columns)}
-    values = rows.select(
-        *by, *(finite_or_null(named(name).cast("double")).alias(alias[name]) for name in columns)
+    values = [finite_or_null(named(name).cast("double")) for name in columns]
+    scaled = rows.select(
+        *by,
+        F.array(*(_by_size(value, -1, 0, 1) for value in values)).alias("sizes"),
+        *(
+            (value * _by_size(value, 1 / _SCALE, 1.0, _SCALE)).alias(f"v{index}")
+            for index, value in enumerate(values)
+        ),
     )
 
-    def sums(x: str, y: str) -> str:
-        first, second = sorted([x, y])
-        return (
-            f"struct(count(*) AS n, sum({x}) AS sx, sum({y}) AS sy, sum({x} * {x}) AS sxx, "
-            f"sum({y} * {y}) AS syy, sum({first} * {second}) AS sxy, min({x}) AS x_min, "
-            f"max({x}) AS x_max, min({y}) AS y_min, max({y}) AS y_max)"
+    def moments(pair: tuple[str, str]) -> Column:
+        x, y = sorted(map(columns.index, pair))
+        sides = (
+            f"struct(sizes[{index}] AS size, sum(v{index}) / count(*) AS mean, "
+            f"var_pop(v{index}) AS var, min(v{index}) AS low, max(v{index}) AS high) AS {side}"
+            for side, index in (("x", x), ("y", y))
         )
+        covariance = f"var_pop(v{x})" if x == y else f"covar_pop(v{x}, v{y})"
+        return F.expr(f"struct(count(*) AS n, {covariance} AS cov, {', '.join(sides)})")
 
-    gaps = [F.isnull(value) for value in alias.values()]
-    all_sums = F.array(*(F.expr(sums(alias[x], alias[y])) for x, y in pairs))
-    per_pair = (
-        values.groupBy(*by, *gaps)
-        .agg(all_sums.alias("sums"))
-        .select(*by, F.posexplode("sums").alias("pair", "sums"))
-        .withColumn("sums", F.when(F.col("sums.sxy").isNotNull(), F.col("sums")))
-        .select(*by, "pair", "sums.*")
-        .groupBy(*by, "pair")
-        .agg(
-            F.expr("coalesce(sum(n), 0) AS pair_count"),
-            F.expr("min(x_min) < max(x_max) AND min(y_min) < max(y_max) AS varies"),
-            F.expr("sum(n) * sum(sxy) - sum(sx) * sum(sy) AS xy"),
-            F.expr("sum(n) * sum(sxx) - sum(sx) * sum(sx) AS xx"),
-            F.expr("sum(n) * sum(syy) - sum(sy) * sum(sy) AS yy"),
-        )
-    )
-    r = F.expr("if(varies AND xx * yy > 0, greatest(-1D, least(1D, xy / sqrt(xx * yy))), NULL)")
-    return per_pair.select(
-        *by,
-        F.get(F.lit([x for x, _ in pairs]), "pair").alias("x"),
-        F.get(F.lit([y for _, y in pairs]), "pair").alias("y"),
-        "pair_count",
-        r.alias("r"),
+    parts = (
+        scaled.groupBy(*by, "sizes")
+        .agg(F.array(*map(moments, pairs)).alias("parts"))
+        .select(*by, F.posexplode("parts").alias("pair", "part"))
+        .withColumn("part", F.when(F.col("part.cov").isNotNull(), F.col("part")))
+        .select(*by, "pair", "part.*")
     )
+    x, y = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
+    # All terms are finite, so the bounds only catch rounding.
+    bounded = F.expr("greatest(-1D, least(1D, xy / sqrt(xx) / sqrt(yy)))")
+    ratio = F.when(x == y, 1.0).otherwise(bounded)
+    r = F.when(F.expr("x_varies AND y_varies AND xx > 0 AND yy > 0"), ratio)
+    merged = _merge(parts, [*by, "pair"])
+    return merged.select(*by, x.alias("x"), y.alias("y"), "pair_count", r.alias("r"))
+
+
+def _by_size(value: Column, tiny: float, ordinary: float, huge: float) -> Column:
+    size = F.abs(value)
+    return F.when(size > _HUGE, huge).when(size >= _TINY, ordinary).when(size >= 0, tiny)
+
+
+def _merge(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the spread inside the parts and between their means, at the largest part's scale."""
+    together, n = Window.partitionBy(*keys), F.col("n")
+    sums = [F.expr("sum(n * (cov * x_scale * y_scale + x_gap * y_gap)) AS xy")]
+    for side in ("x", "y"):
+        own, scale, gap = F.col(side), F.col(f"{side}_scale"), F.col(f"{side}_gap")
+        mean = own["mean"] * scale
+        parts = parts.withColumn(
+            f"{side}_scale", F.pow(_SCALE, F.max(own["size"]).over(together) - own["size"])
+        ).withColumn(f"{side}_gap", mean - F.sum(n * mean).over(together) / F.sum(n).over(together))
+        sums += [
+            F.sum(n * (own["var"] * scale * scale + gap * gap)).alias(side * 2),
+            (F.min(own["low"] * scale) < F.max(own["high"] * scale)).alias(f"{side}_varies"),
+        ]
+    return parts.groupBy(*keys).agg(F.zeroifnull(F.sum(n)).alias("pair_count"), *sums)
 
 
 def correlation_pairs(rows: DataFrame) -> DataFrame:
