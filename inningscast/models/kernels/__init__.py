@@ -1,7 +1,7 @@
 """The NumPy arithmetic that tasks apply to the bounded pieces of work that Spark hands them.
 
 These modules travel inside the tasks, so executors do not need the package installed. They must
-therefore import nothing else from it.
+therefore import nothing from it but each other.
 """
 
 import sys

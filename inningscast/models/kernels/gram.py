@@ -1,59 +1,137 @@
 """Least squares from a Gram matrix: the summed products of ``(1, features..., label)``.
 
-Every function takes one matrix or a stack of them. Coefficients start with the intercept.
+In floating point, the products of one absurd row would swamp those of all others. So only values of
+ordinary size are ever summed that way. Large parts are multiplied in as exact fractions, and the
+small system is solved with as many digits as its entries call for. Coefficients start with the
+intercept.
 """
 
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from decimal import Decimal, localcontext
+from fractions import Fraction
+
 import numpy as np
 from numpy.typing import ArrayLike
 
-# A spread below this share of a column's sum of squares is rounding noise from the summation.
-NOISE = 1e-11
-_EPSILON = np.finfo(float).eps
-
-
-def centred(gram: np.ndarray) -> np.ndarray:
-    """The summed products of the deviations of features and label from their means.
-
-    Those of a constant column are exactly 0.
-    """
-    count, products = gram[..., :1, :1], gram[..., 1:, 1:]
-    spread = (count * products - gram[..., 1:, :1] * gram[..., :1, 1:]) / count
-    varies = np.linalg.diagonal(spread) > NOISE * np.linalg.diagonal(products)
-    return spread * varies[..., :, None] * varies[..., None, :]
-
-
-def solve(gram: np.ndarray) -> np.ndarray:
-    """The best fit with a free intercept and, among equally good ones, the smallest slopes.
-
-    The rank is decided on columns scaled to equal size, so one huge column cannot hide the others.
-    The directions that the data leave open are then removed in the original units.
-    """
-    if not np.isfinite(gram).all():
-        raise OverflowError("A training value is too large to square, or is not a number")
-    spread = centred(gram)
-    size = np.sqrt(np.linalg.diagonal(gram)[..., 1:-1, None])
-    size = np.where(size > 0, size, 1.0)
-    strengths, directions = np.linalg.eigh(spread[..., :-1, :-1] / size / size.mT)
-    known = strengths[..., None, :] > NOISE
-    directions = directions / size
-
-    inverse = directions / np.where(known, strengths[..., None, :], np.inf) @ directions.mT
-    slopes = inverse @ spread[..., :-1, -1:]
-    # Open directions come first, so the leading columns of the QR factor span them.
-    open_directions = np.linalg.qr(directions).Q * ~known
-    slopes -= open_directions @ (open_directions.mT @ slopes)
-
-    intercept = (gram[..., :1, -1:] - gram[..., :1, 1:-1] @ slopes) / gram[..., :1, :1]
-    return np.concatenate([intercept, slopes], axis=-2)[..., 0]
-
-
-def rmse(gram: np.ndarray, coefficients: ArrayLike) -> np.ndarray:
-    """The root mean squared error of any coefficients on the rows that ``gram`` sums up."""
-    count, coefficients = gram[..., 0, 0], np.asarray(coefficients)
-    residual = np.concatenate([-coefficients, np.ones_like(coefficients[..., :1])], axis=-1)
-    bias = (gram[..., 0, :] * residual).sum(axis=-1) / count
-    terms = centred(gram) * residual[..., 1:, None] * residual[..., None, 1:]
-    scatter = terms.sum(axis=(-2, -1))
-    # For an exact fit the terms cancel, and the root would magnify what rounding leaves of them.
-    scatter = np.where(scatter > 64 * _EPSILON * np.abs(terms).sum(axis=(-2, -1)), scatter, 0.0)
-    return np.sqrt(scatter / count + bias**2)
+# A value is split into its nearest multiple of this, and a remainder of ordinary size.
+ORDINARY = 1024
+
+# A spread below this share of the squares that were summed in floating point is rounding noise.
+NOISE = Fraction(1, 10**11)
+_EPSILON = Fraction(np.finfo(float).eps)
+_SPARE_DIGITS = 30
+
+
+@dataclass(frozen=True, eq=False)
+class Gram:
+    """The ``products`` as fractions, and for each column the squares that were ``rounded``."""
+
+    products: np.ndarray
+    rounded: np.ndarray
+
+    @classmethod
+    def of_sums(cls, sums: ArrayLike, offsets: Sequence[float] = ()) -> Gram:
+        """From the floating-point products of rows that had ``offsets`` taken off their values."""
+        products = _exact(sums)
+        rounded = products.diagonal().copy()
+        if any(offsets):
+            shift = _exact([0, *offsets])
+            products = products + np.outer(shift, products[0])
+            products = products + np.outer(products[:, 0], shift)
+        return cls(products, rounded)
+
+    @classmethod
+    def of_rows(cls, rows: np.ndarray) -> Gram:
+        """From a few rows of any size, each value of which may be off in its last digit."""
+        products = np.zeros((rows.shape[1],) * 2, object)
+        for row in rows:
+            filled = np.flatnonzero(row)
+            products[np.ix_(filled, filled)] += np.outer(*[_exact(row[filled])] * 2)
+        return cls(products, products.diagonal() * _EPSILON)
+
+    @classmethod
+    def of_cells(cls, cells: Iterable[Mapping], blocks: int, levels: int, numbers: int) -> Gram:
+        """From sums for each combination of category ``codes``, spread over their indicators."""
+        width, side = blocks * levels + numbers + 2, numbers + 2
+        total = cls(np.zeros((width, width), object), np.zeros(width, object))
+        for cell in (cell for cell in cells if cell["sums"][0] is not None):
+            codes = [(block, code) for block, code in enumerate(cell["codes"]) if code is not None]
+            ones = [0, *(1 + block * levels + code for block, code in codes)]
+            slots = [*ones, *range(width - side + 1, width)]
+            own = cls.of_sums(np.reshape(cell["sums"], (side, side)), cell["offsets"])
+            spread = own.take([0] * len(ones) + list(range(1, side)))
+            total.products[np.ix_(slots, slots)] += spread.products
+            total.rounded[slots] += spread.rounded
+        return total
+
+    def __add__(self, other: Gram) -> Gram:
+        return Gram(self.products + other.products, self.rounded + other.rounded)
+
+    def take(self, slots: Sequence[int]) -> Gram:
+        """The matrix of some of the columns."""
+        return Gram(self.products[np.ix_(slots, slots)], self.rounded[slots])
+
+    @property
+    def weight(self) -> Fraction:
+        """The number of rows, or the sum of their weights."""
+        return self.products[0, 0]
+
+    def centred(self) -> np.ndarray:
+        """The summed products of the deviations of features and label from their means.
+
+        Those of a constant column are exactly 0.
+        """
+        sums = self.products[0, 1:]
+        spread = self.products[1:, 1:] - np.outer(sums, sums / self.weight)
+        constant = spread.diagonal() <= NOISE * self.rounded[1:]
+        spread[constant], spread[:, constant] = 0, 0
+        return spread
+
+    def solve(self) -> np.ndarray:
+        """The best fit with a free intercept and, among equally good ones, the smallest slopes."""
+        spread = self.centred()
+        with localcontext() as context:
+            digits = _SPARE_DIGITS + len(str(int(max(spread.diagonal()))))
+            context.prec = 2 * digits
+            noise = NOISE * self.rounded[1:-1] + spread.diagonal()[:-1] * Fraction(1, 10**digits)
+            reduced, known = _eliminate(_decimal(spread[:-1]), _decimal(noise))
+            slopes = reduced[:, -1] * known
+            # Each column that the others explain leaves one direction open, which is projected out.
+            explained = reduced[:, :-1] * known[:, None]
+            open_ways = (explained - np.eye(len(known), dtype=int))[:, ~known]
+            system = open_ways.T @ np.column_stack([open_ways, slopes])
+            slopes -= open_ways @ _eliminate(system, [Decimal("0.5")] * len(system))[0][:, -1]
+            means = _decimal(self.products[0, 1:] / self.weight)
+            return np.array([means[-1] - means[:-1] @ slopes, *slopes], float)
+
+    def rmse(self, coefficients: ArrayLike) -> float:
+        """The root mean squared error of any coefficients on these rows."""
+        residual = _exact([*np.negative(coefficients), 1.0])
+        bias = self.products[0] @ residual / self.weight
+        scatter = residual[1:] @ self.centred() @ residual[1:]
+        # For an exact fit the terms cancel, and the root would magnify what rounding leaves.
+        if scatter <= 64 * _EPSILON * (residual[1:] ** 2 @ self.rounded[1:]):
+            scatter = 0
+        return float(_decimal(scatter / self.weight + bias**2).sqrt())
+
+
+def _exact(values: ArrayLike) -> np.ndarray:
+    return np.frompyfunc(Fraction, 1, 1)(values)
+
+
+def _decimal(fractions: ArrayLike) -> np.ndarray:
+    return np.frompyfunc(lambda own: Decimal(own.numerator) / own.denominator, 1, 1)(fractions)
+
+
+def _eliminate(system: np.ndarray, noise: Sequence[Decimal]) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Jordan elimination, on the diagonal entries that stand out most from ``noise``."""
+    known = np.zeros(len(system), bool)
+    while clear := [k for k in np.flatnonzero(~known) if system[k, k] > noise[k]]:
+        pivot = max(clear, key=lambda k: system[k, k] / noise[k])
+        row = system[pivot] / system[pivot, pivot]
+        system = system - np.outer(system[:, pivot], row)
+        system[pivot], known[pivot] = row, True
+    return system, known

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from inningscast.frames import local_table
 from inningscast.models.features import FeatureSpace, NoTrainingRowsError
-from inningscast.models.kernels import gram
 from inningscast.models.moments import Moments
 
 INTERCEPT = "intercept"
@@ -33,7 +32,7 @@ class LinearModel:
         """Fit the rows that ``moments`` sums up."""
         if not moments.row_count:
             raise NoTrainingRowsError
-        return cls(moments.space, tuple(gram.solve(moments.matrix).tolist()))
+        return cls(moments.space, tuple(moments.gram.solve().tolist()))
 
     @property
     def terms(self) -> dict[str, float]:
@@ -50,7 +49,7 @@ class LinearModel:
 
     def rmse(self, moments: Moments) -> float | None:
         """The error on the rows that ``moments`` sums up; ``None`` if there are none."""
-        return float(gram.rmse(moments.matrix, self.coefficients)) if moments.row_count else None
+        return moments.gram.rmse(self.coefficients) if moments.row_count else None
 
 
 def fit_linear(training: DataFrame, space: FeatureSpace) -> LinearModel:

@@ -6,18 +6,25 @@ So one scan serves any number of fits: on subsets of features, on folds, on seas
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inningscast.models.features import FeatureSpace
-from inningscast.models.kernels import gram
+from inningscast.models.kernels.gram import ORDINARY, Gram
 from inningscast.rules import LABEL
 
+# Beyond this many cells, which takes thousands of different absurd values, tasks add them up.
+MAX_COLLECTED_CELLS = 5000
+
 
 def product_sums(
     rows: DataFrame,
@@ -28,22 +35,31 @@ def product_sums(
 ) -> DataFrame:
     """Sum the pairwise products of ``(1, numbers..., label)`` for each combination of teams.
 
-    Indicators are constant inside such a group, so their products follow from these sums: a row
-    costs 28 additions where the full feature vector would cost 276. The result has the columns
-    ``by``, ``codes`` and ``sums``, a flattened square matrix. Works on batches and streams.
+    Indicators are constant inside such a cell, so their products follow from these sums: a row
+    costs 28 additions where the full feature vector would cost 276. Large values get cells of their
+    own, by their ``offsets``, and only the remainders are summed; so no row can drown the others.
+    The result has the columns ``by``, ``codes``, ``offsets`` and ``sums``, a flattened square
+    matrix. Works on batches and streams.
     """
-    factors = ["1D", *(f"double({name})" for name in (*space.numbers, label))]
+    values = (*space.numbers, label)
+    factors = ["1D", *(f"({name} - {name}_offset)" for name in values)]
     products = (
         f"sum({weight} * {factors[min(i, j)]} * {factors[max(i, j)]})"
         for i in range(len(factors))
         for j in range(len(factors))
     )
     codes = {f"{name}_code": code for name, code in zip(space.team_columns, space.team_codes())}
+    offsets = {f"{name}_offset": F.rint(F.col(name) / ORDINARY) * ORDINARY for name in values}
     return (
-        rows.withColumns(codes)
-        .groupBy(*by, *codes)
+        rows.withColumns(codes | offsets)
+        .groupBy(*by, *codes, *offsets)
         .agg(F.expr(f"array({', '.join(products)}) AS sums"))
-        .select(*by, F.array(*codes).cast("array<int>").alias("codes"), "sums")
+        .select(
+            *by,
+            F.array(*codes).cast("array<int>").alias("codes"),
+            F.array(*offsets).alias("offsets"),
+            "sums",
+        )
     )
 
 
@@ -52,63 +68,81 @@ class Moments:
     """The Gram matrix of ``(1, features..., label)`` over some rows."""
 
     space: FeatureSpace
-    matrix: np.ndarray
+    gram: Gram
 
     @classmethod
     def of(cls, rows: DataFrame, space: FeatureSpace) -> Moments:
         """Sum up ``rows`` in one scan."""
-        return cls.from_sums(product_sums(rows, space).collect(), space)
+        return cls.from_cells(product_sums(rows, space), space)
 
     @classmethod
     def by(cls, key: str, rows: DataFrame, space: FeatureSpace) -> dict[Hashable, Moments]:
         """Sum up the rows of each of a few values of ``key``, such as seasons, in one scan."""
-        groups = defaultdict(list)
-        for cell in product_sums(rows, space, [key]).collect():
-            groups[cell[key]].append(cell)
-        return {value: cls.from_sums(cells, space) for value, cells in sorted(groups.items())}
+        parts = defaultdict(list)
+        for value, gram in _partial_grams(product_sums(rows, space, [key]), space, key):
+            parts[value].append(cls(space, gram))
+        return {value: cls.pooled(parts[value], space) for value in sorted(parts)}
 
     @classmethod
-    def from_sums(cls, cells: Iterable[Row], space: FeatureSpace) -> Moments:
-        """Spread rows of :func:`product_sums` over the slots of the full feature vector."""
-        width, tail = len(space.names) + 2, len(space.numbers) + 1
-        matrix = np.zeros((width, width))
-        for cell in cells:
-            if cell.sums[0] is None:
-                continue
-            ones = [0] + [
-                1 + block * len(space.teams) + code
-                for block, code in enumerate(cell.codes)
-                if code is not None
-            ]
-            slots = [*ones, *range(width - tail, width)]
-            sources = [0] * len(ones) + list(range(1, tail + 1))
-            sums = np.reshape(cell.sums, (tail + 1, tail + 1))
-            matrix[np.ix_(slots, slots)] += sums[np.ix_(sources, sources)]
-        return cls(space, matrix)
+    def from_cells(cls, cells: DataFrame, space: FeatureSpace) -> Moments:
+        """Add up all rows of :func:`product_sums`."""
+        return cls.pooled((cls(space, gram) for _, gram in _partial_grams(cells, space)), space)
 
     @classmethod
     def pooled(cls, parts: Iterable[Moments], space: FeatureSpace) -> Moments:
         """The moments of the rows of all ``parts`` together."""
-        nothing = cls.from_sums([], space).matrix
-        return cls(space, sum((part.matrix for part in parts), nothing))
+        return cls(space, sum((part.gram for part in parts), cell_adder(space)([])))
 
     @property
     def row_count(self) -> int:
         """How many rows were summed."""
-        return round(self.matrix[0, 0])
+        return round(self.gram.weight)
 
     def restricted(self, space: FeatureSpace) -> Moments:
         """The moments of the same rows for a subset of the features."""
         slots = [0, *(1 + self.space.names.index(name) for name in space.names), -1]
-        return Moments(space, self.matrix[np.ix_(slots, slots)])
+        return Moments(space, self.gram.take(slots))
 
     def label_correlations(self) -> dict[str, float | None]:
         """Each feature's Pearson correlation with the label; ``None`` if either is constant."""
         if self.row_count < 2:
             return dict.fromkeys(self.space.names)
-        spread = gram.centred(self.matrix)
-        scales = np.sqrt(np.diagonal(spread) * spread[-1, -1])
+        spread = self.gram.centred()
+        squares = spread.diagonal() * spread[-1, -1]
         return {
-            name: float(np.clip(product / scale, -1, 1)) if scale else None
-            for name, product, scale in zip(self.space.names, spread[-1], scales)
+            name: (-1) ** (both < 0) * math.sqrt(min(both**2 / square, 1)) if square else None
+            for name, both, square in zip(self.space.names, spread[-1], squares)
         }
+
+
+def cell_adder(space: FeatureSpace) -> Callable[[Iterable[Mapping]], Gram]:
+    """A function that adds up rows of :func:`product_sums`, and can travel to a task."""
+    shape = {"blocks": len(space.team_columns), "levels": len(space.teams)}
+    return partial(Gram.of_cells, **shape, numbers=len(space.numbers))
+
+
+def _partial_grams(
+    cells: DataFrame, space: FeatureSpace, key: str | None = None
+) -> Iterable[tuple[Hashable, Gram]]:
+    """Matrices that add up to those of each value of ``key``: one each, or one for each task."""
+    add_cells = cell_adder(space)
+
+    def add_up(chunks: Iterable[Iterable[Mapping]]) -> list[tuple[Hashable, Gram]]:
+        totals = defaultdict(partial(add_cells, []))
+        for chunk in chunks:
+            groups = defaultdict(list)
+            for cell in chunk:
+                groups[key and cell[key]].append(cell)
+            for value, group in groups.items():
+                totals[value] += add_cells(group)
+        return list(totals.items())
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = add_up(batch.to_pylist() for batch in batches)
+        yield pa.record_batch({"totals": [cloudpickle.dumps(totals)]})
+
+    some = cells.take(MAX_COLLECTED_CELLS + 1)
+    if len(some) <= MAX_COLLECTED_CELLS:
+        return add_up([some])
+    by_task = cells.mapInArrow(in_task, "totals binary").collect()
+    return (entry for row in by_task for entry in pickle.loads(row.totals))

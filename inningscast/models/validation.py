@@ -6,24 +6,29 @@ venues are added together as each fit needs them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inningscast.frames import local_table
 from inningscast.models.features import FeatureSpace
-from inningscast.models.kernels import gram
 from inningscast.models.linear import LinearModel, predict_by_key
-from inningscast.models.moments import Moments, product_sums
+from inningscast.models.moments import Moments, cell_adder, product_sums
 from inningscast.operators.metrics import regression_metrics
 from inningscast.rules import TEST, TRAIN
 from inningscast.workspace import cut_lineage
 
 FOLDS = 5
 
+_COMPARISON_TYPES = {
+    "train_rows": "bigint",
+    "test_rows": "bigint",
+    "own_rmse": "double",
+    "shared_rmse": "double",
+}
+
 
 def cross_validate(training: DataFrame, space: FeatureSpace, folds: int = FOLDS) -> DataFrame:
     """Measure each fold with a model of the others. All rows of a match fall in one fold."""
@@ -63,37 +68,26 @@ def compare_local_models(usable: DataFrame, group: str) -> DataFrame:
     """Fit a model without teams to each ``group``, and test it beside one model for all groups.
 
     Each group and side is first reduced to its sums, so a group with a third of all rows costs no
-    more than any other. Tasks then solve the small systems, thousands at a time.
+    more than any other. Tasks then solve the small systems.
     """
     space = FeatureSpace(teams=(), team_columns=())
-    width = len(space.numbers) + 2
-    sums = cut_lineage(product_sums(usable, space, [group, "side"]))
-    train, test = (
-        sums.where(F.col("side") == side).select(group, F.col("sums").alias(side))
-        for side in (TRAIN, TEST)
-    )
-    overall = train.selectExpr(*(f"sum({TRAIN}[{slot}])" for slot in range(width**2))).first()
-    shared = gram.solve(np.reshape(overall, (width, width))) if overall[0] else None
-
-    @F.arrow_udf("struct<own_rmse: double, shared_rmse: double>")
-    def test_errors(train_sums: pa.Array, test_sums: pa.Array) -> pa.Array:
-        fitted, tested = (
-            column.flatten().to_numpy().reshape(-1, width, width)
-            for column in (train_sums, test_sums)
-        )
-        errors = [gram.rmse(tested, gram.solve(fitted)), gram.rmse(tested, shared)]
-        return pa.StructArray.from_arrays(errors, ["own_rmse", "shared_rmse"])
-
-    # The function sees every row, so an untested group lends it sums whose errors are discarded.
-    errors = F.when(F.col(TEST).isNotNull(), test_errors(TRAIN, F.coalesce(TEST, TRAIN)))
-    return (
-        train.where(F.col(group).isNotNull())
-        .join(test, group, "left")
-        .withColumn("errors", errors)
-        .select(
-            group,
-            F.col(TRAIN)[0].cast("bigint").alias("train_rows"),
-            F.zeroifnull(F.col(TEST)[0].cast("bigint")).alias("test_rows"),
-            "errors.*",
-        )
-    )
+    cells = cut_lineage(product_sums(usable, space, [group, "side"]))
+    overall = Moments.from_cells(cells.where(F.col("side") == TRAIN), space)
+    shared, add_cells = overall.gram.solve() if overall.row_count else None, cell_adder(space)
+
+    def compare(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        fitted = tested = add_cells([])
+        for own in map(pa.RecordBatch.to_pylist, batches):
+            fitted += add_cells(cell for cell in own if cell["side"] == TRAIN)
+            tested += add_cells(cell for cell in own if cell["side"] == TEST)
+        if fitted.weight:
+            errors = map(tested.rmse, (fitted.solve(), shared)) if tested.weight else (None, None)
+            counts = [[round(side.weight)] for side in (fitted, tested)]
+            columns = [pa.array(key), *counts, *(pa.array([error], "double") for error in errors)]
+            yield pa.record_batch(columns, [group, *_COMPARISON_TYPES])
+
+    fields = {group: dict(usable.dtypes)[group], **_COMPARISON_TYPES}
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())
+    return cells.where(F.col(group).isNotNull()).groupBy(group).applyInArrow(compare, schema)

@@ -10,6 +10,7 @@ from inningscast.models.moments import Moments, product_sums
 from inningscast.operators.cleaning import usable_rows
 from inningscast.rules import Rules
 from inningscast.streaming.runtime import StreamJob
+from inningscast.workspace import cut_lineage
 
 _TERM_SCHEMA = "term string, coefficient double, rows_seen bigint"
 
@@ -17,8 +18,8 @@ _TERM_SCHEMA = "term string, coefficient double, rows_seen bigint"
 class ModelRefresher(StreamJob):
     """After each batch, publishes the least-squares fit to all usable deliveries so far.
 
-    The state is one row of sums for each pair of teams. It does not grow, and no delivery is read
-    a second time.
+    The state is one row of sums for each pair of teams, and one more for each absurd value. No
+    delivery is read a second time.
     """
 
     def start(self, deliveries: DataFrame, rules: Rules) -> StreamingQuery:
@@ -26,7 +27,7 @@ class ModelRefresher(StreamJob):
         space = FeatureSpace(rules.teams)
 
         def publish(sums: DataFrame, batch_id: int) -> None:
-            moments = Moments.from_sums(sums.collect(), space)
+            moments = Moments.from_cells(cut_lineage(sums), space)
             if moments.row_count:
                 terms = LinearModel.from_moments(moments).terms
                 entries = [(*term, moments.row_count) for term in terms.items()]

@@ -5,6 +5,7 @@ import math
 import re
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal, localcontext
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,23 @@ def least_squares(x, y, weights=None):
     return np.append(y_mean - x_mean @ slopes, slopes)
 
 
+def exact_least_squares(rows, teams, weights=None):
+    """Like :func:`least_squares`, as the limit of a vanishing ridge penalty, with 700 digits."""
+    values = np.column_stack([np.ones(len(rows)), design(rows, teams), rows.total])
+    with localcontext() as context:
+        context.prec = 700
+        system = np.diag([Decimal(0), *[Decimal("1e-60")] * (values.shape[1] - 1)])
+        for row, weight in zip(values, np.ones(len(rows)) if weights is None else weights):
+            filled = np.flatnonzero(row)
+            digits = np.array([Decimal(value) for value in row[filled]])
+            system[np.ix_(filled, filled)] += np.outer(digits * Decimal(weight), digits)
+        for step in range(len(system) - 1):
+            pivot = system[step] / system[step, step]
+            system = system - np.outer(system[:, step], pivot)
+            system[step] = pivot
+    return system[:-1, -1].astype(float)
+
+
 def predict(coefficients, x):
     return coefficients[0] + x @ coefficients[1:]
 

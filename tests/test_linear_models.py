@@ -14,7 +14,7 @@ from inningscast.models.boosting import boost, fit_adaboost
 from inningscast.models.context import PENALTY, fit_context
 from inningscast.models.features import FeatureSpace, NoTrainingRowsError
 from inningscast.models.forest import fit_forest
-from inningscast.models.kernels import gram
+from inningscast.models.kernels.gram import Gram
 from inningscast.models.kernels.reweighting import weighted_median
 from inningscast.models.linear import fit_linear
 from inningscast.models.tree import fit_tree
@@ -38,10 +38,10 @@ def runs_and_totals(spark, pairs):
 def test_the_solver_finds_the_smallest_slopes_of_underdetermined_fits(values):
     x, y = values[:, :-1] * [0.1, 1, 1, 7] + [15, 100, 0, 30], values[:, -1] + 150.0
     rows = np.column_stack([np.ones(len(x)), x, y])
-    solved, expected = gram.solve(rows.T @ rows), least_squares(x, y)
+    solved, expected = Gram.of_sums(rows.T @ rows).solve(), least_squares(x, y)
     assert solved == pytest.approx(expected, rel=1e-6, abs=1e-6)
     error = rmse(y, predict(expected, x))
-    assert gram.rmse(rows.T @ rows, solved) == pytest.approx(error, abs=1e-4)
+    assert Gram.of_sums(rows.T @ rows).rmse(solved) == pytest.approx(error, abs=1e-4)
 
 
 def test_one_absurd_value_does_not_hide_the_other_features():
@@ -51,7 +51,7 @@ def test_one_absurd_value_does_not_hide_the_other_features():
     x[0, -1] = 2**31 - 1
     rows = np.column_stack([np.ones(len(x)), x, y])
     without_first_flag = least_squares(x[:, 1:] / [1, 1, 1, 1e7], y) / [1, 1, 1, 1, 1e7]
-    solved = gram.solve(rows.T @ rows)
+    solved = Gram.of_sums(rows.T @ rows).solve()
     assert predict(solved, x) == pytest.approx(predict(without_first_flag, x[:, 1:]))
     assert solved[1:4].sum() == pytest.approx(0, abs=1e-9)
 
@@ -197,7 +197,7 @@ def test_each_reported_effect_balances_the_residuals_of_its_name(spark, awkward_
     predicted = training.context_model(spark, awkward_dir).toPandas().set_index("row_id")
     residuals = train.total - train.row_id.map(predicted.prediction)
     expected = [
-        (role, name, residual / PENALTY)
+        (role, name, residual / PENALTY, int((train[role] == name).sum()))
         for role in CONTEXT_COLUMNS
         for name, residual in residuals.groupby(train[role]).sum().items()
     ]
@@ -210,7 +210,11 @@ def test_a_constant_total_is_predicted_exactly(spark, awkward_dir):
     assert model.coefficients == (150, *[0] * 21)
 
 
-def test_a_value_too_large_to_square_fails_clearly(spark):
+def test_a_value_too_large_to_square_is_fitted(spark):
     rows = spark.createDataFrame([(1e300, 1), (1.0, 2)], "runs double, total int")
-    with pytest.raises(OverflowError, match="too large"):
-        fit_linear(rows, RUNS_ONLY)
+    assert fit_linear(rows, RUNS_ONLY).coefficients == pytest.approx((2, -1e-300), abs=0, rel=1e-12)
+
+
+def test_a_context_fit_that_could_never_end_is_refused(spark):
+    with pytest.raises(ValueError, match="must be positive"):
+        fit_context(runs_and_totals(spark, [(1, 100)]), RUNS_ONLY, tolerance=0)
