@@ -11,14 +11,13 @@ def score_band(prediction: Column, rules: Rules) -> dict[str, Column]:
     """The columns ``score``, ``low`` and ``high`` of a prediction.
 
     The range is a pair of fixed offsets from the truncated prediction. It is not a confidence
-    interval, and it is not clamped to the runs already scored.
+    interval, and it is not clamped to the runs already scored. All three are null if any of them
+    does not fit a bigint.
     """
-    score = truncate(prediction)
-    return {
-        "score": score,
-        "low": F.try_subtract(score, F.lit(rules.band_below)),
-        "high": F.try_add(score, F.lit(rules.band_above)),
-    }
+    whole = truncate(prediction)
+    fits = whole.between(-(2**63) + rules.band_below, 2**63 - 1 - rules.band_above)
+    score = F.when(fits, whole)
+    return {"score": score, "low": score - rules.band_below, "high": score + rules.band_above}
 
 
 def band_text(low: Column, high: Column) -> Column:

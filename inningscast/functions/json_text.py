@@ -4,11 +4,16 @@ Read as a map of strings, an object keeps its repeated keys, but ``"7"`` and ``7
 text after the closing brace goes unnoticed. Two small edits before parsing close these gaps: every
 string gets a leading mark, and the text is put in an array before an end marker. The marker's key
 is the only string without the mark, so no input can imitate it.
+
+That parser refuses very long numbers and keys and very deep nesting, although they are valid. Long
+texts that it refuses are therefore read again in Python.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inningscast.functions.json_scan import marked_members
 from inningscast.functions.numbers import finite_or_null
 
 _MARK = "~"
@@ -16,6 +21,9 @@ _END_KEY = "end"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A shorter text reaches none of the limits of ``from_json``.
+_LONG_TEXT = 500
+
 
 def parse_marked(text: Column) -> Column:
     """Parse ``text`` into the form that :func:`object_members` reads.
@@ -33,6 +41,18 @@ def object_members(parsed: Column) -> Column:
     return F.when(ends_cleanly, F.get(parsed, 0))
 
 
+def or_read_again(members: Column, text: Column) -> Column:
+    """The :func:`object_members` of ``text``, also where it was too large for ``from_json``."""
+
+    @F.arrow_udf("map<string, string>")
+    def scan(texts: pa.Array) -> pa.Array:
+        found = [text and marked_members(text, _MARK) for text in texts.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.string()))
+
+    refused = members.isNull() & (F.octet_length(text) >= _LONG_TEXT)
+    return F.coalesce(members, scan(F.when(refused, F.make_valid_utf8(text))))
+
+
 def has_member(members: Column, key: str) -> Column:
     """Whether the object has ``key``, even with a JSON null."""
     return F.map_contains_key(members, _MARK + key)

@@ -6,7 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inningscast.functions.json_text import has_member, member_value, object_members, parse_marked
+from inningscast.functions.json_text import (
+    has_member,
+    member_value,
+    object_members,
+    or_read_again,
+    parse_marked,
+)
 from inningscast.functions.logic import all_of
 from inningscast.operators.columns import computed_once, require_columns
 from inningscast.operators.joins import join_lookup, measure
@@ -61,8 +67,8 @@ def bind_calls(messages: DataFrame, defaults: Defaults = REQUEST_DEFAULTS) -> Da
         .otherwise("bad_value")
     )
     checked = (
-        messages.withColumn("parsed", parse_marked(F.col("payload")))
-        .withColumn("members", object_members(F.col("parsed")))
+        computed_once(messages.withColumn("parsed", parse_marked(F.col("payload"))))
+        .withColumn("members", or_read_again(object_members(F.col("parsed")), F.col("payload")))
         .withColumns(arguments)
         .withColumn("status", status)
     )
