@@ -1,68 +1,76 @@
 """Tracking the accuracy of forecasts as the results of their matches come in."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inningscast.models.linear import LinearModel
 from inningscast.models.scoring import with_forecast
+from inningscast.operators.joins import join_lookup, measure
 from inningscast.operators.requests import as_innings_states
 from inningscast.rules import Rules
 from inningscast.streaming.runtime import StreamJob, first_arrivals
+from inningscast.streaming.upserts import UpsertTable
+from inningscast.workspace import cut_lineage
 
 _SUMS = ("pairs", "error_sum", "in_band")
 _DAY_SCHEMA = "request_day date, pairs bigint, error_sum double, in_band bigint"
+_RESULT_SCHEMA = "mid bigint, final_runs int"
+_FORECAST_SCHEMA = (
+    "mid bigint, request_id bigint, request_day date, prediction double, low bigint, high bigint"
+)
 
 
-@dataclass(frozen=True)
 class DailyBacktest(StreamJob):
     """Pairs each valid request with its match's result, whichever comes first, and sums by day.
 
-    The requests on one match are spread over ``salts`` join keys, and its result is copied to each.
-    That number is part of the stored state, so it must not change once the job has run.
+    The stream's state only tells which requests and results were seen. Results, and the forecasts
+    that came before theirs, are kept once each in tables that a batch searches by match.
     """
 
-    salts: int = 32
-
     def start(
         self, requests: DataFrame, results: DataFrame, model: LinearModel, rules: Rules
     ) -> StreamingQuery:
         """Start or resume following the streams ``requests`` and ``results``."""
         dated = requests.dropna(subset=["mid", "requested_at"])
         scored = with_forecast(as_innings_states(dated), model, rules).where("valid")
-        forecasts = scored.select(
-            "request_id",
-            "mid",
-            F.pmod(F.hash("request_id"), F.lit(self.salts)).alias("salt"),
-            F.to_date("requested_at").alias("request_day"),
-            "prediction",
-            "low",
-            "high",
-        )
-        finals = first_arrivals(results.select("mid", "final_runs").dropna(), "mid")
-        salted = finals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        pairs = first_arrivals(forecasts, "request_id").join(salted, ["mid", "salt"])
-        shares = pairs.selectExpr(
-            "request_day",
-            "1L AS pairs",
-            "abs(final_runs - prediction) AS error_sum",
-            "if(final_runs BETWEEN low AND high, 1L, 0L) AS in_band",
+        day = F.to_date("requested_at").alias("request_day")
+        forecasts = scored.select("mid", "request_id", day, "prediction", "low", "high")
+        finals = results.select("mid", "final_runs").dropna()
+        arrivals = forecasts.unionByName(finals, allowMissingColumns=True).withColumn(
+            "key", F.coalesce(F.col("request_id").cast("string"), F.format_string("mid %d", "mid"))
         )
-        return self._launch(shares.writeStream.foreachBatch(self._add))
+        once = first_arrivals(arrivals, "key").drop("key")
+        return self._launch(once.writeStream.foreachBatch(self._add))
 
     def accuracy(self) -> DataFrame:
         """For each day of requests: its settled forecasts, their mean error and the hits."""
         days = self._commits("days").read_latest(_DAY_SCHEMA)
         return days.selectExpr("request_day", "pairs", "error_sum / pairs AS mae", "in_band")
 
-    def _add(self, pairs: DataFrame, batch_id: int) -> None:
+    def _add(self, arrivals: DataFrame, batch_id: int) -> None:
         """Write the next version of the daily sums: the one before it plus this batch."""
+        shares = self._settle(cut_lineage(arrivals), batch_id).selectExpr(
+            "request_day",
+            "1L AS pairs",
+            "abs(final_runs - prediction) AS error_sum",
+            "if(final_runs BETWEEN low AND high, 1L, 0L) AS in_band",
+        )
         versions = self._commits("days")
         before = versions.read(_DAY_SCHEMA, [batch_id - 1] if batch_id else [])
         sums = [F.sum(name).alias(name) for name in _SUMS]
-        days = pairs.unionByName(before).groupBy("request_day").agg(*sums)
-        if not versions.write(batch_id, days):
-            # The batch is being replayed. Its join still has to run, or its state is not saved.
-            pairs.write.format("noop").mode("append").save()
+        versions.write(batch_id, shares.unionByName(before).groupBy("request_day").agg(*sums))
+
+    def _settle(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """The pairs that a batch completes. Forecasts that still lack a result are put by."""
+        results = UpsertTable(self._commits("results"), _RESULT_SCHEMA, ["mid"])
+        early = UpsertTable(self._commits("early"), _FORECAST_SCHEMA, ["mid", "request_id"])
+        finals = arrivals.where("request_id IS NULL")
+        results.upsert(finals, batch_id)
+        known = measure(results.lookup(measure(arrivals.select("mid").distinct()), batch_id))
+
+        forecasts = arrivals.where("request_id IS NOT NULL").drop("final_runs")
+        waited = early.lookup(measure(finals.select("mid")), batch_id - 1)
+        paired = join_lookup(forecasts.unionByName(waited), known, ["mid"])
+        early.upsert(paired.where("final_runs IS NULL"), batch_id)
+        return paired.where("final_runs IS NOT NULL")

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from inningscast.operators.cleaning import KEPT_COLUMNS, in_scope
 from inningscast.operators.csv_records import QUARANTINE_COLUMNS, check_dates, parse_records
 from inningscast.rules import OK, Rules
+from inningscast.sources.commits import Commits
 from inningscast.sources.csv_files import number_lines, stream_text
 from inningscast.sources.sinks import OUTCOME, Screen, Screened
 from inningscast.streaming.runtime import StreamJob
+from inningscast.streaming.upserts import absorbed_commits, live_commits, superseded_commits
 
 _SCREEN = Screen(("file_id", "line_no", "season", *KEPT_COLUMNS), QUARANTINE_COLUMNS)
 _SCHEMA = (
@@ -22,7 +24,10 @@ _SCHEMA = (
 
 
 class ExportLoader(StreamJob):
-    """Appends the cleaned rows of each new export to a table that is partitioned by season."""
+    """Appends the cleaned rows of each new export to a table that is partitioned by season.
+
+    Commits are merged at growing intervals, so readers open few however long the job has run.
+    """
 
     def start(
         self, csv_folder: str, rules: Rules, line_ending: str | None = None
@@ -34,11 +39,22 @@ class ExportLoader(StreamJob):
             is_ok = F.col("status") == OK
             kept = records.where(in_scope(rules) | ~is_ok)
             routed = _SCREEN.route(kept.withColumn("season", F.year("match_date")), is_ok)
-            self._commits("deliveries").write(batch_id, routed, [OUTCOME, "season"])
+            if absorbed := absorbed_commits(batch_id):
+                routed = routed.unionByName(self._table.read(_SCHEMA, absorbed))
+            self._table.write(batch_id, routed, [OUTCOME, "season"])
 
         text = stream_text(self.spark, csv_folder, line_ending)
         return self._launch(text.writeStream.foreachBatch(load))
 
     def deliveries(self) -> Screened:
         """The cleaned rows so far, and the lines that were malformed or had an unusable date."""
-        return _SCREEN.split(self._commits("deliveries").read(_SCHEMA))
+        live = live_commits(self._table.next_number() - 1)
+        return _SCREEN.split(self._table.read(_SCHEMA, live))
+
+    def superseded(self) -> list[str]:
+        """The folders that merges have made unnecessary, for a retention job to remove."""
+        return superseded_commits(self._table)
+
+    @property
+    def _table(self) -> Commits:
+        return self._commits("deliveries")

@@ -31,9 +31,10 @@ _STATE_SCHEMA = (
     "runs_last_5 bigint, wickets_last_5 bigint"
 )
 _FORECAST_SCHEMA = (
-    "mid bigint, overs double, runs bigint, wickets bigint, score bigint, low bigint, "
-    "high bigint, has_forecast boolean"
+    f"{_STATE_SCHEMA}, bat_team string, bowl_team string, score bigint, low bigint, high bigint, "
+    "has_forecast boolean"
 )
+_FORECAST_COLUMNS = ("mid", "overs", "runs", "wickets", "score", "low", "high")
 
 
 class _FeedJob(StreamJob):
@@ -98,7 +99,7 @@ class Scoreboard(_FeedJob):
 
 
 class LiveForecaster(_FeedJob):
-    """Renews the forecast of an innings whenever the feed touches it."""
+    """Renews the forecast of an innings whenever the feed touches it or its fixture changes."""
 
     def start(
         self,
@@ -109,24 +110,48 @@ class LiveForecaster(_FeedJob):
     ) -> StreamingQuery:
         """Start or resume following the stream ``events``.
 
-        ``read_fixtures`` is called for every batch, so matches can be listed while the job runs.
-        A new or changed fixture takes effect with the next event of its innings.
+        ``read_fixtures`` is called at the start and for every batch, so matches can be listed
+        late. Innings whose fixture is new or changed are then scored again, with or without events.
         """
+        listed = None
+
+        def current_fixtures() -> DataFrame:
+            nonlocal listed
+            fixtures = read_fixtures().select("mid", *TEAM_COLUMNS)
+            if self._forecasts.commits.latest() is not None:
+                checksum = fixtures.agg(F.bit_xor(F.xxhash64(*fixtures.columns))).first()
+                if checksum != listed:
+                    self._rescore(fixtures, model, rules)
+                listed = checksum
+            return fixtures
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             innings, states = self._advance(batch, batch_id)
-            teams = rows_with_keys(read_fixtures().select("mid", *TEAM_COLUMNS), innings)
-            forecasts = with_forecast(states.join(teams, "mid", "left"), model, rules)
-            # A correction can take an innings back into the warm-up. Storing that it has no
-            # forecast then withdraws the one from before.
-            has_forecast = F.col("valid") & past_warmup(rules.warmup_overs)
-            self._forecasts.upsert(forecasts.withColumn("has_forecast", has_forecast), batch_id)
+            teams = rows_with_keys(current_fixtures(), innings)
+            self._publish(states.join(teams, "mid", "left"), model, rules)
 
+        current_fixtures()
         return self._follow(events, publish)
 
     def forecasts(self) -> DataFrame:
         """One row per innings between allowed teams that is past the warm-up."""
-        return self._forecasts.read().where("has_forecast").drop("has_forecast")
+        return self._forecasts.read().where("has_forecast").select(*_FORECAST_COLUMNS)
+
+    def _rescore(self, fixtures: DataFrame, model: LinearModel, rules: Rules) -> None:
+        """Publish again the innings that were scored with other teams than ``fixtures`` name."""
+        teams = F.struct(*TEAM_COLUMNS)
+        stored = self._forecasts.read().withColumn("scored_with", teams).drop(*TEAM_COLUMNS)
+        stale = measure(stored.join(fixtures, "mid", "left").where(F.col("scored_with") != teams))
+        if stale.row_count:
+            self._publish(stale.rows, model, rules)
+
+    def _publish(self, states: DataFrame, model: LinearModel, rules: Rules) -> None:
+        """Store forecasts as the table's next commit. Storing the same ones again does no harm."""
+        # A correction can take an innings back into the warm-up. Storing that it has no forecast
+        # then withdraws the one from before.
+        has_forecast = F.col("valid") & past_warmup(rules.warmup_overs)
+        forecasts = with_forecast(states, model, rules).withColumn("has_forecast", has_forecast)
+        self._forecasts.upsert(forecasts, self._forecasts.commits.next_number())
 
     @property
     def _forecasts(self) -> UpsertTable:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from inningscast.session import default_settings
+from inningscast.session import default_settings, override_settings
 from inningscast.sources.commits import Commits
 
 # State that is never evicted must not live on the heap.
@@ -20,6 +24,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Adaptive execution does not size stateful stages, and a job keeps the number of its first start.
+PARTITIONS_SETTING = "spark.inningscast.statePartitions"
+DEFAULT_STATE_PARTITIONS = 64
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,9 +48,13 @@ class StreamJob:
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        # Adaptive execution does not size stateful stages. A query copies the settings on start.
-        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with default_settings(self.spark, STATE_SETTINGS | partitions):
+        given = (self.spark.conf.get(key, None) for key in (PARTITIONS_SETTING, _SHUFFLE_SETTING))
+        partitions = {_SHUFFLE_SETTING: next(filter(None, given), DEFAULT_STATE_PARTITIONS)}
+        # A query copies the settings on start.
+        with (
+            default_settings(self.spark, STATE_SETTINGS),
+            override_settings(self.spark, partitions),
+        ):
             return writer.start()
 
 
@@ -49,7 +62,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Let each ``key`` through once, however often and however late it is repeated.
 
     Streaming deduplication has no map-side combining, so all copies of a row would meet in one
-    task. Deduplicating by input partition first lets at most one copy from each get that far.
+    task. Each task therefore first drops the copies that it sees itself, which takes no state.
     """
-    lanes = stream.withColumn("_lane", F.spark_partition_id()).dropDuplicates([key, "_lane"])
-    return lanes.drop("_lane").dropDuplicates([key])
+
+    @F.arrow_udf("boolean")
+    def is_new(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for keys in batches:
+            first = pc.equal(pc.index_in(keys, keys), pa.array(np.arange(len(keys))))
+            yield pc.and_not(first, pc.is_in(keys, previous)) if previous else first
+            previous = keys
+
+    return stream.where(is_new.asNondeterministic()(key)).dropDuplicates([key])

@@ -43,8 +43,7 @@ class UpsertTable:
         """Apply one batch. Batches are numbered from 0 without gaps; a repeat changes nothing."""
         columns = StructType.fromDDL(self.schema).names
         changes = rows.select(*columns, F.lit(batch_id).cast("bigint").alias(BATCH))
-        absorbed = set(live_commits(batch_id - 1)) - set(live_commits(batch_id))
-        if absorbed:
+        if absorbed := absorbed_commits(batch_id):
             changes = changes.unionByName(self._stored(absorbed))
         current = latest_versions(changes, self.keys, self.version)
         self.commits.write(batch_id, current.sortWithinPartitions(*self.keys))
@@ -59,9 +58,7 @@ class UpsertTable:
 
     def superseded(self) -> list[str]:
         """The folders that merges have made unnecessary, for a retention job to remove."""
-        paths = self.commits.paths()
-        live = live_commits(max(paths, default=-1))
-        return [path for number, path in sorted(paths.items()) if number not in live]
+        return superseded_commits(self.commits)
 
     def _current(self, batch_id: int, wanted: Measured | None = None) -> DataFrame:
         live = live_commits(batch_id)
@@ -85,3 +82,15 @@ def live_commits(batch_id: int) -> list[int]:
         live.append(remaining - 1)
         remaining -= span
     return live
+
+
+def absorbed_commits(batch_id: int) -> set[int]:
+    """The earlier commits whose rows the commit of ``batch_id`` must take in."""
+    return set(live_commits(batch_id - 1)) - set(live_commits(batch_id))
+
+
+def superseded_commits(commits: Commits) -> list[str]:
+    """The folders of all commits that a later one has taken in."""
+    paths = commits.paths()
+    live = live_commits(max(paths, default=-1))
+    return [path for number, path in sorted(paths.items()) if number not in live]

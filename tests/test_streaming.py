@@ -13,11 +13,13 @@ from inningscast.operators.joins import measure
 from inningscast.queries import streams
 from inningscast.queries.inputs import Inputs
 from inningscast.schemas import CSV_HEADER
+from inningscast.session import override_settings
 from inningscast.sources.commits import Commits
 from inningscast.sources.tables import Tables
 from inningscast.streaming.exports import ExportLoader
 from inningscast.streaming.feed import LiveForecaster
 from inningscast.streaming.refresh import ModelRefresher
+from inningscast.streaming.runtime import PARTITIONS_SETTING
 from inningscast.streaming.upserts import UpsertTable, live_commits
 from tests.support import assert_same_rows, executed_plan, frame
 
@@ -120,6 +122,37 @@ def test_a_running_forecaster_follows_corrections(spark, tmp_path):
         query.stop()
 
 
+def test_a_late_or_changed_fixture_gets_its_forecast_without_further_events(spark, tmp_path):
+    rules = Rules(("A", "B"))
+    space = FeatureSpace(rules.teams)
+    model = LinearModel(space, (100.0, *(9.0 * (name == "bat_team_B") for name in space.names)))
+    job, feed = LiveForecaster(spark, str(tmp_path / "job")), tmp_path / "ball_events.parquet"
+
+    def scores(batting, new_innings=None):
+        if new_innings:
+            event = {"event_id": new_innings, "mid": new_innings, "seq": 1, "overs": 6.0}
+            frame(spark, "ball_events", [event]).write.parquet(str(feed), mode="append")
+        listed = [{"mid": mid, "bat_team": team, "bowl_team": "A"} for mid, team in batting.items()]
+        events = Tables(spark, str(tmp_path)).stream("ball_events")
+        job.start(events, lambda: frame(spark, "fixtures", listed), model, rules).awaitTermination()
+        return {row.mid: row.score for row in job.forecasts().collect()}
+
+    assert scores({}, new_innings=1) == {}
+    assert scores({1: "A"}) == {1: 100}
+    assert scores({1: "B", 2: "A"}, new_innings=2) == {1: 109, 2: 100}
+    assert scores({2: "A"}) == {2: 100}
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_score_requests", "stream_score_messages", "stream_backtest_daily"]
+)
+def test_keys_are_kept_in_one_store_of_the_size_asked_for(spark, awkward_dir, tmp_path, name):
+    with override_settings(spark, {PARTITIONS_SETTING: 3}):
+        getattr(streams, name)(spark, awkward_dir, str(tmp_path))
+    [store] = (tmp_path / "checkpoint" / "state").iterdir()
+    assert sorted(path.name for path in store.glob("[0-9]*")) == ["0", "1", "2"]
+
+
 def test_the_refreshed_model_can_score(spark, awkward_dir, tmp_path):
     inputs, job = Inputs(spark, awkward_dir), ModelRefresher(spark, str(tmp_path))
     job.start(inputs.stream("deliveries"), inputs.rules).awaitTermination()
