@@ -16,7 +16,7 @@ from inningscast.sources.sinks import OUTCOME, Screen, Screened
 
 _RECORDS = Screen(("file_id", "line_no", *DELIVERY_COLUMNS), QUARANTINE_COLUMNS)
 
-_INTAKE = Screen((*DELIVERY_COLUMNS, "merge_no", "file_id"), QUARANTINE_COLUMNS)
+_INTAKE = Screen((*DELIVERY_COLUMNS, "merge_no", "file_id"), ("merge_no", *QUARANTINE_COLUMNS))
 _ARCHIVE_SCHEMA = f"{DELIVERY_SCHEMA}, merge_no int, file_id bigint"
 _INTAKE_SCHEMA = (
     f"{_ARCHIVE_SCHEMA}, file string, line_no int, line_text string, status string, "
@@ -61,9 +61,10 @@ class Archive:
         """The rows after all merges so far."""
         return self._current().select(*DELIVERY_COLUMNS)
 
-    def quarantine(self) -> DataFrame:
-        """The lines that the last merge set aside: malformed ones and those without a ``mid``."""
-        return _INTAKE.split(self._intake.read_latest(_INTAKE_SCHEMA)).quarantined
+    def quarantine(self, merge_no: int | None = None) -> DataFrame:
+        """The lines that one merge or all set aside: malformed ones and those without a ``mid``."""
+        chosen = None if merge_no is None else [merge_no]
+        return _INTAKE.split(self._intake.read(_INTAKE_SCHEMA, chosen)).quarantined
 
     def merge_folder(self, csv_folder: str, line_ending: str | None = None) -> DataFrame:
         """Merge the exports under ``csv_folder``, and report what became of each innings."""

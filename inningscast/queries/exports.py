@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningscast.frames import on_all_cores
+from inningscast.models.forest import FOREST_DEPTH
 from inningscast.operators.csv_records import infer_types
 from inningscast.plans.ingestion import Archive, ingest_csv
 from inningscast.plans.workflow import run_from_csv
@@ -41,15 +42,24 @@ def merge_csv_into_archive(
     return archive.merge_lines(on_all_cores(inputs.read("delivery_lines")))
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exports as a stream of files into a cleaned table that is stored by season."""
-    inputs = Inputs(spark, data_dir)
-    loader = ExportLoader(spark, new_folder(spark, "export-loader"))
-    loader.start(_restored_files(inputs), inputs.rules, LINE_ENDING).awaitTermination()
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the exports as a stream of files into a cleaned table that is stored by season.
+
+    Given the same ``output`` again, it loads only the exports that were archived since.
+    """
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "export-loader")
+    restore_files(inputs.read("delivery_lines"), f"{output}/exports")
+    loader = ExportLoader(spark, output)
+    loader.start(f"{output}/exports", inputs.rules, LINE_ENDING).awaitTermination()
     return loader.deliveries().accepted
 
 
-def full_run_from_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_run_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    forest_depth: int | None = FOREST_DEPTH,
+) -> DataFrame:
     """Run the whole workflow on the exports, and return the range for each forecast request."""
     inputs = Inputs(spark, data_dir)
     forecasts = run_from_csv(
@@ -58,6 +68,7 @@ def full_run_from_csv(spark: SparkSession, data_dir: str, output: str | None = N
         inputs.rules,
         output or new_folder(spark, "full-run"),
         LINE_ENDING,
+        forest_depth,
     )
     return forecasts.select("request_id", "score", "low", "high")
 

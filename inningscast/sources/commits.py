@@ -72,8 +72,17 @@ class Commits:
         return self.read(schema, [] if latest is None else [latest])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark can reach."""
+    store, place = _locate(spark, path)
+    return store.exists(place)
+
+
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """List matching paths on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
+    store, place = _locate(spark, pattern)
+    return [status.getPath().toString() for status in store.globStatus(place) or []]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place

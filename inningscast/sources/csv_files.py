@@ -14,17 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inningscast.frames import rows_per_task
 from inningscast.functions.csv_text import header_layout
 from inningscast.functions.names import named
 from inningscast.operators.columns import require_columns
 from inningscast.operators.joins import join_lookup, measure
 from inningscast.schemas import CSV_HEADER
 from inningscast.session import default_settings
+from inningscast.sources.commits import exists
 from inningscast.sources.tables import file_stream
 
-MAX_PART_LINES = 500_000
+PART_LINES = 500_000
 LINE_ENDING = "\r\n"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def scan_csv(
@@ -88,38 +89,47 @@ def number_lines(text: DataFrame, must_be_ordered: bool = False) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = PART_LINES) -> None:
     """Write a table of ``(file_id, line_no, line_text)`` out as the files that it archives.
 
-    Long files are written in parts, by many tasks. A line that the table lacks is left blank, so
-    that all others keep their numbers. Lines end in ``LINE_ENDING``.
+    Long files are written in parts, by many tasks; parts that ``folder`` has already are skipped. A
+    line that the table lacks is left blank, so that all others keep their numbers. Lines end in
+    ``LINE_ENDING``. The table is scanned twice, once for the headers that later parts repeat.
     """
-    if lines_per_part is None:
-        # Parts are hashed to tasks, and several to a task even out the load.
-        lines_per_part = rows_per_task(lines.sparkSession, lines.count() // 4, MAX_PART_LINES)
-    line_no = F.col("line_no").cast("bigint")
+    line_no, line_text = F.col("line_no").cast("bigint"), F.col("line_text")
     offset = F.floor((line_no - 2) / lines_per_part) * lines_per_part
     placed = lines.withColumn("line_offset", F.when(line_no == 1, 0).otherwise(offset))
     part = ["file_id", "line_offset"]
 
-    headers = measure(lines.where(line_no == 1).select("file_id", "line_text"))
-    openings = join_lookup(placed.select(*part).distinct(), headers, ["file_id"]).selectExpr(
-        *part, "1 AS place", "line_text"
-    )
-    data = placed.where(line_no != 1).selectExpr(
-        *part, "int(line_no - line_offset) AS place", "line_text"
+    openings = (
+        placed.where(~line_no.between(2, lines_per_part + 1))
+        .groupBy("file_id")
+        .agg(
+            F.max(F.when(line_no == 1, line_text)).alias("line_text"),
+            F.collect_set(F.nullifzero("line_offset")).alias("offsets"),
+        )
+        .selectExpr("file_id", "explode(offsets) AS line_offset", "1 AS place", "line_text")
     )
+    rows = openings.union(placed.selectExpr(*part, "int(line_no - line_offset)", "line_text"))
+    if exists(lines.sparkSession, folder):
+        reader = lines.sparkSession.read.format("binaryFile")
+        written = reader.load(folder, recursiveFileLookup=True)
+        numbers = [_number_in_path(f"/{name}=(-?[0-9]+)/").alias(name) for name in part]
+        parts = written.withColumnRenamed("path", "file").select(*numbers)
+        rows = join_lookup(rows, measure(parts), part, "left_anti")
+
     previous = F.lag("place", default=0).over(Window.partitionBy(*part).orderBy("place"))
     blanks = F.repeat(F.lit(LINE_ENDING), F.col("place") - previous - 1)
-    text = F.when(
-        F.col("line_text").contains(LINE_ENDING), F.raise_error("A line holds a line ending")
-    ).otherwise(F.col("line_text"))
+    # Readers drop one byte-order mark from a file, so a header that starts with one needs a second.
+    guard = F.when((F.col("place") == 1) & line_text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    complaint = F.raise_error("A line holds a line ending")
+    text = F.when(line_text.contains(LINE_ENDING), complaint).otherwise(line_text)
     (
-        openings.union(data)
-        .withColumn("value", F.concat_ws("", blanks, text))
+        rows.withColumn("value", F.concat_ws("", blanks, guard, text))
         .sortWithinPartitions(*part, "place")
         .select(*part, "value")
-        .write.partitionBy(*part)
+        .write.mode("append")
+        .partitionBy(*part)
         .text(folder, lineSep=LINE_ENDING)
     )
 

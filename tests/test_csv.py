@@ -2,6 +2,7 @@
 
 import gzip
 import itertools
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -14,6 +15,7 @@ from inningscast.operators.columns import MissingColumnsError
 from inningscast.plans.ingestion import Archive, ingest_csv
 from inningscast.queries import exports
 from inningscast.schemas import CSV_HEADER, DELIVERY_COLUMNS
+from inningscast.session import override_settings
 from inningscast.sources.csv_files import (
     LINE_ENDING,
     number_lines,
@@ -22,8 +24,10 @@ from inningscast.sources.csv_files import (
     scan_csv,
 )
 from inningscast.sources.tables import Tables
+from inningscast.streaming import upserts
+from inningscast.streaming.exports import ExportLoader
 from tests import brute_force
-from tests.support import assert_same_rows, frame, read_records, settings
+from tests.support import assert_same_rows, frame, plans_since, read_records, write_tables
 
 HEADER = ",".join(CSV_HEADER)
 
@@ -57,7 +61,7 @@ def test_lines_keep_their_numbers_across_parts_and_splits(spark, awkward_dir, tm
     lines = Tables(spark, awkward_dir).read("delivery_lines")
     restore_files(lines, str(tmp_path / "files"), lines_per_part=400)
     data_lines = "line_no != 1 AND line_text != ''"
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9001}):
+    with override_settings(spark, {"spark.sql.files.maxPartitionBytes": 9001}):
         text = read_text(spark, str(tmp_path / "files"), LINE_ENDING)
         assert text.where("split_start > 0").count() > 0
         numbered = number_lines(text).where(data_lines).select(*lines.columns)
@@ -154,6 +158,17 @@ def small_archive(spark, folder):
     return Archive(str(folder / "archive"), frame(spark, "deliveries", rows), snapshot_every=3)
 
 
+def archived(folder, files):
+    """A folder of tables whose archived exports have these lines."""
+    lines = [
+        {"file_id": file_id, "line_no": number, "line_text": text}
+        for file_id, texts in files.items()
+        for number, text in enumerate(texts, start=1)
+    ]
+    teams = [{"team": name, "allowed": True} for name in "AB"]
+    return write_tables(folder, delivery_lines=lines, teams=teams, deliveries=[])
+
+
 def export(path, *lines):
     path.write_text("\n".join([HEADER, *lines]))
     return str(path)
@@ -175,8 +190,38 @@ def test_a_stopped_merge_is_whole_or_absent_and_can_be_repeated(spark, tmp_path,
         archive.merge_folder(path)
         assert_same_rows(archive.deliveries().select("mid", "runs"), merged)
     assert archive.deliveries().columns == list(DELIVERY_COLUMNS)
-    refused = archive.quarantine().select("line_no", "status")
-    assert_same_rows(refused, [(5, "no_mid"), (6, "bad_shape")])
+    refusals, merges = [(5, "no_mid"), (6, "bad_shape")], 3 if unfinished == "snapshots" else 2
+    assert_same_rows(archive.quarantine(merges - 1).select("line_no", "status"), refusals)
+    refused = archive.quarantine().select("merge_no", "line_no", "status")
+    assert_same_rows(refused, [(number, *line) for number in range(merges) for line in refusals])
+
+
+def test_a_byte_order_mark_in_an_archived_header_gets_one_ruling_everywhere(spark, tmp_path):
+    files = {1: ["\ufeff" + HEADER, line(1)], 2: [HEADER, line(2)]}
+    folder = archived(tmp_path, files | {3: ["\ufeffnote," + HEADER, "x," + line(3)]})
+    statuses = exports.csv_ingest(spark, folder).select("file_id", "status")
+    assert_same_rows(statuses, [(1, "bad_header"), (2, "ok"), (3, "ok")])
+    for query in (exports.stream_csv_ingest, exports.merge_csv_into_archive):
+        assert_same_rows(query(spark, folder).select("file_id"), [(2,), (3,)])
+
+
+def test_the_export_stream_resumes_and_merges_its_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGE_FACTOR", 2)
+    for count in (0, 1, 2, 2, 3):
+        folder = archived(tmp_path, {n: [HEADER, line(n), "broken"] for n in range(count)})
+        stored = exports.stream_csv_ingest(spark, folder, str(tmp_path / "job"))
+        assert_same_rows(stored.select("file_id", "season"), [(n, 2016) for n in range(count)])
+    assert {re.search(r"commit=(\d+)", path)[1] for path in stored.inputFiles()} == {"1", "2"}
+    loader = ExportLoader(spark, str(tmp_path / "job"))
+    assert loader.deliveries().quarantined.count() == 3 and len(loader.superseded()) == 1
+
+
+def test_restoring_files_scans_the_lines_twice(spark, awkward_dir, tmp_path):
+    lines = Tables(spark, awkward_dir).read("delivery_lines")
+    mark, _ = plans_since(spark)
+    with override_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        restore_files(lines, str(tmp_path / "files"))
+    assert "".join(plans_since(spark, mark)[1]).count("ReadSchema") == 2
 
 
 @pytest.mark.parametrize(
