@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("inningscast").setLevel(logging.INFO)
     try:
         arguments.command(build_session(), arguments).show(arguments.show, truncate=40)
-    except (MissingColumnsError, NoTrainingRowsError, OverflowError) as error:
+    except (MissingColumnsError, NoTrainingRowsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     except PySparkException as error:
         if error.getCondition() not in _USER_ERRORS:
@@ -79,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         return options
 
-    _add_rules(add("run", _run, "csv", "requests", "output"))
+    _add_depth(_add_rules(add("run", _run, "csv", "requests", "output")))
     add("ingest", _ingest, "csv", "output")
     add("merge", _merge, "csv", "deliveries", "archive")
 
@@ -89,22 +89,20 @@ def build_parser() -> argparse.ArgumentParser:
     clean = _add_rules(add("clean", _clean, "deliveries", "output"))
     clean.add_argument("--strict", action="store_true", help="fail on an unusable date")
 
-    train = _add_rules(add("train", _train, "deliveries", "output"))
-    train.add_argument(
-        "--forest-depth",
-        type=int,
-        default=FOREST_DEPTH,
-        metavar="LEVELS",
-        help="the depth of the forest's trees (default: %(default)s)",
-    )
+    _add_depth(_add_rules(add("train", _train, "deliveries", "output")))
 
     score = add("score", _score, "models", "requests", "output")
     score.add_argument("--strict", action="store_true", help="fail on an invalid request")
 
-    query = add("query", _query, "data")
+    query = _add_depth(add("query", _query, "data"), default=argparse.SUPPRESS)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list below")
     query.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
-    query.add_argument("--output", metavar="PATH", help="where a job writes, and a stream resumes")
+    query.add_argument(
+        "--output",
+        default=argparse.SUPPRESS,
+        metavar="PATH",
+        help="where a job writes, and a stream resumes",
+    )
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
@@ -134,6 +132,22 @@ def _add_rules(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return options
 
 
+def _add_depth(
+    options: argparse.ArgumentParser, default: int | str = FOREST_DEPTH
+) -> argparse.ArgumentParser:
+    def depth(text: str) -> int | None:
+        return None if text == "full" else int(text)
+
+    options.add_argument(
+        "--forest-depth",
+        type=depth,
+        default=default,
+        metavar="LEVELS",
+        help=f"the depth of the forest's trees, or 'full' (default: {FOREST_DEPTH})",
+    )
+    return options
+
+
 def _rules(spark: SparkSession, arguments: argparse.Namespace) -> Rules:
     teams = arguments.teams or allowed_teams(spark.read.parquet(arguments.register))
     return Rules(tuple(teams), arguments.warmup_overs, arguments.last_training_season)
@@ -153,8 +167,9 @@ def _accepted(result: Screened) -> DataFrame:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Go all the way from CSV exports to compared models and forecasts."""
-    requests = _requests(spark, arguments.requests)
-    return run_from_csv(arguments.csv, requests, _rules(spark, arguments), arguments.output)
+    requests, rules = _requests(spark, arguments.requests), _rules(spark, arguments)
+    depth = arguments.forest_depth
+    return run_from_csv(arguments.csv, requests, rules, arguments.output, forest_depth=depth)
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -198,8 +213,9 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a named report or job on a folder of tables."""
     query = all_queries()[arguments.name]
-    options = {"output": arguments.output} if arguments.output else {}
-    if not options.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{arguments.name} takes no --output; use --save to store its result")
+    given = vars(arguments)
+    options = {name: given[name] for name in ("output", "forest_depth") if name in given}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.name} takes no --{min(unknown).replace('_', '-')}")
     result = query(spark, arguments.data, **options)
     return write_table(result, arguments.save) if arguments.save else result

@@ -1,6 +1,5 @@
-"""Making small DataFrames, and sizing the tasks of large ones."""
+"""Making small DataFrames, and spreading small tables over the cores."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -8,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MIN_TASK_ROWS = 10_000
-
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few values, such as coefficients, into a table that needs no Python worker."""
@@ -18,12 +15,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def rows_per_task(spark: SparkSession, row_count: int, most: int) -> int:
-    """A task size that gives every core work, is worth starting a task for, and fits ``most``."""
-    share = math.ceil(row_count / spark.sparkContext.defaultParallelism)
-    return min(max(share, MIN_TASK_ROWS), most)
-
-
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a table with far fewer splits than there are cores, before costly work on each row.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from inningscast.functions.names import named
-from inningscast.schemas import ROW_KEYS
 
 
 class MissingColumnsError(ValueError):
@@ -34,12 +33,6 @@ def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*map(named, names))
 
 
-def row_key(rows: DataFrame) -> list[str]:
-    """The columns that tell deliveries apart; all columns if the table has no known key."""
-    present = rows.columns
-    return next((list(key) for key in ROW_KEYS if set(key) <= set(present)), present)
-
-
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the numeric columns, in table order."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

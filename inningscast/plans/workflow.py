@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from inningscast.models.forest import FOREST_DEPTH
 from inningscast.models.store import load_models
 from inningscast.operators.cleaning import (
     KEPT_COLUMNS,
@@ -26,7 +27,12 @@ logger = logging.getLogger(__name__)
 
 
 def run_from_csv(
-    csv_folder: str, requests: DataFrame, rules: Rules, output: str, line_ending: str | None = None
+    csv_folder: str,
+    requests: DataFrame,
+    rules: Rules,
+    output: str,
+    line_ending: str | None = None,
+    forest_depth: int | None = FOREST_DEPTH,
 ) -> DataFrame:
     """Load, clean, correlate, split, fit and compare, then forecast ``requests``.
 
@@ -50,6 +56,6 @@ def run_from_csv(
     cleaned = cleaned_rows(deliveries, rules).select(*KEPT_COLUMNS)
     write_table(correlation_grid(cleaned), f"{output}/correlations")
 
-    train_and_compare(temporal_split(deliveries, rules), rules, output)
+    train_and_compare(temporal_split(deliveries, rules), rules, output, forest_depth)
     linear = load_models(spark, f"{output}/models", ["linear"])["linear"]
     return answer_requests(requests, linear, rules, f"{output}/forecasts")

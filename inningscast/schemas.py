@@ -21,9 +21,6 @@ DELIVERY_TYPES = {
 DELIVERY_COLUMNS = tuple(DELIVERY_TYPES)
 DELIVERY_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in DELIVERY_TYPES.items())
 
-# What identifies a delivery that came from the archive, from a CSV export and from the feed.
-ROW_KEYS = (("row_id",), ("file_id", "line_no"), ("mid", "seq"))
-
 # The delivery columns as the header of a CSV export spells them.
 _CSV_SPELLINGS = {"match_date": "date", "non_striker": "non-striker"}
 CSV_HEADER = tuple(_CSV_SPELLINGS.get(name, name) for name in DELIVERY_COLUMNS)

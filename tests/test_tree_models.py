@@ -1,22 +1,31 @@
 """The tree and the forest, and saving and comparing all kinds of model."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from inningscast.models.boosting import fit_adaboost
 from inningscast.models.context import fit_context
 from inningscast.models.features import FeatureSpace
 from inningscast.models.forest import fit_forest
+from inningscast.models.kernels.bootstrap import occurrences
 from inningscast.models.scoring import predict_requests
 from inningscast.models.selection import TUNING_DEPTHS, compare_models, tune_tree_depth
 from inningscast.models.store import load_models, save_models
 from inningscast.models.tree import fit_tree
 from inningscast.operators.cleaning import Split
+from inningscast.operators.joins import BROADCAST_SETTING
 from inningscast.plans.forecasting import predict_from_saved
 from inningscast.queries import forecasts, training
 from inningscast.queries.inputs import Inputs
+from inningscast.session import override_settings
 from tests import brute_force
 from tests.brute_force import design, least_squares, predict, regression_tree, rmse
 from tests.support import assert_same_rows, executed_plan, read_records
@@ -50,8 +59,8 @@ def test_the_tree_is_the_same_however_it_is_spread_over_tasks(inputs, tree_predi
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_tree_too_large_to_broadcast_predicts_the_same(inputs, tree_predictions):
     tree = fit_tree(inputs.split.train, inputs.space, task_rows=500)
-    predicted = tree.with_leaves(inputs.usable, task_rows=100)
-    assert_same_rows(predicted.select("row_id", "leaf_value"), tree_predictions)
+    predicted = tree.transform(inputs.usable, task_rows=100)
+    assert_same_rows(predicted.select("row_id", "prediction"), tree_predictions)
     assert "NestedLoop" not in executed_plan(predicted)
 
 
@@ -70,12 +79,39 @@ def test_a_lopsided_crown_is_followed_to_its_end(spark):
     assert tree.transform(rows).where("prediction != total").isEmpty()
 
 
-def test_values_closer_than_the_bins_of_the_crown_are_parted_in_the_branches(spark):
+def test_closely_spaced_values_are_all_parted(spark):
     rows = spark.range(2000).selectExpr("5 + id / 10000 AS overs", "id AS total")
     tree = fit_tree(rows, FeatureSpace((), (), ("overs",)), task_rows=600)
     assert tree.transform(rows).where("prediction != total").isEmpty()
 
 
+@pytest.mark.parametrize("task_rows", [1000, 10_000, 20_000])
+def test_a_step_between_close_values_is_found_at_any_size(spark, task_rows):
+    columns = "5.002 + id / 1e7 AS overs", "if(id <= 5000, 100, 200) AS total"
+    rows = spark.range(10_001).selectExpr(*columns)
+    tree = fit_tree(rows, FeatureSpace((), (), ("overs",)), task_rows=task_rows)
+    assert tree.transform(rows).where("prediction != total").isEmpty()
+
+
+def test_large_counts_give_the_same_splits_for_any_task_size(spark):
+    rows = spark.range(3000).selectExpr(
+        "100000 + pmod(hash(id), 900) AS runs", "id % 7 AS wickets", "runs % 300 + wickets AS total"
+    )
+    space = FeatureSpace((), (), ("runs", "wickets"))
+    one, other = (
+        fit_tree(rows, space, 4, task_rows).nodes.rows.where("feature >= 0").drop("branch", "node")
+        for task_rows in (150, 5000)
+    )
+    assert_same_rows(one, other.collect(), tolerance=0)
+
+
+def test_a_tree_may_be_of_any_depth(spark):
+    rows = spark.range(150).selectExpr("id AS runs", "id % 2 AS total")
+    tree = fit_tree(rows, FeatureSpace((), (), ("runs",)))
+    assert not tree.nodes.rows.where("depth > 100").isEmpty()
+    assert tree.transform(rows).where("prediction != total").isEmpty()
+
+
 def test_tuning_measures_the_tree_of_each_depth(spark, awkward_dir):
     teams, train, _ = brute_force.split(awkward_dir)
     sides = train[train.season < 2016], train[train.season == 2016]
@@ -119,6 +155,73 @@ def test_the_forest_does_not_depend_on_the_order_of_its_input(inputs):
     assert_same_rows(one, other.collect())
 
 
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, inputs, awkward_dir, tmp_path):
+    command = ["query", "random_forest", "--data", awkward_dir, "--forest-depth", "5", "--save"]
+    one_core = f"--master local[1] --conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "inningscast", *command, str(tmp_path / "predicted")],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": one_core},
+        cwd=Path(__file__).parent.parent,
+        check=True,
+    )
+    here = training.random_forest(spark, awkward_dir, forest_depth=5).collect()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "predicted")), here, tolerance=0)
+
+
+def test_a_forest_too_large_for_tasks_and_broadcasts_is_the_same(spark, inputs):
+    def predicted(task_rows):
+        forest = fit_forest(inputs.split.train, inputs.space, 4, None, 1, ["row_id"], task_rows)
+        return forest.with_out_of_bag(inputs.usable, F.col("side") == "train")
+
+    expected = predicted(10**6)
+    with override_settings(spark, {BROADCAST_SETTING: -1}):
+        assert_same_rows(predicted(400).select(expected.columns), expected.collect(), 1e-14)
+
+
+@pytest.mark.parametrize("copies", [1, 3, 10**6])
+def test_resamples_hold_rows_a_poisson_number_of_times(copies):
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 2000)
+    drawn = occurrences(hashes, np.full(2000, copies), np.arange(100))
+    assert (drawn.mean(), drawn.var()) == pytest.approx((copies, copies), rel=0.02)
+    assert np.mean(drawn == 0) == pytest.approx(np.exp(-copies), abs=0.005)
+    assert abs(np.corrcoef(drawn[0], drawn[1])[0, 1]) < 0.1
+
+
+def test_no_tree_of_a_tiny_forest_is_left_without_rows(spark):
+    rows = spark.range(1).selectExpr("id AS runs", "150 AS total")
+    forest = fit_forest(rows, FeatureSpace((), (), ("runs",)), tree_count=10)
+    assert forest.transform(rows).first().prediction == 150
+
+
+def test_full_trees_know_their_rows_and_are_validated_on_the_others(spark, tiny_dir, tmp_path):
+    teams, train, test = brute_force.split(tiny_dir)
+    found = training.deep_forest_out_of_bag(spark, tiny_dir, str(tmp_path)).toPandas()
+    assert list(found) == ["row_id", "side", "total", "prediction", "oob_trees", "oob_prediction"]
+    fitted, tested = (found.set_index("row_id").loc[side.row_id] for side in (train, test))
+    assert len(found) == len(train) + len(test) and 35 < fitted.oob_trees.mean() < 39
+    assert (tested.oob_trees == 100).all() and (tested.oob_prediction == tested.prediction).all()
+
+    agreed = train.groupby(FeatureSpace(teams).input_columns).total.transform("nunique") == 1
+    in_bag = 100 * fitted.prediction - fitted.oob_trees * fitted.oob_prediction
+    assert np.allclose((in_bag / (100 - fitted.oob_trees) - fitted.total)[agreed.to_numpy()], 0)
+    assert rmse(fitted.total, fitted.oob_prediction) > 2 * rmse(fitted.total, fitted.prediction)
+
+    linear = predict(least_squares(design(train, teams), train.total), design(test, teams))
+    errors = {"forest": rmse(tested.total, tested.prediction), "linear": rmse(test.total, linear)}
+    stored = spark.read.parquet(str(tmp_path / "comparison"))
+    assert_same_rows(stored.select("model", "rmse"), errors.items())
+
+
+def test_forest_tuning_measures_the_forest_of_each_depth(spark, inputs, awkward_dir):
+    tuned = training.forest_depth_tuning(spark, awkward_dir)
+    report = {row.max_depth: row for row in tuned.collect()}
+    forest = fit_forest(inputs.split.train.where("season < 2016"), inputs.space, max_depth=6)
+    predicted = forest.transform(inputs.split.train.where("season = 2016")).toPandas()
+    assert report[6].validation_rmse == pytest.approx(rmse(predicted.total, predicted.prediction))
+    [chosen] = (row for row in report.values() if row.selected)
+    assert chosen.validation_rmse == min(row.validation_rmse for row in report.values())
+
+
 def test_the_features_that_carry_the_scoring_rate_matter_most(spark, awkward_dir):
     ranking = training.forest_feature_importance(spark, awkward_dir).toPandas().sort_values("place")
     assert list(ranking.place) == list(range(1, 22))
@@ -158,7 +261,7 @@ def test_saved_models_predict_exactly_as_before(spark, inputs, tmp_path):
 
 
 def test_a_saved_context_model_predicts_exactly_as_before(spark, inputs, tmp_path):
-    model = fit_context(inputs.split.train, inputs.space, max_sweeps=1)
+    model = fit_context(inputs.split.train, inputs.space, tolerance=1)
     save_models(spark, {"context": model}, str(tmp_path))
     loaded = load_models(spark, str(tmp_path))["context"]
     before = model.transform(inputs.split.test).collect()
