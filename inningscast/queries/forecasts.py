@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inningscast.models import scoring
 from inningscast.models.store import save_models
 from inningscast.models.tree import fit_tree
 from inningscast.operators import requests
+from inningscast.operators.drift import distribution_drift
+from inningscast.plans import promotion
 from inningscast.plans.forecasting import answer_requests, forecast_held_out, predict_from_saved
 from inningscast.queries.inputs import Inputs
 from inningscast.rules import STATE_COLUMNS
@@ -75,3 +78,22 @@ def request_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     asked = inputs.read("forecast_requests")
     return requests.outside_training_range(asked, inputs.split.train, STATE_COLUMNS)
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by month how far each input of the requests has moved from the training rows."""
+    inputs = Inputs(spark, data_dir)
+    space = inputs.space
+    codes = dict(zip(space.team_columns, space.team_codes()))
+    month = F.trunc(F.to_date("requested_at"), "month").alias("request_month")
+    valid = requests.as_innings_states(inputs.read("forecast_requests")).where(space.accepts())
+    asked = valid.withColumns(codes).select("request_id", month, *space.input_columns).distinct()
+    training = inputs.split.train.withColumns(codes)
+    return distribution_drift(training, asked, "request_month", space.team_columns, space.numbers)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refit with one more season, and publish that model if real results show it to be better."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "promotion")
+    asked, results = inputs.read("forecast_requests"), inputs.read("innings_results")
+    return promotion.retrain_and_promote(inputs.deliveries, asked, results, inputs.rules, output)

@@ -10,6 +10,7 @@ from inningscast.operators import feed, imputation
 from inningscast.operators.cleaning import KEPT_COLUMNS, has_real_date
 from inningscast.operators.columns import select_columns
 from inningscast.operators.encoding import Vocabulary
+from inningscast.operators.form import prior_form
 from inningscast.plans.preparation import build_deliveries, clean_archive, write_model_table
 from inningscast.queries.inputs import Inputs
 from inningscast.rules import (
@@ -97,6 +98,12 @@ def sparse_context_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.with_slots(inputs.usable).select("row_id", "side", *slots, width)
 
 
+def prior_form_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store for every ball the record of its venue, batter and bowler on earlier days."""
+    features = prior_form(Inputs(spark, data_dir).deliveries)
+    return write_table(features, output or new_folder(spark, "prior-form"))
+
+
 def run_rate_and_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out balls bowled, run rate and progress at every delivery."""
     paced = feed.with_pace(Inputs(spark, data_dir).deliveries)

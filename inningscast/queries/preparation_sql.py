@@ -1,7 +1,7 @@
 """The results of :mod:`inningscast.queries.preparation`, in DuckDB's SQL."""
 
 from inningscast.queries.inputs_sql import ARCHIVE, BALLS
-from inningscast.rules import COUNT_COLUMNS, STATE_COLUMNS, TEAM_COLUMNS
+from inningscast.rules import CONTEXT_COLUMNS, COUNT_COLUMNS, STATE_COLUMNS, TEAM_COLUMNS
 
 _KEPT = "bat_team, bowl_team, runs, wickets, overs, runs_last_5, wickets_last_5, total"
 
@@ -104,3 +104,18 @@ SELECT mid, seq, match_date, venue, bat_team, bowl_team, batsman, bowler, runs,
        runs_last_5, wickets_last_5, total
 FROM ball_totals JOIN fixtures USING (mid)
 """
+
+_FORM = ", ".join(
+    f"(SELECT {measure} FROM innings past WHERE past.match_day < innings.match_day AND past.mid IN "
+    f"(SELECT mid FROM deliveries other WHERE other.{role} = deliveries.{role})) AS {role}_{name}"
+    for role in CONTEXT_COLUMNS
+    for name, measure in (("innings", "count(*)"), ("mean", "avg(past.total)"))
+)
+
+PRIOR_FORM_FEATURES = f"""{ARCHIVE},
+innings AS (
+    SELECT mid, match_day, total FROM flagged WHERE match_day IS NOT NULL AND total IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY mid)
+)
+SELECT row_id, {_FORM} FROM deliveries JOIN innings USING (mid)
+"""
