@@ -26,7 +26,7 @@ STRETCH_SCHEMA = "doc long, variant long, start long, stop long, unit long, is_p
 
 # Documents are dealt to shards in units of this many windows, so their length does not matter.
 UNIT_WINDOWS = 4096
-_PARCEL_SCHEMA = "target long, records int, parcel binary"
+_PARCEL_SCHEMA = "target long, records int, checksum long, parcel binary"
 _HALF = np.uint64(32)
 _RECORD_BYTES = 32
 
@@ -51,7 +51,9 @@ class RepeatScreen:
         In a probe stretch, every window has the hash of an earlier window, which lies in a
         reference stretch with the same ``unit``.
         """
-        windows = texts.mapInArrow(self._hash_windows, _PARCEL_SCHEMA)
+        # What a task sends depends on its batches, so one that runs again must form the same ones.
+        ordered = texts.sortWithinPartitions("doc", "variant")
+        windows = ordered.mapInArrow(self._hash_windows, _PARCEL_SCHEMA)
         marks = self._deliver(windows).applyInArrow(
             lambda parcels: self._mark_group(parcels), _PARCEL_SCHEMA
         )
@@ -139,10 +141,13 @@ class RepeatScreen:
         return stride
 
     def _deliver(self, parcels: DataFrame) -> GroupedData:
-        """Bring the records of each group together."""
+        """Bring the records of each group together.
+
+        A relay shares out parcels by their checksums, which do not depend on the order of records.
+        """
         stride = self._stride
         while stride > 1:
-            shares = parcels.groupBy("target", F.pmod(F.xxhash64("parcel"), F.lit(stride)))
+            shares = parcels.groupBy("target", F.pmod(F.xxhash64("checksum"), F.lit(stride)))
             stride //= self.fan_out
             parcels = shares.applyInArrow(_repacker(stride), _PARCEL_SCHEMA)
         return parcels.groupBy("target")
@@ -166,6 +171,7 @@ def _pack(records: np.ndarray, stride: int) -> pa.Table:
     columns = {
         "target": targets[order[firsts]],
         "records": sizes.astype(np.int32),
+        "checksum": np.add.reduceat(records.sum(axis=0)[order], firsts),
         "parcel": pa.array(parcels, pa.binary()),
     }
     return pa.table(columns)

@@ -20,6 +20,7 @@ from inningscast.llm.kernels.words import Words, as_bytes, pieces
 from inningscast.llm.repeat_screen import RepeatScreen
 from inningscast.llm.tasks import share
 from inningscast.llm.tiles import assign_tiles
+from inningscast.operators.joins import join_lookup, measure
 from inningscast.workspace import cut_lineage
 
 # An automaton takes about 400 bytes a word in a worker.
@@ -81,14 +82,16 @@ def remove_repeats(
 
     screen = screen or RepeatScreen(min_words, math.ceil((corpus_bytes or 1) / SCREEN_GROUP_BYTES))
     stretches = cut_lineage(screen.stretches(texts))
-    matches = _match(texts, stretches, min_words, shard_words, broadcast_words)
+    spans = _spans(_match(texts, stretches, min_words, shard_words, broadcast_words))
 
-    # Texts are joined on their own both times, so that the two joins share one shuffle of them.
     others = rows.select(*keys, F.col("row").withField(quoted(text_col), F.lit("")).alias("row"))
-    cut = (
-        texts.join(others.join(_spans(matches), list(keys), "left"), list(keys))
-        .select("row", "text", F.arrow_udf(_cut_spans, _CUT_SCHEMA)("text", "spans").alias("cut"))
-    )
+    if ids_repeat:
+        # In this shape, adaptive execution can split a row that is repeated very often.
+        joined = join_lookup(others, measure(texts.join(spans, list(keys), "left")), list(keys))
+    else:
+        # The texts stand alone here as they do for their passages, so one shuffle serves both.
+        joined = texts.join(others.join(spans, list(keys), "left"), list(keys))
+    cut = joined.withColumn("cut", F.arrow_udf(_cut_spans, _CUT_SCHEMA)("text", "spans"))
     added = {
         text_col: F.coalesce("cut.text", "text"),
         "n_words": F.col("cut.n_words"),
