@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inningscast.frames import local_table
 from inningscast.functions.names import named
 from inningscast.llm.columns import pack, quotient, unpack
 from inningscast.llm.permutation import permute, unpermute
+from inningscast.operators.joins import join_lookup, measure
 from inningscast.workspace import cut_lineage
 
 # monotonically_increasing_id() counts a partition's rows in this many bits, below its number.
@@ -64,10 +63,10 @@ def _key(seed: int) -> Column:
 
 
 def _number_rows(packed: DataFrame) -> tuple[DataFrame, int]:
-    """Number rows from 0 by ``key`` without a global window, and count them.
+    """Number rows from 0 by ``key``, and count them.
 
     Each range of keys is numbered by its own task, then moved up by the rows before it. A serial
-    number in the ranges splits a hot key. The offsets have one row for each partition.
+    number in the ranges splits a hot key. The window sees just one row for each range.
     """
     ordered = cut_lineage(
         packed.withColumn("serial", F.monotonically_increasing_id())
@@ -75,12 +74,8 @@ def _number_rows(packed: DataFrame) -> tuple[DataFrame, int]:
         .sortWithinPartitions("key", "serial")
         .select("row", F.monotonically_increasing_id().alias("serial"))
     ).withColumn("part", F.shiftright("serial", _ROW_BITS))
-    counts = dict(sorted(ordered.groupBy("part").count().collect()))
-    offsets = local_table(
-        packed.sparkSession,
-        zip(counts, accumulate(counts.values(), initial=0)),
-        "part long, offset long",
-    )
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    offsets = measure(ordered.groupBy("part").count().withColumn("offset", before))
     number = F.col("offset") + F.col("serial") % 2**_ROW_BITS
-    numbered = ordered.join(F.broadcast(offsets), "part").select("row", number.alias("number"))
-    return numbered, sum(counts.values())
+    numbered = join_lookup(ordered, offsets, ["part"]).select("row", number.alias("number"))
+    return numbered, offsets.rows.agg(F.sum("count")).first()[0] or 0
