@@ -26,10 +26,13 @@ STRETCH_SCHEMA = "doc long, variant long, start long, stop long, unit long, is_p
 
 # Documents are dealt to shards in units of this many windows, so their length does not matter.
 UNIT_WINDOWS = 4096
-_PARCEL_SCHEMA = "target long, records int, checksum long, parcel binary"
+_PARCEL_SCHEMA = "target int, records int, checksum long, parcel binary"
 _HALF = np.uint64(32)
 _RECORD_BYTES = 32
 
+# Each group has a task of its own, up to this many. Beyond that a task takes several in turn.
+_MAX_TASKS = 2**16
+
 
 @dataclass(frozen=True)
 class RepeatScreen:
@@ -150,7 +153,8 @@ class RepeatScreen:
             shares = parcels.groupBy("target", F.pmod(F.xxhash64("checksum"), F.lit(stride)))
             stride //= self.fan_out
             parcels = shares.applyInArrow(_repacker(stride), _PARCEL_SCHEMA)
-        return parcels.groupBy("target")
+        tasks = min(self.groups, _MAX_TASKS)
+        return parcels.repartitionById(tasks, F.col("target")).groupBy("target")
 
 
 def _repacker(stride: int) -> Callable[[pa.Table], pa.Table]:
@@ -169,7 +173,7 @@ def _pack(records: np.ndarray, stride: int) -> pa.Table:
         for first, size in zip(firsts.tolist(), sizes.tolist())
     ]
     columns = {
-        "target": targets[order[firsts]],
+        "target": targets[order[firsts]].astype(np.int32),
         "records": sizes.astype(np.int32),
         "checksum": np.add.reduceat(records.sum(axis=0)[order], firsts),
         "parcel": pa.array(parcels, pa.binary()),
