@@ -8,26 +8,28 @@ is never tried again, and the time is linear in the text.
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from inningscast.llm.kernels.arrays import as_lists
+from inningscast.llm.kernels.arrays import as_lists, mix
 
 # The kinds of pieces, by their numbers in a model file, and the character that stands for a space.
 KINDS = NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 SPACE_MARK = "▁"
 
-_CACHE_ENTRIES = 2**18
-_CACHED_LENGTH = 64
-_ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+# No UTF-8 text holds this byte.
+_SEPARATOR = b"\xff"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+_ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), _REPLACEMENT)
+_NONE = -1
+_LANE_BYTES = 256
+_FEW_STRETCHES = 32
+_REMEMBERED_PAIRS = 2**22
 
 
 @dataclass(frozen=True)
@@ -56,77 +58,164 @@ class PieceCodec:
         return Decoder(self.model)
 
 
+class LongestMatcher:
+    """An Aho-Corasick automaton of reversed patterns, which reads texts from their ends."""
+
+    def __init__(self, patterns: Mapping[bytes, int]) -> None:
+        suffixes = {pattern[first:] for pattern in patterns for first in range(len(pattern))}
+        states = {suffix: state for state, suffix in enumerate([b"", *sorted(suffixes, key=len)])}
+        children: list[dict[int, int]] = [{} for _ in states]
+        for suffix in suffixes:
+            children[states[suffix[1:]]][suffix[0]] = states[suffix]
+
+        self.moves = np.zeros((len(states), 256), np.int32)
+        self.matches = np.array([patterns.get(suffix, _NONE) for suffix in states])
+        failures = [0] * len(states)
+        for state, failure in enumerate(failures):
+            self.moves[state] = self.moves[failure]
+            if self.matches[state] == _NONE:
+                self.matches[state] = self.matches[failure]
+            for byte, child in children[state].items():
+                failures[child], self.moves[state, byte] = self.moves[state, byte], child
+
+    def longest(self, data: np.ndarray) -> np.ndarray:
+        """The longest pattern that starts at each byte. Lanes of the text are read side by side."""
+        lanes = np.pad(data, (0, -len(data) % _LANE_BYTES)).reshape(-1, _LANE_BYTES).T.copy()
+        states = np.zeros((_LANE_BYTES + 1, lanes.shape[1]), np.int32)
+        for step in reversed(range(_LANE_BYTES)):
+            states[step] = self.moves[states[step + 1], lanes[step]]
+        # A lane really begins in the state that the next one ends in. That soon stops mattering.
+        while not np.array_equal(states[-1, :-1], states[0, 1:]):
+            states[-1, :-1] = states[0, 1:]
+            for step in reversed(range(_LANE_BYTES)):
+                moved = self.moves[states[step + 1], lanes[step]]
+                if np.array_equal(moved, states[step]):
+                    break
+                states[step] = moved
+        return self.matches.take(states[:-1].T.ravel()[: len(data)])
+
+
 class Encoder:
-    """Turns texts into ids."""
+    """Turns texts into ids. In its tables, the last entry stands for no piece."""
 
     def __init__(self, model: PieceModel) -> None:
         self.prefix = " " if model.add_dummy_prefix else ""
-        self.scores, self.ids, self.byte_ids = {}, {}, {}
-        for number, (piece, score, kind) in enumerate(zip(model.pieces, model.scores, model.kinds)):
-            text, packed = piece.replace(SPACE_MARK, " "), array("i", [number]).tobytes()
-            if kind == NORMAL:
-                self.scores[text], self.ids[text] = score, packed
-            elif kind == BYTE:
-                self.byte_ids[_byte_of(piece)] = packed
-
-        self.matcher, self.shorter = ahocorasick.Automaton(), {}
-        for piece in self.ids:
-            if len(piece) > 1:
-                self.matcher.add_word(piece, (len(piece) - 1, piece))
-                prefixes = (piece[:end] for end in range(len(piece) - 1, 1, -1))
-                self.shorter[piece] = next(filter(self.ids.__contains__, prefixes), piece[0])
-        self.matcher.make_automaton()
-
-        # Where no piece spans the start of a word or a line, the stretches between are independent.
-        spanning = any(re.search(r"[^ ] |\n", piece) for piece in self.shorter)
-        self.stretches = re.compile(r"(?s).+" if spanning else r" +[^ \n]*|[^ \n]+|\n").findall
-        self.encoded, self.compatible = _Cache(self._encode_stretch), _Cache(self._merges_back)
+        kinds = list(zip(model.pieces, model.kinds))
+        self.texts = [piece.replace(SPACE_MARK, " ") * (kind == NORMAL) for piece, kind in kinds]
+        self.texts.append("")
+        self.scores = {text: score for text, score in zip(self.texts, model.scores) if text}
+        ids = {text.encode(): number for number, text in enumerate(self.texts) if text}
+        self.matcher = LongestMatcher(ids)
+
+        self.lengths, self.shorter = np.ones(len(self.texts), int), np.full(len(self.texts), _NONE)
+        self.can_part = np.ones((256, 256), bool)
+        for piece, number in ids.items():
+            prefixes = (piece[:end] for end in reversed(range(len(piece))))
+            self.shorter[number] = next((ids[own] for own in prefixes if own in ids), _NONE)
+            self.lengths[number] = len(piece)
+            self.can_part[list(piece[:-1]), list(piece[1:])] = False
+        self.byte_ids = np.full(256, _NONE)
+        for number, (piece, kind) in enumerate(kinds):
+            if kind == BYTE and _byte_of(piece) != _SEPARATOR:
+                self.byte_ids[ord(_byte_of(piece))] = number
+        self.remembered = np.full(_REMEMBERED_PAIRS, -1)
+        self.is_compatible = lru_cache(2**16)(self._merges_back)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        """The ids of each UTF-8 text, without begin or end ids."""
-        packed = []
-        for text in map(_read_utf8, texts):
-            stretches = self.stretches(self.prefix + text.replace(SPACE_MARK, " ")) if text else ()
-            packed.append(b"".join(map(self.encoded.__getitem__, stretches)))
-        lengths = np.fromiter(map(len, packed), np.int64) // 4
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
-
-    def _encode_stretch(self, text: str) -> bytes:
-        longest = [*text, None]
-        for last, (reach, piece) in self.matcher.iter(text) if self.shorter else ():
-            longest[last - reach] = piece
-
-        compatible, shorter = self.compatible, self.shorter.get
-        failed = bytearray(len(text) // 8 + 1)
-        chosen, position, piece = [""], 0, longest[0]
-        while position < len(text):
-            if piece is None:
-                failed[position >> 3] |= 1 << (position & 7)
-                piece = chosen.pop()
-                position -= len(piece)
-            else:
-                end = position + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and compatible[chosen[-1], piece]:
-                    chosen.append(piece)
-                    position, piece = end, longest[end]
-                    continue
-            piece = shorter(piece)
-        return b"".join([self.ids.get(piece) or self._as_bytes(piece) for piece in chosen[1:]])
-
-    def _as_bytes(self, character: str) -> bytes:
-        return b"".join(self.byte_ids[byte] for byte in character.encode())
-
-    def _merges_back(self, pair: tuple[str, str]) -> bool:
+        """The ids of each UTF-8 text, without begin or end ids.
+
+        Texts are cut between bytes that no piece has side by side, which is mostly before words.
+        Each distinct stretch is then encoded once.
+        """
+        spaced = [t and (self.prefix + _read(t).replace(SPACE_MARK, " ")).encode() for t in texts]
+        bounds = np.cumsum([0, *map(len, spaced)])
+        data = np.frombuffer(b"".join(spaced), np.uint8)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self.can_part.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        found = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+        distinct = _SEPARATOR.join([b"", *found.dictionary.to_numpy(zero_copy_only=False), b""])
+        encoded = self._backtrack(np.frombuffer(distinct, np.uint8)).take(found.indices)
+        offsets = encoded.offsets.take(cuts.searchsorted(bounds))
+        return pa.ListArray.from_arrays(offsets, encoded.values)
+
+    def _backtrack(self, data: np.ndarray) -> pa.ListArray:
+        """Encode the stretches between separators, which all take one step in every turn."""
+        longest = self.matcher.longest(data)
+        longest = np.where(longest == _NONE, self.byte_ids.take(data), longest)
+        separators = np.flatnonzero(data == ord(_SEPARATOR))
+        ends_here, failed_bits = np.full(len(data), _NONE), np.zeros(len(data) // 32 + 1, np.int64)
+        position = separators[:-1] + 1
+        piece = longest[position]
+        while len(position) > _FEW_STRETCHES:
+            end = position + self.lengths[piece]
+            is_open = failed_bits[end >> 5] >> (end & 31) & 1 == 0
+            fits = is_open & self._compatible(ends_here[position], piece)
+            taken = np.flatnonzero(fits)
+            ends_here[end[taken]], position[taken] = piece[taken], end[taken]
+            piece = np.where(fits, longest[end], self.shorter[piece])
+
+            stuck = np.flatnonzero(~fits & (piece == _NONE))
+            while len(stuck):
+                dead_ends = position[stuck]
+                np.bitwise_or.at(failed_bits, dead_ends >> 5, 1 << (dead_ends & 31))
+                undone, ends_here[dead_ends] = ends_here[dead_ends], _NONE
+                position[stuck] -= self.lengths[undone]
+                piece[stuck] = self.shorter[undone]
+                stuck = stuck[piece[stuck] == _NONE]
+            going = np.flatnonzero(piece != _NONE)
+            position, piece = position[going], piece[going]
+
+        for straggler in zip(position.tolist(), piece.tolist()):
+            self._finish(*straggler, tables=(longest, ends_here, failed_bits))
+        ends = np.flatnonzero(ends_here != _NONE)
+        counts = np.diff(ends.searchsorted(separators, "right"))
+        return as_lists(ends_here[ends].astype(np.int32), counts)
+
+    def _finish(self, position: int, piece: int, tables: tuple[np.ndarray, ...]) -> None:
+        """The same steps for one long stretch, on which turns over arrays would be wasted."""
+        longest, ends_here, failed_bits = map(memoryview, tables)
+        lengths, shorter = memoryview(self.lengths), memoryview(self.shorter)
+        while piece != _NONE:
+            end = position + lengths[piece]
+            is_open = failed_bits[end >> 5] >> (end & 31) & 1 == 0
+            if is_open and self.is_compatible(ends_here[position], piece):
+                ends_here[end], position, piece = piece, end, longest[end]
+                continue
+            while shorter[piece] == _NONE:
+                failed_bits[position >> 5] |= 1 << (position & 31)
+                piece, ends_here[position] = ends_here[position], _NONE
+                position -= lengths[piece]
+            piece = shorter[piece]
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each two pieces can be neighbours. A table of fixed size remembers answers."""
+        pairs = (left + 1) * len(self.texts) + right
+        slots = mix(pairs.view(np.uint64)).view(np.int64) & (_REMEMBERED_PAIRS - 1)
+        answers = self.remembered[slots] - 2 * pairs
+        if len(unknown := np.flatnonzero(answers >> 1 != 0)):
+            _, firsts, repeats = np.unique(pairs[unknown], return_index=True, return_inverse=True)
+            new = unknown[firsts]
+            merged = map(self._merges_back, left[new].tolist(), right[new].tolist())
+            answers[unknown] = np.fromiter(merged, bool)[repeats]
+            self.remembered[slots[new]] = 2 * pairs[new] + answers[new]
+        return answers == 1
+
+    def _merges_back(self, left: int, right: int) -> bool:
         """Whether merging two pieces' characters, best score and leftmost first, gives them."""
-        parts = list("".join(pair))
+        pair = [text for text in (self.texts[left], self.texts[right]) if text]
+        parts, scores = list("".join(pair)), self.scores
         while merges := [
-            (-self.scores[joined], left)
-            for left, joined in enumerate(map(str.__add__, parts, parts[1:]))
-            if joined in self.scores
+            (-scores[joined], place)
+            for place, joined in enumerate(map(str.__add__, parts, parts[1:]))
+            if joined in scores
         ]:
-            _, left = min(merges)
-            parts[left] += parts.pop(left + 1)
-        return parts == [piece for piece in pair if piece]
+            _, place = min(merges)
+            parts[place] += parts.pop(place + 1)
+        return parts == pair
 
 
 class Decoder:
@@ -135,58 +224,39 @@ class Decoder:
     def __init__(self, model: PieceModel) -> None:
         def surface(piece: str, kind: int) -> bytes:
             if kind == BYTE:
-                return bytes([_byte_of(piece)])
-            fixed = {CONTROL: "", UNKNOWN: model.unknown_surface}
-            return fixed.get(kind, piece.replace(SPACE_MARK, " ")).encode()
+                return _byte_of(piece).replace(_SEPARATOR, _REPLACEMENT.encode())
+            # A control id shows nothing, but keeps the bytes on its two sides from joining.
+            fixed = {CONTROL: _SEPARATOR, UNKNOWN: model.unknown_surface.encode()}
+            return fixed.get(kind, piece.replace(SPACE_MARK, " ").encode())
 
-        self.surfaces = pa.array(map(surface, model.pieces, model.kinds), pa.binary())
-        self.is_control = np.array(model.kinds) == CONTROL
-        self.opens_with_prefix = [
-            model.add_dummy_prefix and piece.startswith(SPACE_MARK) for piece in model.pieces
-        ]
+        opening = [own.removeprefix(SPACE_MARK * model.add_dummy_prefix) for own in model.pieces]
+        surfaces = map(surface, [*model.pieces, *opening], [*model.kinds] * 2)
+        self.surfaces = pa.array(surfaces, pa.binary())
+        self.is_visible = np.array(model.kinds) != CONTROL
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The text of each list; null if the list is null or holds anything but known ids."""
-        return pa.array([self._decode(ids.values) for ids in id_lists], pa.string())
-
-    def _decode(self, ids: pa.Array | None) -> str | None:
-        if ids is None or ids.null_count:
-            return None
-        numbers = ids.to_numpy()
-        if len(numbers) and not 0 <= numbers.min() <= numbers.max() < len(self.surfaces):
-            return None
-        silent = self.is_control[numbers]
-        if silent.all():
-            return ""
-        # Bytes on the two sides of a control id do not join into one character.
-        cuts = pa.array([0, *np.flatnonzero(silent).tolist(), len(numbers)], pa.int32())
-        stretches = pc.binary_join(pa.ListArray.from_arrays(cuts, self.surfaces.take(ids)), b"")
-        text = "".join(map(_read_utf8, stretches.to_pylist()))
-        return text[1:] if self.opens_with_prefix[numbers[silent.argmin()]] else text
-
-
-class _Cache(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable) -> None:
-        self.compute = compute
-
-    def __missing__(self, key: Hashable) -> object:
-        value = self.compute(key)
-        if len(key) <= _CACHED_LENGTH:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
-def _byte_of(piece: str) -> int:
-    """The value of a piece such as ``<0x0A>``."""
-    return int(piece[1:-1], 16)
-
-
-def _read_utf8(data: bytes) -> str:
-    """Decode with one replacement character for each invalid byte, as SentencePiece does."""
+        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        ids, ends = id_lists.flatten().fill_null(_NONE).to_numpy().copy(), np.cumsum(lengths)
+        unknown = np.flatnonzero((ids < 0) | (ids >= len(self.is_visible)))
+        is_null = id_lists.is_null().to_numpy(zero_copy_only=False)
+        is_null[ends.searchsorted(unknown, "right")], ids[unknown] = True, 0
+
+        visible = np.append(np.flatnonzero(self.is_visible.take(ids)), len(ids))
+        openers = visible[visible.searchsorted(ends - lengths)]
+        ids[openers[openers < ends]] += len(self.is_visible)
+        joined = pc.binary_join(as_lists(self.surfaces.take(ids), lengths), b"").to_pylist()
+        texts = ["".join(map(_read, text.split(_SEPARATOR))) for text in joined]
+        return pa.array(texts, pa.string(), mask=is_null)
+
+
+def _byte_of(piece: str) -> bytes:
+    """The byte of a piece such as ``<0x0A>``."""
+    return bytes([int(piece[1:-1], 16)])
+
+
+def _read(data: bytes) -> str:
+    """Decode UTF-8 with one replacement character for each invalid byte, as SentencePiece does."""
     try:
         return data.decode()
     except UnicodeDecodeError:

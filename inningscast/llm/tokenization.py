@@ -34,6 +34,8 @@ def load_piece_model(path: str | Path) -> PieceModel:
     trainer, normaliser = (_last_values(b"".join(model[part])) for part in (_TRAINER, _NORMALISER))
     entries = [_last_values(entry) for entry in model[_PIECES]]
     kinds = [entry.get(_KIND, NORMAL) for entry in entries]
+    pieces = [entry[_TEXT].decode() for entry in entries]
+    normal = {piece for piece, kind in zip(pieces, kinds) if kind == NORMAL}
     unsupported = {
         "is not a BPE model": trainer.get(_MODEL_TYPE) != _BPE,
         "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
@@ -42,11 +44,12 @@ def load_piece_model(path: str | Path) -> PieceModel:
         "removes extra spaces": normaliser.get(_REMOVE_EXTRA_SPACES, True),
         "leaves spaces unmarked": not normaliser.get(_ESCAPE_SPACES, True),
         "has user-defined or unused pieces": set(kinds) - set(KINDS),
+        "merges characters that are no pieces": set("".join(normal)) - normal,
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"{path} is not supported: it {', '.join(reasons)}")
     return PieceModel(
-        pieces=[entry[_TEXT].decode() for entry in entries],
+        pieces=pieces,
         scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
         kinds=kinds,
         add_dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
