@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits and streams run the same plans again, and should find their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
