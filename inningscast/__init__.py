@@ -3,4 +3,4 @@
 from inningscast.rules import Rules
 
 __all__ = ["Rules"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
