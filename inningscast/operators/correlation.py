@@ -1,9 +1,10 @@
 """Pearson correlations over the rows in which both columns of a pair are known."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inningscast.functions.names import named
@@ -26,30 +27,13 @@ def correlations(
     group. Each pair then merges the few groups that have both of its columns.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    values = [finite_or_null(named(name).cast("double")) for name in columns]
-    scaled = rows.select(
-        *by,
-        F.array(*(_by_size(value, -1, 0, 1) for value in values)).alias("sizes"),
-        *(
-            (value * _by_size(value, 1 / _SCALE, 1.0, _SCALE)).alias(f"v{index}")
-            for index, value in enumerate(values)
-        ),
-    )
-
-    def moments(pair: tuple[str, str]) -> Column:
-        x, y = sorted(map(columns.index, pair))
-        sides = (
-            f"struct(sizes[{index}] AS size, sum(v{index}) / count(*) AS mean, "
-            f"var_pop(v{index}) AS var, min(v{index}) AS low, max(v{index}) AS high) AS {side}"
-            for side, index in (("x", x), ("y", y))
-        )
-        covariance = f"var_pop(v{x})" if x == y else f"covar_pop(v{x}, v{y})"
-        return F.expr(f"struct(count(*) AS n, {covariance} AS cov, {', '.join(sides)})")
-
+    places = [tuple(sorted(map(columns.index, pair))) for pair in pairs]
+    distinct = sorted(set(places))
+    lookups = ", ".join(f"array({x}, {y}, {distinct.index((x, y))})" for x, y in places)
     parts = (
-        scaled.groupBy(*by, "sizes")
-        .agg(F.array(*map(moments, pairs)).alias("parts"))
-        .select(*by, F.posexplode("parts").alias("pair", "part"))
+        _group_moments(rows, columns, distinct, by)
+        .selectExpr("*", f"posexplode(array({lookups})) AS (pair, at)")
+        .selectExpr(*by, "pair", "struct(n, each[at[0]] x, each[at[1]] y, covs[at[2]] cov) AS part")
         .withColumn("part", F.when(F.col("part.cov").isNotNull(), F.col("part")))
         .select(*by, "pair", "part.*")
     )
@@ -62,26 +46,50 @@ def correlations(
     return merged.select(*by, x.alias("x"), y.alias("y"), "pair_count", r.alias("r"))
 
 
-def _by_size(value: Column, tiny: float, ordinary: float, huge: float) -> Column:
-    size = F.abs(value)
-    return F.when(size > _HUGE, huge).when(size >= _TINY, ordinary).when(size >= 0, tiny)
+def _group_moments(
+    rows: DataFrame, columns: Sequence[str], places: Sequence[tuple[int, int]], by: Sequence[str]
+) -> DataFrame:
+    """For each pattern of sizes: ``n`` rows, the moments of ``each`` column, and the ``covs``."""
+    values = {f"v{i}": finite_or_null(named(name).cast("double")) for i, name in enumerate(columns)}
+    digits, scaled, each = defaultdict(list), [], []
+    for index, v in enumerate(values):
+        # The sizes are packed into few integers, which keeps the aggregation in compiled code.
+        key, shift = f"sizes_{index // 31}", 2 * (index % 31)
+        size = f"if(abs({v}) > {_HUGE}, 3L, if(abs({v}) < {_TINY}, 1L, nvl2({v}, 2L, 0L)))"
+        digits[key].append(f"shiftleft({size}, {shift})")
+        own = f"(shiftright({key}, {shift}) & 3)"
+        scaled.append(f"{v} * if({own} = 3, {_SCALE}, if({own} = 1, {1 / _SCALE}, 1D)) AS {v}")
+        each.append(
+            f"struct({own} AS size, sum({v}) / count(*) AS mean, var_pop({v}) AS var, "
+            f"min({v}) AS low, max({v}) AS high)"
+        )
+    covs = [f"var_pop(v{x})" if x == y else f"covar_pop(v{x}, v{y})" for x, y in places]
+    moments = "count(*) AS n", f"array({', '.join(each)}) AS each", f"array({', '.join(covs)}) covs"
+    return (
+        rows.select(*by, *(value.alias(v) for v, value in values.items()))
+        .selectExpr("*", *(f"{' + '.join(terms)} AS {key}" for key, terms in digits.items()))
+        .selectExpr(*by, *digits, *scaled)
+        .groupBy(*by, *digits)
+        .agg(*map(F.expr, moments))
+    )
 
 
 def _merge(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up the spread inside the parts and between their means, at the largest part's scale."""
     together, n = Window.partitionBy(*keys), F.col("n")
+    scales, gaps = {}, {}
     sums = [F.expr("sum(n * (cov * x_scale * y_scale + x_gap * y_gap)) AS xy")]
     for side in ("x", "y"):
         own, scale, gap = F.col(side), F.col(f"{side}_scale"), F.col(f"{side}_gap")
         mean = own["mean"] * scale
-        parts = parts.withColumn(
-            f"{side}_scale", F.pow(_SCALE, F.max(own["size"]).over(together) - own["size"])
-        ).withColumn(f"{side}_gap", mean - F.sum(n * mean).over(together) / F.sum(n).over(together))
+        scales[f"{side}_scale"] = F.pow(_SCALE, F.max(own["size"]).over(together) - own["size"])
+        gaps[f"{side}_gap"] = mean - F.sum(n * mean).over(together) / F.sum(n).over(together)
         sums += [
             F.sum(n * (own["var"] * scale * scale + gap * gap)).alias(side * 2),
             (F.min(own["low"] * scale) < F.max(own["high"] * scale)).alias(f"{side}_varies"),
         ]
-    return parts.groupBy(*keys).agg(F.zeroifnull(F.sum(n)).alias("pair_count"), *sums)
+    centred = parts.withColumns(scales).withColumns(gaps)
+    return centred.groupBy(*keys).agg(F.zeroifnull(F.sum(n)).alias("pair_count"), *sums)
 
 
 def correlation_pairs(rows: DataFrame) -> DataFrame:
