@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from inningscast.models.boosting import fit_adaboost
 from inningscast.models.context import fit_context
 from inningscast.models.features import FeatureSpace
 from inningscast.models.forest import fit_forest
+from inningscast.models.kernels import resampling
 from inningscast.models.kernels.bootstrap import occurrences
+from inningscast.models.kernels.branches import LEAF
 from inningscast.models.scoring import predict_requests
 from inningscast.models.selection import TUNING_DEPTHS, compare_models, tune_tree_depth
 from inningscast.models.store import load_models, save_models
@@ -178,6 +181,34 @@ def test_a_forest_too_large_for_tasks_and_broadcasts_is_the_same(spark, inputs):
         assert_same_rows(predicted(400).select(expected.columns), expected.collect(), 1e-14)
 
 
+@pytest.mark.parametrize("max_depth", [0, 1, None])
+def test_crowded_nodes_of_a_forest_end_where_they_are_pure_or_deep_enough(spark, max_depth):
+    rows = spark.range(400).selectExpr("id AS runs", "if(id < 200, 10, 500 + id) AS total")
+    space = FeatureSpace((), (), ("runs",))
+    one, other = (
+        fit_forest(rows, space, 3, max_depth, task_rows=task_rows).transform(rows)
+        for task_rows in (100, 1000)
+    )
+    assert_same_rows(one, other.collect(), tolerance=0)
+
+
+def test_parcels_keep_values_and_counts_of_any_size():
+    values = [[0.0, 255.0], [-1.0, 256.0], [2.0**31 - 1, 9.2], [2.0**31, -1e300]]
+    hashes, copies, resamples = np.arange(1, 5), np.array([50, 300, 50, 10**6]), np.arange(1)
+    samples = pa.table({"inputs": values, "label": [-3.0] * 4, "hash": hashes, "copies": copies})
+    zero = np.zeros(1, np.int32)
+    root = {"root": zero, "depth": zero, "feature": zero + LEAF, "number": zero, "left": zero}
+    parcels = [
+        parcel
+        for batch in samples.to_batches(max_chunksize=1)
+        for parcel in resampling.pack([batch], root, np.ones(1, bool), resamples, categories=0)
+    ]
+    states = resampling.unpack(pa.Table.from_batches(parcels)).to_pydict()
+    counts = occurrences(hashes, copies, resamples)[0]
+    assert counts.all() and states["inputs"] == values
+    assert (states["row_count"], states["label_sum"]) == (list(counts), list(-3 * counts))
+
+
 @pytest.mark.parametrize("copies", [1, 3, 10**6])
 def test_resamples_hold_rows_a_poisson_number_of_times(copies):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 2000)
