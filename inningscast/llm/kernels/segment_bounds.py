@@ -17,7 +17,9 @@ _LONG = np.iinfo(np.int64)
 _REFINEMENT = 4
 _ROUNDING_SLACK = 1e-9
 _QUERY_ROWS, _CANDIDATE_ROWS = 256, 1024
-_GATHERED_COMPONENTS = 2**17
+_GATHERED_COMPONENTS = 2**16
+# No partial sum of a score exceeds the product of the norms. Below this, single precision is exact.
+_EXACT_IN_SINGLE = 2**23
 
 
 def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
@@ -34,6 +36,7 @@ def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
 def search_tile(tile: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     """The ``k`` best members for each probe, by score and then by smaller id."""
     candidates, queries = split_tile(tile)
+    candidates = candidates.sort_by("id")
     query_ids, found = queries["id"].to_numpy(), np.zeros((3, 0), np.int64)
     if len(candidates) and len(queries):
         block = _Block(candidates["id"].to_numpy(), as_matrix(candidates["vector"]))
@@ -49,25 +52,27 @@ def search_tile(tile: pa.Table, k: int, exclude_own: bool) -> pa.Table:
 
 
 class _Block:
-    """Candidates with their statistics."""
+    """Candidates in the order of their ids, with their statistics."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors, self.levels = ids, vectors, segment_statistics(vectors)
         self.norms = np.linalg.norm(self.levels[0], axis=1)
+        self.singles = vectors.astype(np.float32)
 
     def search(self, queries: np.ndarray, own_ids: np.ndarray | None, k: int) -> np.ndarray:
         """Rows of query numbers, ids and scores.
 
-        Candidates come in growing chunks. Each must reach, at every level of the bound, the k-th
-        best exact score that its query has so far.
+        Candidates come in growing chunks. Each must beat, at every level of the bound, the k-th
+        best exact score that its query has so far. A tie would lose to the smaller ids before it,
+        so the further copies of a query are ruled out by the coarsest bound.
         """
         levels = segment_statistics(queries)
         norms = np.linalg.norm(levels[0], axis=1)
         best, to_beat = np.zeros((3, 0), np.int64), np.full(len(queries), _LONG.min)
         chunk = slice(0, 4 * k)
         while chunk.start < len(self.ids):
-            largest = norms * self.norms[chunk].max()
-            floors = np.where(to_beat > _LONG.min, to_beat - _ROUNDING_SLACK * largest, -np.inf)
+            slack = _ROUNDING_SLACK * norms * self.norms[chunk].max()
+            floors = np.where(to_beat > _LONG.min, to_beat + 0.5 - slack, -np.inf)
             rows, columns = self._survivors(levels, floors, chunk)
             if own_ids is not None:
                 others = self.ids[columns] != own_ids[rows]
@@ -93,19 +98,23 @@ class _Block:
             open_rows, open_columns = alive.any(axis=1), alive.any(axis=0)
             rows, columns = rows[open_rows], columns[open_columns]
             alive = alive[open_rows].compress(open_columns, axis=1)
-        at_rows, at_columns = np.nonzero(alive)
+        at_rows, at_columns = np.divmod(np.flatnonzero(alive), len(columns))
         return rows[at_rows], columns[at_columns]
 
     def _scores(
         self, queries: np.ndarray, norms: np.ndarray, rows: np.ndarray, columns: np.ndarray
     ) -> np.ndarray:
         """Exact inner products; those that could overflow are redone with unbounded integers."""
-        scores = np.empty(len(rows), np.int64)
+        scores, largest = np.empty(len(rows), np.int64), norms[rows] * self.norms[columns]
+        asking, stored = queries, self.vectors
+        if largest.max(initial=0) < _EXACT_IN_SINGLE:
+            asking, stored = queries.astype(np.float32), self.singles
         step = max(_GATHERED_COMPONENTS // queries.shape[1], 1)
         for first in range(0, len(rows), step):
             part = slice(first, first + step)
-            scores[part] = np.einsum("ij,ij->i", queries[rows[part]], self.vectors[columns[part]])
-        for pair in np.flatnonzero(norms[rows] * self.norms[columns] >= _LONG.max / 2):
+            pairs = asking.take(rows[part], axis=0), stored.take(columns[part], axis=0)
+            scores[part] = np.einsum("ij,ij->i", *pairs)
+        for pair in np.flatnonzero(largest >= _LONG.max / 2):
             exact = queries[rows[pair]].astype(object) @ self.vectors[columns[pair]].astype(object)
             scores[pair] = min(max(exact, _LONG.min), _LONG.max)
         return scores

@@ -1,10 +1,14 @@
 """Exact top-k search, against every score computed with Python integers."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from inningscast.llm import queries, queries_sql
-from inningscast.llm.kernels.segment_bounds import segment_statistics
+from inningscast.llm.kernels import segment_bounds
+from inningscast.llm.kernels.segment_bounds import search_tile, segment_statistics
 from inningscast.llm.search import top_inner_products
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows
@@ -19,6 +23,12 @@ def all_scores(asking, stored, k):
             yield query_id, rank, vec_id, -negated
 
 
+def tile_of(asking, stored):
+    ids, vectors = zip(*asking, *stored)
+    is_probe = [True] * len(asking) + [False] * len(stored)
+    return pa.table({"id": ids, "vector": vectors, "is_probe": is_probe, "content": [0] * len(ids)})
+
+
 def test_the_query_matches_its_sql(spark, corpus_dir):
     result = queries.nearest_vectors(spark, corpus_dir)
     assert_matches_sql(result, corpus_dir, queries_sql.NEAREST_VECTORS)
@@ -47,6 +57,32 @@ def test_repeats_nulls_other_lengths_and_scores_beyond_a_long(spark):
     assert_same_rows(with_own, [(0, 1, 0, 27), (1, 1, 8, 2**63 - 1)])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 29), st.integers(1, 9), st.integers(1, 4), st.integers(0, 2**32))
+def test_a_tile_is_exact_where_scores_tie_or_lie_one_apart(bits, dimension, k, seed):
+    rng = np.random.default_rng(seed)
+    centres = rng.integers(-(2**bits), 2**bits, (3, dimension)) * rng.integers(0, 2, dimension)
+    vectors = centres[rng.integers(0, 3, 80)] + rng.integers(-1, 2, (80, dimension))
+    stored = list(zip(rng.integers(0, 60, 80).tolist(), vectors.tolist()))
+    found = search_tile(tile_of(stored[:9], stored), k, exclude_own=True).to_pylist()
+    assert [(row["query_id"], row["id"], row["score"]) for row in found] == [
+        (query_id, *best) for query_id, _, *best in all_scores(stored[:9], stored, k)
+    ]
+
+
+def test_the_many_copies_of_a_query_are_not_all_scored(monkeypatch):
+    scored, score = [], segment_bounds._Block._scores
+
+    def counting(block, vectors, norms, rows, columns):
+        scored.append(len(rows))
+        return score(block, vectors, norms, rows, columns)
+
+    monkeypatch.setattr(segment_bounds._Block, "_scores", counting)
+    copies = [(vec_id, [3, -1, 4, 1, -5]) for vec_id in reversed(range(5000))]
+    found = search_tile(tile_of(copies[-2:-1], copies), 3, exclude_own=True)
+    assert found["id"].to_pylist() == [0, 2, 3] and sum(scored) < 20
+
+
 def test_each_level_bounds_the_product_more_tightly():
     vectors = np.random.default_rng(0).integers(-50, 50, (200, 100))
     bounds = [level @ level.T for level in segment_statistics(vectors)] + [vectors @ vectors.T]
