@@ -6,6 +6,7 @@ import base64
 import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import BinaryIO, TypeVar
 from urllib.parse import quote
@@ -37,6 +38,7 @@ _HTTP_HEADER = (
 )
 _NO_URL = "about:blank"
 _MEGABYTE = 2**20
+_RENAMES_AT_ONCE = 64
 
 
 def write_warc(
@@ -160,14 +162,25 @@ def _archive_lines(batches: Iterator[pa.RecordBatch], captured_at: str) -> Itera
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that were just written the extension that other WARC tools look for."""
+    """Give the files that were just written the extension that other WARC tools look for.
+
+    A rename mostly waits for the store, so many are under way at once.
+    """
     as_path = spark._jvm.org.apache.hadoop.fs.Path
     store = as_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in store.listStatus(as_path(folder)):
-        name = status.getPath().toString()
-        wanted = name.removesuffix(".txt") + ".warc.gz"
-        if name.endswith(".txt") and not store.rename(as_path(name), as_path(wanted)):
-            raise OSError(f"Could not rename {name} to {wanted}")
+    files = store.listStatus(as_path(folder))
+
+    def rename(numbers: range) -> None:
+        for number in numbers:
+            name = files[number].getPath().toString()
+            wanted = name.removesuffix(".txt") + ".warc.gz"
+            if name.endswith(".txt") and not store.rename(as_path(name), as_path(wanted)):
+                raise OSError(f"Could not rename {name} to {wanted}")
+
+    listed = range(len(files))
+    lanes = [listed[first::_RENAMES_AT_ONCE] for first in listed[:_RENAMES_AT_ONCE]]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, lanes))
 
 
 def _open_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:

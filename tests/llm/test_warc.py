@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from inningscast.llm import queries
+from inningscast.llm import queries, warc
 from inningscast.llm.kernels.warc_records import digest, format_record, read_records
 from inningscast.llm.warc import read_warc, write_warc
 from tests.llm.corpora import PAGES, table, with_clashes
@@ -48,6 +48,15 @@ def test_each_record_is_a_gzip_member_at_its_offset(spark, tmp_path, streamed):
         assert record.startswith(b"WARC/1.1\r\n") and row.url.encode() in record[:400]
 
 
+def test_more_archives_than_are_renamed_at_once_all_get_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_RENAMES_AT_ONCE", 3)
+    pages = spark.range(0, 8, numPartitions=8).selectExpr("id page_id", "'u' url", "id html")
+    write_warc(pages, str(tmp_path / "a"))
+    assert [file.suffixes[-2:] for file in tmp_path.glob("a/part-*")] == [[".warc", ".gz"]] * 8
+    records = read_warc(spark, str(tmp_path / "a")).collect()
+    assert sorted(int(record.payload) for record in records) == list(range(8))
+
+
 def test_revisits_small_payloads_null_ids_and_repeated_rows(spark, tmp_path, nothing_is_small):
     rows = [(3, "u", "large"), (3, "u", "large"), (None, "v\r\nX: y", "large"), (4, None, "large")]
     rows += [(5, "w", "tiny"), (6, "x", "tiny")]
