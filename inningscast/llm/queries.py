@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningscast.frames import on_all_cores
-from inningscast.llm.columns import or_empty, single_spaced
+from inningscast.llm.columns import or_empty, single_spaced, word_count
 from inningscast.llm.embedding_dedup import group_embeddings
 from inningscast.llm.kernels.piece_model import PieceModel
 from inningscast.llm.mixing import mix_sources
@@ -22,7 +22,7 @@ from inningscast.llm.tokenization import encode_texts, load_piece_model
 from inningscast.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from inningscast.llm.warc import ORIGINAL_PAGE_FIELD, PAGE_FIELD, read_warc, write_warc
 from inningscast.sources.tables import Tables
-from inningscast.workspace import new_folder
+from inningscast.workspace import cut_lineage, new_folder
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -56,7 +56,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every read of a document in a mix of the corpus's own size, with its sources evened out."""
-    mixed = mix_sources(Tables(spark, data_dir).read("documents"))
+    # Mixing scans its input several times, so the texts are measured once beforehand.
+    sizes = Tables(spark, data_dir).read("documents").select(
+        "doc_id",
+        "source",
+        word_count(F.col("text")).alias("words"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    mixed = mix_sources(cut_lineage(sizes), tokens=F.col("words"), key_cols=["doc_id", "text_hash"])
     return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "position")
 
 
