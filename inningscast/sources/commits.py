@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inningscast.frames import local_table
 
-_MARKER = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)_[0-9a-f]+)/_SUCCESS")
+_ATTEMPT = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)_[0-9a-f]+)(/_SUCCESS)?")
 _WILDCARD = re.compile(r"[*?{}\[\]\\]")
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -35,17 +35,17 @@ class Commits:
     def paths(self, numbers: Collection[int] | None = None) -> dict[int, str]:
         """Locate the finished commits among ``numbers``, or all of them."""
         choice = "*" if numbers is None else "{" + ",".join(map(str, numbers)) + "}"
-        markers = _glob(self.spark, f"{self.folder}/commit={choice}_*/_SUCCESS")
-        matches = filter(None, map(_MARKER.fullmatch, markers))
-        return {int(match["number"]): match["path"] for match in matches}
+        return self._attempts(f"commit={choice}_*/_SUCCESS")
 
     def latest(self) -> int | None:
-        """The highest finished number, if there is one."""
-        return max(self.paths(), default=None)
+        """The highest finished number, if there is one. No older commit is looked into."""
+        begun = sorted(self._attempts("commit=*"), reverse=True)
+        return next((number for number in begun if self.paths([number])), None)
 
     def next_number(self) -> int:
         """The number after the highest finished one; 0 at first."""
-        return max(self.paths(), default=-1) + 1
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Store ``rows`` under ``number`` unless that is finished; tell whether they were."""
@@ -71,6 +71,10 @@ class Commits:
         latest = self.latest()
         return self.read(schema, [] if latest is None else [latest])
 
+    def _attempts(self, pattern: str) -> dict[int, str]:
+        matches = map(_ATTEMPT.fullmatch, _glob(self.spark, f"{self.folder}/{pattern}"))
+        return {int(match["number"]): match["path"] for match in matches if match}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any file system that Spark can reach."""

@@ -166,6 +166,18 @@ def test_readers_open_few_commits_however_long_a_stream_runs():
     assert len(live_commits(8**6 - 2)) == 6 * 7
 
 
+def test_the_newest_commit_is_found_behind_unfinished_attempts(spark, tmp_path):
+    commits = Commits(spark, str(tmp_path / "table"))
+    assert (commits.latest(), commits.next_number()) == (None, 0)
+    for name in ("commit=0_ff", "commit=10_ff", "commit=11_ff", "commit=notes"):
+        (tmp_path / "table" / name).mkdir(parents=True)
+    assert (commits.latest(), commits.next_number()) == (None, 0)
+    for number in (0, 9, 10):
+        assert commits.write(number, spark.range(number, number + 1, numPartitions=1))
+        assert (commits.latest(), commits.next_number()) == (number, number + 1)
+    assert_same_rows(commits.read_latest("id bigint"), [(10,)])
+
+
 def test_upserts_survive_merging(spark, tmp_path):
     table = UpsertTable(Commits(spark, str(tmp_path)), "key bigint, value int", ["key"])
     expected = {}
