@@ -31,7 +31,6 @@ def group_embeddings(
     vector_col: str = "embedding",
     threshold: float = 0.95,
     code_sigmas: float = 5.0,
-    cell_sigmas: float = 3.0,
     cell_rows: int = 1024,
     sample_rows: int = 2**16,
     tile_rows: int = TILE_ROWS,
@@ -44,10 +43,10 @@ def group_embeddings(
 
     Equal vectors are collapsed. Each distinct one gets a binary code, and a home among cells of
     about ``cell_rows`` vectors, whose centroids are fitted on at most ``sample_rows``. It is
-    compared with the members of its own and of nearby cells, in tiles of ``tile_rows``. The codes
-    rule out most pairs, and the rest are computed in double precision, so no false link is made.
-    A true link is missed with a chance that ``code_sigmas`` and ``cell_sigmas`` set: by default
-    about one in a thousand at the threshold itself, and far fewer above it.
+    compared with the members of its own and of nearby cells, in tiles of ``tile_rows``. The cells
+    keep apart only pairs that cannot link, however the vectors are distributed. The codes rule out
+    most other pairs, and the rest are computed in double precision, so no false link is made. A
+    true link is missed only if its estimate is over ``code_sigmas`` standard deviations too low.
 
     Every row comes back once. A vector that is null, empty or zero, or has a null or non-finite
     component, links with nothing; nor do vectors of different lengths link. Ids only name rows:
@@ -81,7 +80,7 @@ def group_embeddings(
         )
     )
     centroids = _fit_cells(nodes, cell_rows, sample_rows, threshold)
-    index = CodeIndex(threshold, code_sigmas, cell_sigmas, seed, centroids)
+    index = CodeIndex(threshold, code_sigmas, seed, centroids)
     stars = cut_lineage(_link(nodes.select("node", "copies", "vector"), index, tile_rows))
 
     links = measure(stars.groupBy("node").agg(F.sum("links").alias("links")))

@@ -19,6 +19,7 @@ from inningscast.llm.kernels.arrays import as_lists, as_matrix, join_sets, split
 _ROTATION_ROUNDS = 3
 _KMEANS_ROUNDS = 8
 _PAIRS_AT_ONCE = 2**20
+_ROUNDING_SLACK = 1e-6
 # One matrix product is cheaper than single products once this share of its entries is wanted.
 _DENSE_SHARE = 1 / 32
 
@@ -29,7 +30,6 @@ class CodeIndex:
 
     threshold: float
     code_sigmas: float
-    cell_sigmas: float
     seed: int
     centroids: dict[int, np.ndarray]
 
@@ -66,8 +66,9 @@ class CodeIndex:
     def place(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest cell, and a mask of the cells that it visits.
 
-        Two linked vectors lie about distance / root(dimension) apart across any one border, and one
-        of them is within half of that from it. So a vector visits the cells behind borders so near.
+        Two linked vectors lie at most root(2 - 2 * threshold) apart, perhaps straight across the
+        border between their homes, so one of them is within half of that from it. A vector visits
+        all cells behind borders so near, and thus every linked pair meets.
         """
         centroids = self.centroids.get(units.shape[1])
         if centroids is None:
@@ -75,8 +76,9 @@ class CodeIndex:
         nearness = units @ centroids.T
         homes = nearness.argmax(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, 0))
-        reach = self.cell_sigmas / 2 * np.sqrt((2 - 2 * self.threshold) / units.shape[1])
-        return homes, nearness.max(axis=1, keepdims=True) - nearness <= reach * apart
+        reach = np.sqrt(2 - 2 * self.threshold) / 2
+        behind = nearness.max(axis=1, keepdims=True) - nearness
+        return homes, behind <= reach * apart + _ROUNDING_SLACK
 
     def entries(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Index ``node`` and ``vector`` rows of one dimension."""
