@@ -1,6 +1,8 @@
 """Comparing tables, and building small ones."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -76,6 +78,23 @@ def plans_since(spark, mark=None):
     return now, [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds the figures of every stage that was run inside it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages += map(inner.statusStore().lastStageAttempt, known)
+
+
 def _order(row):
     """Sort by the exact values first, so that rounding noise cannot pair up different rows."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
