@@ -74,7 +74,7 @@ def full_run_from_csv(
 
 
 def _restored_files(inputs: Inputs) -> str:
-    """Write the archived exports out as files, unchanged, and return their folder."""
+    """Write the archived exports out as compressed files, unchanged, and return their folder."""
     folder = new_folder(inputs.spark, "exports")
-    restore_files(inputs.read("delivery_lines"), folder)
+    restore_files(inputs.read("delivery_lines"), folder, compression="lz4")
     return folder

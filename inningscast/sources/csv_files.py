@@ -89,7 +89,9 @@ def number_lines(text: DataFrame, must_be_ordered: bool = False) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = PART_LINES) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, lines_per_part: int = PART_LINES, compression: str | None = None
+) -> None:
     """Write a table of ``(file_id, line_no, line_text)`` out as the files that it archives.
 
     Long files are written in parts, by many tasks; parts that ``folder`` has already are skipped. A
@@ -130,7 +132,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = PART_LINE
         .select(*part, "value")
         .write.mode("append")
         .partitionBy(*part)
-        .text(folder, lineSep=LINE_ENDING)
+        .text(folder, compression, lineSep=LINE_ENDING)
     )
 
 
