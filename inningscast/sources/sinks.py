@@ -3,20 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inningscast.session import default_settings
+
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+# Each open file buffers at most one row group. A task that needs more files sorts its other rows.
+OPEN_FILES = 4
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task writes to a few partitions at once, as its rows come.
+
+    By default it would first hold and sort all its rows, even for two partitions.
+    """
+    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES})
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return the stored copy."""
-    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    with unsorted_writes(rows.sparkSession):
+        rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
