@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from inningscast.frames import local_table
+from inningscast.sources.sinks import unsorted_writes
 
 _ATTEMPT = re.compile(r"(?P<path>.*/commit=(?P<number>[0-9]+)_[0-9a-f]+)(/_SUCCESS)?")
 _WILDCARD = re.compile(r"[*?{}\[\]\\]")
@@ -52,7 +53,8 @@ class Commits:
         if self.paths([number]):
             return False
         writer = rows.write.option(_WRITE_MARKER, "true").partitionBy(*partition_by)
-        writer.parquet(f"{self.folder}/commit={number}_{uuid.uuid4().hex}")
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(f"{self.folder}/commit={number}_{uuid.uuid4().hex}")
         return True
 
     def read(self, schema: str, numbers: Collection[int] | None = None) -> DataFrame:
